@@ -21,7 +21,8 @@ def valid_body(body):
     v = F.try_parse_json(body)
     member = F.try_variant_get(v, "$.raw_address", "string")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    is_str = F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.raw_address")) == "STRING", F.lit(False))
+    is_str = F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.raw_address", "variant")) == "STRING",
+                        F.lit(False))
     return is_obj & is_str & F.coalesce(strip_ws(member) != "", F.lit(False))
 
 
@@ -48,7 +49,7 @@ def stream_dedupe(spark: SparkSession, source: str, out: str, max_files: int | N
         grouped.unpersist()
 
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
-    run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint_dedupe")
     total = spark.read.parquet(counts).groupBy("request_id").agg(F.sum("n").alias("deliveries"))
     return spark.read.parquet(emitted).drop("batch").join(total, "request_id").select(
         "request_id", "received_at", "body", F.col("deliveries").cast("bigint"))
@@ -69,15 +70,17 @@ def stream_request_windows(spark: SparkSession, source: str, out: str, max_files
     """
     updates = f"{out}/window_updates"
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
-    counted = (stream.withWatermark("received_at", WATERMARK)
-               .dropDuplicates(["request_id", "received_at"])
+    # Event time must be a TIMESTAMP; the stored wall-clock value converts both ways unchanged.
+    counted = (stream.withColumn("_event", F.col("received_at").cast("timestamp"))
+               .withWatermark("_event", WATERMARK)
+               .dropDuplicates(["request_id", "_event"])
                .withColumn("valid", valid_body(F.col("body")))
-               .groupBy(F.window("received_at", WINDOW), "valid")
+               .groupBy(F.window("_event", WINDOW), "valid")
                .agg(F.count(F.lit(1)).alias("requests")))
     flat = counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                           "valid", "requests")
     run_available(flat.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint")
+        lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint_windows")
     return latest_per_key(spark.read.parquet(updates), ["window_start", "valid"]).select(
         F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"), "valid",
         F.col("requests").cast("bigint"))
@@ -96,7 +99,7 @@ def stream_lookups(spark: SparkSession, source: str, canonical: DataFrame, out:
         write_batch(answer(validate_requests(fresh), canonical, LOOKUP, keyed), answers, batch_id)
 
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
-    run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint_answers")
     return spark.read.parquet(answers).drop("batch")
 
 
@@ -105,14 +108,15 @@ def stream_status_windows(spark: SparkSession, answers_dir: str, out: str) -> Da
     updates = f"{out}/status_updates"
     schema = spark.read.parquet(answers_dir).schema
     stream = spark.readStream.schema(schema).parquet(answers_dir)
-    counted = (stream.withWatermark("received_at", WATERMARK)
+    counted = (stream.withColumn("_event", F.col("received_at").cast("timestamp"))
+               .withWatermark("_event", WATERMARK)
                .withColumn("match_type", F.col("match.match_type"))
-               .groupBy(F.window("received_at", WINDOW), "status_code", "match_type")
+               .groupBy(F.window("_event", WINDOW), "status_code", "match_type")
                .agg(F.count(F.lit(1)).alias("answers")))
     flat = counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                           "status_code", "match_type", "answers")
     run_available(flat.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint")
+        lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint_status")
     return latest_per_key(spark.read.parquet(updates), ["window_start", "status_code", "match_type"]).select(
         F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"),
         "status_code", "match_type", F.col("answers").cast("bigint"))
