@@ -104,6 +104,20 @@ def add_match_columns(df: DataFrame) -> DataFrame:
     return out
 
 
+def add_match_columns_in_place(spark, table: str) -> list[str]:
+    """``ALTER TABLE ... ADD COLUMNS`` for the parse/match columns catalog table ``table`` lacks.
+
+    Only metadata changes: existing data files are not rewritten and read the new
+    columns as null. Returns the names added (none when applied a second time).
+    """
+    have = {f.name for f in spark.table(table).schema.fields}
+    missing = [(n, t) for n, t in MATCH_COLUMNS if n not in have]
+    if missing:
+        cols = ", ".join(f"`{n}` {t.simpleString()}" for n, t in missing)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    return [n for n, _ in missing]
+
+
 def reset_match_columns(df: DataFrame) -> DataFrame:
     """Raw columns unchanged, every parse/match column present and null."""
     keep = [c for c in df.columns if c not in {n for n, _ in MATCH_COLUMNS}]

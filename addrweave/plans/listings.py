@@ -71,24 +71,44 @@ def replicate_listings(spark: SparkSession, data_dir: str, target: int = 25000)
                                                      "address_line_1", "address_line_2")
 
 
+EVOLVED_VIEW = ["id", "address_line_1", "parsed_street_number", "parsed_street_name", "parsed_street_suffix",
+                "parsed_pre_directional", "parsed_unit", "parsed_zip", "normalized_address", "matched_address_id",
+                "match_type", "confidence_score", "unmatch_reason"]
+RESET_VIEW = ["id", "address_line_1", "normalized_address", "matched_address_id", "match_type", "confidence_score",
+              "unmatch_reason"]
+
+
 def evolve_listing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings table with the parse and match columns it lacks added (stored table altered in place)."""
+    """Listings table with the parse and match columns it lacks added in place.
+
+    The raw listings are written as a catalog table; the missing columns are then
+    added with ``ALTER TABLE ... ADD COLUMNS``, so no data file is rewritten and a
+    second application adds nothing.
+    """
     out = run_dir(spark, "listings_evolved")
     write_table(raw_listings(spark, data_dir).drop(POS), out)
-    evolved = ingest.add_match_columns(spark.read.parquet(out))
-    staged = out + "_next"
-    write_table(evolved, staged)
-    return spark.read.parquet(staged)
+    name = "listings_" + out.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{out}'")
+    ingest.add_match_columns_in_place(spark, name)
+    return spark.table(name).select(*EVOLVED_VIEW)
 
 
 def reset_match_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings table with all earlier parse/match results cleared; earlier report files emptied too."""
+    """Listings table with all earlier parse/match results cleared; earlier report files emptied too.
+
+    The stored table is rewritten through a staging folder (a table can not be
+    overwritten while it is read), then the output and unmatched files are replaced
+    by empty ones with their headers.
+    """
     out = run_dir(spark, "listings_reset")
-    table = ingest.reset_match_columns(raw_listings(spark, data_dir).drop(POS))
-    write_table(table, f"{out}/listings")
+    table = f"{out}/listings"
+    write_table(ingest.add_match_columns(raw_listings(spark, data_dir).drop(POS)), table)
+    staged = f"{out}/staging"
+    write_table(ingest.reset_match_columns(spark.read.parquet(table)), staged)
+    write_table(spark.read.parquet(staged), table)
     write_csv(spark.createDataFrame([], OUTPUT_SCHEMA), f"{out}/output")
     write_csv(spark.createDataFrame([], UNMATCHED_SCHEMA), f"{out}/unmatched_report")
-    return spark.read.parquet(f"{out}/listings")
+    return spark.read.parquet(table).select(*RESET_VIEW)
 
 
 OUTPUT_SCHEMA = "transaction_id string, matched_address_id bigint, confidence_score double, match_type string"

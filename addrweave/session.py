@@ -6,15 +6,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC wall clock, adaptive execution with skew splitting.
+# Settings the jobs are tuned for: adaptive execution with partition coalescing and skew splitting,
+# Arrow transfer for the few vectorised Python helpers. All are Spark defaults except Arrow.
 RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Sub-folder of the warehouse used for intermediate tables when the cluster names no checkpoint folder.
+FALLBACK_SUBDIR = "_addrweave_checkpoints"
+
 
 def build_session(master: str = "local[*]", app: str = "addrweave", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -30,30 +33,45 @@ def build_session(master: str = "local[*]", app: str = "addrweave", shuffle_part
     return b.getOrCreate()
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def set_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Name ``path`` as the session's shared folder (both the SQL setting and the context's checkpoint dir)."""
+    spark.conf.set("spark.checkpoint.dir", path)
+    try:
+        spark.sparkContext.setCheckpointDir(path)
+    except Exception:
+        pass
+    return path.rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        try:
-            d = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            d = None
+    """The cluster-wide folder for intermediate tables and ``checkpoint()``.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
+    the session names neither is one chosen: a sub-folder of the session's warehouse
+    folder, which a cluster places on shared storage like any managed table.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs write their tables under it")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        d = f"{warehouse}/{FALLBACK_SUBDIR}"
+    if not _context_checkpoint_dir(spark):
+        set_checkpoint_dir(spark, d)
     return d.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; only when none is configured, set ``fallback``."""
-    try:
+    d = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
+    if d:
         return shared_dir(spark)
-    except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        try:
-            spark.sparkContext.setCheckpointDir(fallback)
-        except Exception:
-            pass
-        return fallback.rstrip("/")
+    return set_checkpoint_dir(spark, fallback)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

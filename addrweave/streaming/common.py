@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,14 +49,10 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType | None = None,
               exclude_batch: int | None = None) -> DataFrame:
-    """Read a per-batch sink (empty frame when nothing was written yet)."""
-    if not os.path.isdir(sink) and not sink.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        if schema is None:
-            raise FileNotFoundError(sink)
-        return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())]))
+    """Read a per-batch sink; an empty frame of ``schema`` (plus ``batch``) when nothing was written yet."""
     try:
         df = spark.read.parquet(sink)
-    except Exception:
+    except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())]))
