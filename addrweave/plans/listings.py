@@ -275,3 +275,81 @@ def match_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate confidence quantiles per match type."""
     return analytics.confidence_quantiles(waterfall_result(spark, data_dir))
+
+
+# ---- reference SQL (standard SQL with DuckDB functions) over the table views, one per job -------------------
+
+# Unicode white space (and the four separator controls Python also strips) as an RE2 class.
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+TOP_LISTING_ADDRESSES_SQL = f"""
+WITH lines AS (
+    SELECT regexp_replace(address_line_1, '^{_WS}+|{_WS}+$', '', 'g') AS line, id
+    FROM listing WHERE address_line_1 IS NOT NULL
+), counted AS (
+    SELECT line AS address_line_1, count(*) AS listings, count(DISTINCT id) AS distinct_ids
+    FROM lines WHERE line <> '' GROUP BY line
+)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, address_line_1) AS INTEGER) AS rank,
+       address_line_1, listings, distinct_ids
+FROM counted
+ORDER BY listings DESC, address_line_1
+LIMIT 20
+"""
+
+LISTING_DATE_AUDIT_SQL = f"""
+WITH cells AS (
+    SELECT 'created_at' AS column_name, created_at AS v FROM listing
+    UNION ALL SELECT 'updated_at', updated_at FROM listing
+    UNION ALL SELECT 'list_date', list_date FROM listing
+    UNION ALL SELECT 'pending_date', pending_date FROM listing
+), judged AS (
+    SELECT column_name,
+           v IS NULL OR regexp_replace(v, '^{_WS}+|{_WS}+$', '', 'g') = '' AS blank,
+           CASE WHEN regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                THEN CAST(try_strptime(v, '%m/%d/%Y') AS DATE) END AS d
+    FROM cells
+)
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE blank) AS blank, count(d) AS parsed,
+       count(*) - count(*) FILTER (WHERE blank) - count(d) AS unreadable, min(d) AS min_date, max(d) AS max_date
+FROM judged
+GROUP BY column_name
+"""
+
+EVOLVED_LISTINGS_SQL = """
+SELECT id, address_line_1, CAST(NULL AS VARCHAR) AS parsed_street_number, CAST(NULL AS VARCHAR) AS parsed_street_name,
+       CAST(NULL AS VARCHAR) AS parsed_street_suffix, CAST(NULL AS VARCHAR) AS parsed_pre_directional,
+       CAST(NULL AS VARCHAR) AS parsed_unit, CAST(NULL AS VARCHAR) AS parsed_zip,
+       CAST(NULL AS VARCHAR) AS normalized_address, CAST(NULL AS BIGINT) AS matched_address_id,
+       CAST(NULL AS VARCHAR) AS match_type, CAST(NULL AS DOUBLE) AS confidence_score,
+       CAST(NULL AS VARCHAR) AS unmatch_reason
+FROM listing
+"""
+
+RESET_LISTINGS_SQL = """
+SELECT id, address_line_1, CAST(NULL AS VARCHAR) AS normalized_address, CAST(NULL AS BIGINT) AS matched_address_id,
+       CAST(NULL AS VARCHAR) AS match_type, CAST(NULL AS DOUBLE) AS confidence_score,
+       CAST(NULL AS VARCHAR) AS unmatch_reason
+FROM listing
+"""
+
+VALIDATED_LOOKUP_REQUESTS_SQL = f"""
+WITH one AS (
+    SELECT request_id, any_value(received_at) AS received_at, any_value(body) AS body
+    FROM lookup_request GROUP BY request_id
+), judged AS (
+    SELECT request_id, received_at, body,
+           CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid json'
+                WHEN json_type(body, '$.raw_address') IS NULL OR json_type(body, '$.raw_address') = 'NULL'
+                    THEN 'missing raw_address'
+                WHEN json_type(body, '$.raw_address') <> 'VARCHAR' THEN 'raw_address not a string'
+                WHEN regexp_replace(json_extract_string(body, '$.raw_address'), '^{_WS}+|{_WS}+$', '', 'g') = ''
+                    THEN 'empty raw_address'
+           END AS error
+    FROM one
+)
+SELECT request_id, received_at,
+       CASE WHEN error IS NULL THEN json_extract_string(body, '$.raw_address') END AS raw_address,
+       error, CAST(CASE WHEN error IS NOT NULL THEN 400 END AS INTEGER) AS status_code
+FROM judged
+"""

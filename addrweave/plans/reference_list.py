@@ -74,3 +74,87 @@ def canonical_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def soundex_similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most Indel-similar other text in each text's soundex block (ratio at least 70)."""
     return profiles.soundex_similar(canonical(spark, data_dir), 70.0)
+
+
+# ---- reference SQL (standard SQL with DuckDB functions) over the table views, one per job -------------------
+
+LOADED_CANONICAL_ADDRESSES_SQL = """
+SELECT address_id, hhid, fname, mname, lname, suffix, address, house, predir, street, strtype, postdir,
+       apttype, aptnbr, city, state, zip, latitude, longitude, homeownercd, metaphone_key, soundex_key
+FROM canonical_address
+"""
+
+CANONICAL_BLOCK_PROFILE_SQL = """
+SELECT substr(address, 1, 10) AS block_key, count(*) AS rows, count(DISTINCT address) AS addresses,
+       min(address_id) AS min_address_id, count(*) * count(*) AS pair_rows
+FROM canonical_address
+WHERE address IS NOT NULL
+GROUP BY substr(address, 1, 10)
+"""
+
+CANONICAL_DUPLICATE_ADDRESSES_SQL = """
+SELECT address, count(*) AS households, min(address_id) AS resolved_address_id, count(DISTINCT hhid) AS distinct_hhid
+FROM canonical_address
+WHERE address IS NOT NULL
+GROUP BY address
+HAVING count(*) >= 2
+"""
+
+FIRST_CANONICAL_PAGE_SQL = """
+SELECT address_id, address, metaphone_key, soundex_key
+FROM canonical_address
+ORDER BY address_id
+LIMIT 5000 OFFSET 0
+"""
+
+PHONETIC_KEY_COVERAGE_SQL = """
+SELECT count(*) AS rows,
+       count(address) AS with_address,
+       count(*) FILTER (WHERE address IS NOT NULL AND metaphone_key IS NULL) AS missing_metaphone,
+       count(*) FILTER (WHERE address IS NOT NULL AND soundex_key IS NULL) AS missing_soundex,
+       count(*) FILTER (WHERE address IS NOT NULL AND (metaphone_key IS NULL OR soundex_key IS NULL)) AS missing_any
+FROM canonical_address
+"""
+
+CANONICAL_UNIT_VALIDITY_SQL = r"""
+SELECT address_id, aptnbr, regexp_replace(aptnbr, '[^\p{L}\p{N}]', '', 'g') AS unit_clean,
+       regexp_full_match(aptnbr, '\p{Nd}+') OR (regexp_matches(aptnbr, '\p{L}') AND regexp_matches(aptnbr, '\p{Nd}'))
+           AS valid
+FROM canonical_address
+WHERE aptnbr IS NOT NULL
+"""
+
+# Full-address soundex in SQL: code every later character (H/W removed, other non-codes as '.'),
+# put the first character's own code in front, collapse runs of one code, drop the clearing dots.
+_SOUNDEX_KEYED = """
+WITH upper_text AS (
+    SELECT address_id, address, upper(address) AS u FROM canonical_address WHERE address IS NOT NULL
+), coded AS (
+    SELECT address_id, address, u,
+           CASE WHEN regexp_matches(substr(u, 1, 1), '^[BCDFGJKLMNPQRSTVXZ]$')
+                THEN translate(substr(u, 1, 1), 'BFPVCGJKQSXZDTLMNR', '111122222222334556') ELSE '.' END
+           || translate(regexp_replace(regexp_replace(substr(u, 2), '[^BCDFGJKLMNPQRSTVXZHW]', '.', 'g'), '[HW]', '', 'g'),
+                        'BFPVCGJKQSXZDTLMNR', '111122222222334556') AS seq
+    FROM upper_text
+), collapsed AS (
+    SELECT address_id, address, u,
+           replace(substr(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+               seq, '1+', '1', 'g'), '2+', '2', 'g'), '3+', '3', 'g'), '4+', '4', 'g'), '5+', '5', 'g'), '6+', '6', 'g'),
+               2), '.', '') AS codes
+    FROM coded
+), keyed AS (
+    SELECT address_id, address,
+           CASE WHEN u = '' THEN '' ELSE substr(u, 1, 1) || rpad(substr(codes, 1, 3), 3, '0') END AS soundex_key
+    FROM collapsed
+)
+"""
+
+SOUNDEX_FULL_KEYS_SQL = _SOUNDEX_KEYED + "SELECT address_id, address, soundex_key FROM keyed"
+
+SOUNDEX_BLOCK_PROFILE_SQL = _SOUNDEX_KEYED + """
+SELECT soundex_key, count(*) AS rows, count(DISTINCT address) AS addresses,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM keyed WHERE address <> '') AS share
+FROM keyed
+WHERE address <> ''
+GROUP BY soundex_key
+"""

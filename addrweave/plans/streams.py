@@ -10,6 +10,7 @@ from ..operators import delta as dl
 from ..session import run_dir
 from ..sources.tables import table_path
 from ..streaming import landings, requests
+from .listings import _WS
 from .matching import canonical, raw_listings
 
 
@@ -48,3 +49,31 @@ def stream_match_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match results of landed listings, appended as their files arrive."""
     return landings.stream_match_landings(spark, canonical(spark, data_dir), table_path(data_dir, "listing_delta"),
                                           run_dir(spark, "landing_matches"))
+
+
+# ---- reference SQL (standard SQL with DuckDB functions) over the table views ------------------------------
+
+# Batch form of the de-duplicated stream: one row per request id with its delivery count.
+DEDUPED_LOOKUP_REQUESTS_SQL = """
+SELECT request_id, any_value(received_at) AS received_at, any_value(body) AS body, count(*) AS deliveries
+FROM lookup_request
+GROUP BY request_id
+"""
+
+# Batch form of the windowed request counts: five-minute epoch-aligned windows, distinct ids per validity.
+REQUESTS_BY_WINDOW_SQL = f"""
+WITH one AS (
+    SELECT request_id, any_value(received_at) AS received_at, any_value(body) AS body
+    FROM lookup_request GROUP BY request_id
+), judged AS (
+    SELECT request_id, time_bucket(INTERVAL '5 minutes', received_at) AS window_start,
+           CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN false
+                WHEN json_type(body, '$.raw_address') IS DISTINCT FROM 'VARCHAR' THEN false
+                ELSE regexp_replace(json_extract_string(body, '$.raw_address'), '^{_WS}+|{_WS}+$', '', 'g') <> ''
+           END AS valid
+    FROM one
+)
+SELECT window_start, window_start + INTERVAL '5 minutes' AS window_end, valid, count(DISTINCT request_id) AS requests
+FROM judged
+GROUP BY window_start, valid
+"""
