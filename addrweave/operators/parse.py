@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import full_address, with_parsed
+from ..sources.tables import materialize
 from ..schema import REASON_EMPTY
 
 # Listing column -> parsed field it is filled from.
@@ -19,19 +20,39 @@ PARSED_COLUMNS = {
 }
 
 
-def parse_listings(df: DataFrame) -> DataFrame:
-    """Add ``raw_address`` (joined lines), the six parsed columns and ``parse_reason``.
+def parse_texts(texts: DataFrame, raw: str = "raw_address") -> DataFrame:
+    """Each distinct value of text column ``raw`` with its six parsed columns, parsed once.
+
+    Listings repeat their addresses heavily (one building can hold a tenth of all rows), so
+    the parse runs on distinct texts only; the result is written once as a table.
+    """
+    distinct = texts.select(F.col(raw)).where(F.col(raw).isNotNull()).distinct()
+    parsed = with_parsed(distinct, raw, "_p")
+    flat = parsed.select(raw, *[F.col(f"_p.{f}").alias(c) for c, f in PARSED_COLUMNS.items()])
+    return materialize(flat, "parsed_texts")
+
+
+def parse_listing_texts(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, texts): every row with ``raw_address``, parsed columns and ``parse_reason``; and the parsed distinct texts.
 
     Both lines null or empty: every parsed column is '' and the reason is 'empty address'.
     White-space-only text parses to '' with no reason (it later fails every tier).
     """
     raw = full_address(F.col("address_line_1"), F.col("address_line_2"))
     drop = [c for c in (*PARSED_COLUMNS, "raw_address", "parse_reason") if c in df.columns]
-    staged = with_parsed(df.drop(*drop).withColumn("raw_address", raw), "raw_address", "_p")
+    staged = df.drop(*drop).withColumn("raw_address", raw)
+    texts = parse_texts(staged)
+    joined = staged.join(texts, "raw_address", "left")
     empty = F.col("raw_address") == ""
-    cols = [F.when(empty, F.lit("")).otherwise(F.col(f"_p.{f}")).alias(c) for c, f in PARSED_COLUMNS.items()]
-    return staged.select(*[c for c in staged.columns if c != "_p"], *cols,
+    cols = [F.when(empty, F.lit("")).otherwise(F.col(c)).alias(c) for c in PARSED_COLUMNS]
+    rows = joined.select(*[c for c in staged.columns], *cols,
                          F.when(empty, F.lit(REASON_EMPTY)).alias("parse_reason"))
+    return rows, texts
+
+
+def parse_listings(df: DataFrame) -> DataFrame:
+    """Add ``raw_address`` (joined lines), the six parsed columns and ``parse_reason`` to every row."""
+    return parse_listing_texts(df)[0]
 
 
 def needs_parse(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..operators.match import BATCH, fill_phonetic_keys
-from ..operators.parse import parse_listings as parse_rows
+from ..operators.parse import parse_listing_texts, parse_listings as parse_rows
 from ..operators.reports import final_output, match_summary, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys
 from ..schema import CANONICAL_SCHEMA, LISTING_SCHEMA
@@ -96,9 +96,9 @@ def fill_phonetic_keys_job(spark: SparkSession, data_dir: str, force: bool = Fal
 
 
 def _tiers(spark: SparkSession, data_dir: str):
-    parsed = parsed_listings(spark, data_dir)
+    parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
     can = canonical(spark, data_dir)
-    return parsed, match_keys(distinct_keys(parsed), can, BATCH)
+    return parsed, match_keys(distinct_keys(texts), can, BATCH)
 
 
 def _tier_rows(parsed: DataFrame, matches: DataFrame) -> DataFrame:

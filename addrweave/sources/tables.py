@@ -76,3 +76,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as a Parquet table at ``path``."""
     df.write.mode(mode).parquet(path)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and return the table read back.
+
+    Used where a costly result is read by several later steps: it is computed once, the
+    lineage is cut (a lost executor re-reads the table instead of recomputing it), and the
+    optimizer can no longer copy the costly expressions into filters pushed down from above.
+    """
+    from ..session import run_dir
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
