@@ -28,6 +28,7 @@ from ..functions.phonetic import metaphone, soundex_full
 from ..functions.trigram import confidence, set_similarity, trigram_list, trigram_set, word_similarity_of
 from ..functions.text import truthy
 from ..schema import EXACT, FUZZY, PHONETIC
+from . import candidates as cand
 
 BLOCK_LEN = 10
 
@@ -77,14 +78,25 @@ def canonical_texts(canonical: DataFrame) -> DataFrame:
 
 
 def fuzzy_candidates(keys: DataFrame, canonical: DataFrame, sim_min: float) -> DataFrame:
-    """Pairs (n, canonical text) in the same block with trigram similarity above ``sim_min``."""
+    """Pairs (n, canonical text) in the same block with trigram similarity above ``sim_min``.
+
+    Candidates share the block key and a prefix trigram (see ``candidates``), so a large
+    block is never paired all against all; every candidate is then scored exactly.
+    """
     k = keys.select("n", block_key(F.col("n")).alias("block"), trigram_set(F.col("n")).alias("t_set"))
     texts = canonical_texts(canonical)
+    need = cand.jaccard_min_shared(sim_min)
+    counts = cand.token_counts(cand.set_tokens(texts, "address", "c_set"))
+    k_pre = cand.prefix_tokens(cand.set_tokens(k, "n", "t_set"), "n", counts, need)
+    c_pre = cand.prefix_tokens(cand.set_tokens(texts, "address", "c_set"), "address", counts, need)
+    pairs = (k_pre.join(k.select("n", "block"), "n")
+             .join(c_pre.join(texts.select("address", "block"), "address"), ["block", cand.TOKEN])
+             .select("n", "address").distinct())
     # Jaccard can not exceed min/max of the set sizes: a cheap exact bound checked before the
     # set intersection (kept slightly loose so float rounding never drops a true candidate).
     size_ok = (F.least(F.size("t_set"), F.size("c_set"))
                > F.lit(sim_min - 1e-6) * F.greatest(F.size("t_set"), F.size("c_set")))
-    return (k.join(texts, "block", "inner")
+    return (pairs.join(k.drop("block"), "n").join(texts, "address")
             .where(size_ok)
             .withColumn("similarity", set_similarity(F.col("t_set"), F.col("c_set")))
             .where(F.col("similarity").cast("double") > F.lit(sim_min)))
@@ -126,17 +138,30 @@ def fill_phonetic_keys(canonical: DataFrame, force: bool = False) -> DataFrame:
 
 
 def phonetic_candidates(keys: DataFrame, keyed_canonical: DataFrame, ratio_min: float) -> DataFrame:
-    """(n, address, address_id) pairs sharing a metaphone or a soundex key, length-bounded."""
+    """(n, address, address_id) pairs sharing a metaphone or a soundex key, that can reach ``ratio_min``.
+
+    Each key arm is an equi-join on (key, prefix character token), so a large phonetic block
+    only pairs texts that share one of their rarer characters; the arms are unioned (never an
+    ``OR`` join) and reduced to one row per pair with the lowest id holding the text.
+    """
     k = keys.select("n", metaphone(F.col("n")).alias("mk"), soundex_full(F.col("n")).alias("sk"))
     can = keyed_canonical.where(F.col("address").isNotNull())
+    need = cand.indel_min_shared(ratio_min)
+    can_texts = can.select("address").distinct()
+    can_tokens = cand.char_tokens(can_texts, "address")
+    counts = cand.token_counts(can_tokens)
+    c_pre = cand.prefix_tokens(can_tokens, "address", counts, need)
+    k_pre = cand.prefix_tokens(cand.char_tokens(k.select("n"), "n"), "n", counts, need)
     arms = []
     for key, col in (("mk", "metaphone_key"), ("sk", "soundex_key")):
         side = (can.where(truthy(F.col(col)))
                 .groupBy(F.col(col).alias(key), "address").agg(F.min("address_id").alias("address_id")))
-        arms.append(k.where(truthy(F.col(key))).join(side, key, "inner").select("n", "address", "address_id"))
+        left = k.where(truthy(F.col(key))).select("n", key).join(k_pre, "n")
+        right = side.join(c_pre, "address")
+        arms.append(left.join(right, [key, cand.TOKEN]).select("n", "address", "address_id"))
     pairs = arms[0].unionByName(arms[1])
-    return (pairs.where(ratio_upper_bound(F.col("n"), F.col("address")) >= F.lit(ratio_min))
-            .groupBy("n", "address").agg(F.min("address_id").alias("address_id")))
+    return (pairs.groupBy("n", "address").agg(F.min("address_id").alias("address_id"))
+            .where(ratio_upper_bound(F.col("n"), F.col("address")) >= F.lit(ratio_min)))
 
 
 def match_phonetic(keys: DataFrame, keyed_canonical: DataFrame, profile: Profile = BATCH) -> DataFrame:
