@@ -1,35 +1,23 @@
-"""Candidate pairs through prefix filtering, so no block is paired all against all.
+"""Candidate pairs through prefix filtering, so no fuzzy block is paired all against all.
 
-Two texts can only reach a similarity threshold if they share enough tokens: trigram
-sets for the Jaccard-based fuzzy tier, character occurrences (``A#1``, ``A#2``, ...)
-for the Indel ratio, whose longest common subsequence is at most the multiset overlap
-of the characters. Sort every text's tokens by one global order (rarest first, then
-the token itself). If two texts must share at least ``t`` tokens, each one's first
+Two texts can only reach a trigram (Jaccard) similarity ``t`` if they share at least
+``t * size`` trigrams. Sort every text's trigrams by one global order (rarest first,
+then the trigram itself). If two texts must share at least ``t`` tokens, each one's first
 ``size - t + 1`` tokens already contain a shared token. So candidates are the pairs
 that share a block key **and** one prefix token: an exact filter (no true pair is
 lost), and a building with hundreds of units only pairs texts that share a rare token
 such as a unit number, not every unit with every other.
 
 The token order comes from token counts over the reference side. Its table is bounded
-by the alphabet (trigrams of letters and digits, or character occurrences), not by
-the data, so it is broadcast.
+by the alphabet (trigrams of letters and digits), not by the data, so it is broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOKEN = "tok"
-SEP = "\u0001"
-
-
-def char_tokens(texts: DataFrame, text: str) -> DataFrame:
-    """(text, tok) with one token per character occurrence: the character and its running count in the text."""
-    # One element per code point (as the Indel ratio counts characters), newlines included.
-    chars = texts.select(text, F.posexplode(F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).alias("_i", "_c"))
-    occ = F.row_number().over(Window.partitionBy(text, "_c").orderBy("_i"))
-    return chars.select(text, F.concat(F.col("_c"), F.lit(SEP), occ.cast("string")).alias(TOKEN))
 
 
 def set_tokens(texts: DataFrame, text: str, tokens: str) -> DataFrame:
@@ -42,18 +30,27 @@ def token_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(TOKEN).agg(F.count(F.lit(1)).alias("freq"))
 
 
+def ranked_tokens(tokens: DataFrame, text: str, counts: DataFrame) -> DataFrame:
+    """(text, tok, _n, _pos): each token's 1-based position in its text under the global order, and the text's size."""
+    # The counts table has one row per distinct token of a bounded alphabet.
+    ranked = tokens.join(F.broadcast(counts), TOKEN, "left").fillna(0, subset=["freq"])
+    n = F.count(F.lit(1)).over(Window.partitionBy(text))
+    pos = F.row_number().over(Window.partitionBy(text).orderBy("freq", TOKEN))
+    return ranked.select(text, TOKEN, n.alias("_n"), pos.alias("_pos"))
+
+
+def prefix_of(ranked: DataFrame, text: str, min_shared) -> DataFrame:
+    """(text, tok) for the first ``n - min_shared(n) + 1`` tokens of each ranked text."""
+    return ranked.where(F.col("_pos") <= F.col("_n") - min_shared(F.col("_n")) + 1).select(text, TOKEN)
+
+
 def prefix_tokens(tokens: DataFrame, text: str, counts: DataFrame, min_shared) -> DataFrame:
     """(text, tok) for the first ``n - min_shared(n) + 1`` tokens of each text under the global order.
 
     ``min_shared`` maps a Column holding the text's token count to the fewest tokens a
     qualifying partner must share with it. Tokens missing from ``counts`` sort first.
     """
-    # The counts table has one row per distinct token of a bounded alphabet.
-    ranked = tokens.join(F.broadcast(counts), TOKEN, "left").fillna(0, subset=["freq"])
-    n = F.count(F.lit(1)).over(Window.partitionBy(text))
-    pos = F.row_number().over(Window.partitionBy(text).orderBy("freq", TOKEN))
-    staged = ranked.select(text, TOKEN, n.alias("_n"), pos.alias("_pos"))
-    return staged.where(F.col("_pos") <= F.col("_n") - min_shared(F.col("_n")) + 1).select(text, TOKEN)
+    return prefix_of(ranked_tokens(tokens, text, counts), text, min_shared)
 
 
 def jaccard_min_shared(threshold: float):
@@ -64,18 +61,3 @@ def jaccard_min_shared(threshold: float):
     """
     t = threshold - 1e-6
     return lambda n: F.greatest(F.ceil(n.cast("double") * F.lit(t)).cast("int"), F.lit(1))
-
-
-def indel_min_shared(ratio_min: float):
-    """Character occurrences a text of length n must share with any text it reaches Indel ``ratio_min`` with.
-
-    ratio >= r means LCS >= q(la + lb) with q = r/200; as lb >= LCS, lb >= la*q/(1-q), so the
-    overlap (an upper bound of the LCS) is at least la*q/(1-q).
-    """
-    q = ratio_min / 200.0
-    if q >= 0.5:
-        factor = 1.0
-    else:
-        factor = q / (1.0 - q)
-    factor = max(factor - 1e-9, 0.0)
-    return lambda n: F.greatest(F.ceil(n.cast("double") * F.lit(factor)).cast("int"), F.lit(1))
