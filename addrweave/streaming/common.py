@@ -21,10 +21,13 @@ ROW = "_row"
 
 
 def stream_path(path: str) -> str:
-    """A file stream source lists a folder or a glob; a single file becomes a one-file glob."""
-    if os.path.isdir(path) or any(ch in path for ch in "*?["):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
+    """A file stream source lists a folder or a glob; a single local file becomes a one-file glob.
+
+    Table folders (the usual case on a cluster) are passed through unchanged.
+    """
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:

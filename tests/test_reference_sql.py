@@ -73,3 +73,14 @@ def test_job_equals_reference_sql(spark, name, which, request):
     got = rows_of(df.collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_parameterised_query(spark, small_dir):
+    from addrweave.plans.sql import run_query
+    # A value with a quote stays a value: it is bound, not pasted into the statement.
+    out = run_query(spark, small_dir, "SELECT count(*) AS n FROM canonical_address WHERE address = :a OR zip = :z",
+                    {"a": "1' OR '1'='1", "z": "no such zip"})
+    assert out.collect()[0].n == 0
+    page = run_query(spark, small_dir, "SELECT address_id FROM canonical_address ORDER BY address_id LIMIT :n",
+                     {"n": 3}).collect()
+    assert len(page) == 3
