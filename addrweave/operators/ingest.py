@@ -21,10 +21,21 @@ def to_decimal(c: Column, dtype) -> Column:
     return F.when(~F.isnan(c), c.cast("string").try_cast(dtype))
 
 
+def number_text(c: Column) -> Column:
+    """Shortest decimal text of a double, without exponent (``-73.95``, ``0.0``, ``0.00001``).
+
+    Spark writes the shortest digits too but switches to ``1.0E-5`` style below 0.001 and from
+    10^7 on; those values go through an exact decimal and lose their trailing zeros instead.
+    """
+    plain = c.cast("string")
+    exact = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
+    return F.when(plain.contains("E"), exact).otherwise(plain)
+
+
 def point_text(lat: Column, lon: Column) -> Column:
     """``SRID=4326;POINT(lon lat)`` when both coordinates are known."""
     return F.when(lat.isNotNull() & lon.isNotNull(),
-                  F.concat(F.lit("SRID=4326;POINT("), lon.cast("string"), F.lit(" "), lat.cast("string"), F.lit(")")))
+                  F.concat(F.lit("SRID=4326;POINT("), number_text(lon), F.lit(" "), number_text(lat), F.lit(")")))
 
 
 def type_listings(raw: DataFrame) -> DataFrame:

@@ -155,3 +155,11 @@ def test_month_day_year_dates(spark):
     got = one_col(spark, ["3/7/2024", "03/07/2024", "2024-03-07", "13/45/2024", "N/A", None, "2/30/2024"], parse_mdy)
     d = dt.date(2024, 3, 7)
     assert got == [d, d, None, None, None, None, None]
+
+
+def test_point_text_is_plain_decimal(spark):
+    from addrweave.operators.ingest import point_text
+    df = spark.createDataFrame([(40.71, -73.95), (0.0001, -0.00001), (0.0, 0.0), (None, 1.0)], "lat double, lon double")
+    got = [r[0] for r in df.select(point_text(F.col("lat"), F.col("lon"))).collect()]
+    assert got == ["SRID=4326;POINT(-73.95 40.71)", "SRID=4326;POINT(-0.00001 0.0001)", "SRID=4326;POINT(0.0 0.0)",
+                   None]

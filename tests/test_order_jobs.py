@@ -236,3 +236,37 @@ def test_bucketed_positions_match_one_window(spark):
         counts[g] = counts.get(g, 0) + 1
         assert got[pos] == (counts[g], best)
         best = v if best is None else max(best, v)
+
+
+def test_heavy_hitters_and_distinct_per_zip(spark, sf_dir):
+    import regex
+    rows = rows_in_order(sf_dir, "listing")
+    n = len(rows)
+    ws = r"[\p{White_Space}\x1c-\x1f]"
+    counts = {}
+    per_zip = {}
+    for r in rows:
+        line = r["address_line_1"]
+        if line is not None:
+            t = regex.sub(f"^{ws}+|{ws}+$", "", line)
+            if t:
+                counts[t] = counts.get(t, 0) + 1
+        z = r["zip_code"]
+        if z and line is not None:
+            a = regex.sub(f"{ws}+", " ", regex.sub(f"^{ws}+|{ws}+$", "", line.lower()))
+            e = per_zip.setdefault(z, [set(), 0])
+            if a:
+                e[0].add(a)
+                e[1] += 1
+    hh = {r.address_line_1: r.est_share for r in L.heavy_hitter_addresses(spark, sf_dir).collect()}
+    for t, c in counts.items():
+        if c / n >= 0.01:
+            assert hh[t] == pytest.approx(c / n, rel=0.05)
+        elif c / n < 0.009:
+            assert t not in hh
+    got = {r.zip: (r.est_distinct, r.rows) for r in L.approx_distinct_addresses_per_zip(spark, sf_dir).collect()}
+    want = {z: (len(s), k) for z, (s, k) in per_zip.items() if k > 0}
+    assert got.keys() == want.keys()
+    for z, (d, k) in want.items():
+        assert got[z][1] == k
+        assert got[z][0] == pytest.approx(d, rel=0.05)
