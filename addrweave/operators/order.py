@@ -1,7 +1,8 @@
 """Order-aware operators that stay distributed.
 
-``first_per_key`` keeps the earliest row per key with a partial aggregate, so a
-key that holds a third of all rows is reduced on the map side before the shuffle.
+``first_per_key`` keeps the earliest row per key: a partial aggregate of the smallest
+order per key (reduced on the map side before the shuffle), then a semi join that
+keeps only the columns later steps read.
 ``position_within`` numbers rows inside a group (1-based, in a given order) by
 splitting the global order into fixed-width buckets: a row's rank is the count
 of earlier rows of its group in earlier buckets (a small per-bucket table) plus
@@ -19,17 +20,22 @@ BUCKET_ROWS = 1 << 20
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order: Column | str) -> DataFrame:
-    """One row per non-null ``key``: the row with the smallest ``order`` (first wins)."""
+    """One row per non-null ``key``: the row with the smallest ``order`` (first wins; ``order`` unique per row).
+
+    The smallest order per key is a partial aggregate over (key, order) only, combined on
+    the map side; the winning rows are then kept by a left semi join on (key, order). Each
+    side carries only the columns its consumers read, so a caller that needs three columns
+    of a wide table never scans or shuffles the others, and as the order is unique per row
+    a key holding a third of all rows does not skew the join.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if isinstance(order, str) else order
-    others = [c for c in df.columns if c not in keys]
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    picked = (df.where(not_null)
-              .groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in others]), order_col).alias("_first")))
-    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
+    rows = df.where(not_null).withColumn("_first_order", order_col)
+    firsts = rows.groupBy(*keys).agg(F.min("_first_order").alias("_first_order"))
+    return rows.join(firsts, [*keys, "_first_order"], "left_semi").drop("_first_order")
 
 
 def position_within(df: DataFrame, group: list[str], pos: str, out: str = "position",
