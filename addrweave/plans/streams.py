@@ -46,9 +46,10 @@ def stream_listing_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match results of landed listings, appended as their files arrive."""
+    """Match results of newly landed listings (ids not yet loaded), appended as their files arrive."""
+    loaded = dl.loaded_base(raw_listings(spark, data_dir)).select("id")
     return landings.stream_match_landings(spark, canonical(spark, data_dir), table_path(data_dir, "listing_delta"),
-                                          run_dir(spark, "landing_matches"))
+                                          run_dir(spark, "landing_matches"), loaded_ids=loaded)
 
 
 # ---- reference SQL (standard SQL with DuckDB functions) over the table views ------------------------------

@@ -47,14 +47,23 @@ def stream_landings(spark: SparkSession, base: DataFrame, source: str, out: str,
 
 
 def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str, out: str,
-                          max_files: int | None = None) -> DataFrame:
-    """Match every newly landed id as its file arrives and append the results."""
+                          loaded_ids: DataFrame | None = None, max_files: int | None = None) -> DataFrame:
+    """Match every newly landed id as its file arrives and append the results.
+
+    Ids in ``loaded_ids`` (the listings table before the landings) and ids matched in an
+    earlier micro-batch are skipped, as the insert-ignore load skips them.
+    """
     results = f"{out}/matches"
+    known = f"{out}/loaded_ids"
+    if loaded_ids is not None:
+        loaded_ids.select("id").write.mode("overwrite").parquet(known)
     keyed = fill_phonetic_keys(canonical).persist()
     schema_probe = spark.createDataFrame([], "id string")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         done = read_sink(spark, results, schema_probe.schema, exclude_batch=batch_id).select("id")
+        if loaded_ids is not None:
+            done = done.unionByName(spark.read.parquet(known))
         new = _first_landed(batch, done)
         typed = ingest.type_listings(new.select(*LISTING_NAMES, "source_file"))
         matched = run_waterfall(parse_listings(typed), canonical, keyed_canonical=keyed)
@@ -63,5 +72,5 @@ def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str
 
     stream = read_stream(spark, source, DELTA_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
+    keyed.unpersist()
     return spark.read.parquet(results).drop("batch")
-

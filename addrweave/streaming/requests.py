@@ -100,6 +100,7 @@ def stream_lookups(spark: SparkSession, source: str, canonical: DataFrame, out:
 
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint_answers")
+    keyed.unpersist()
     return spark.read.parquet(answers).drop("batch")
 
 
