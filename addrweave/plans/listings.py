@@ -303,7 +303,7 @@ WITH cells AS (
     UNION ALL SELECT 'updated_at', updated_at FROM listing
     UNION ALL SELECT 'list_date', list_date FROM listing
     UNION ALL SELECT 'pending_date', pending_date FROM listing
-), judged AS (
+), checked AS (
     SELECT column_name,
            v IS NULL OR regexp_replace(v, '^{_WS}+|{_WS}+$', '', 'g') = '' AS blank,
            CASE WHEN regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
@@ -312,7 +312,7 @@ WITH cells AS (
 )
 SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE blank) AS blank, count(d) AS parsed,
        count(*) - count(*) FILTER (WHERE blank) - count(d) AS unreadable, min(d) AS min_date, max(d) AS max_date
-FROM judged
+FROM checked
 GROUP BY column_name
 """
 
@@ -337,7 +337,7 @@ VALIDATED_LOOKUP_REQUESTS_SQL = f"""
 WITH one AS (
     SELECT request_id, any_value(received_at) AS received_at, any_value(body) AS body
     FROM lookup_request GROUP BY request_id
-), judged AS (
+), checked AS (
     SELECT request_id, received_at, body,
            CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid json'
                 WHEN json_type(body, '$.raw_address') IS NULL OR json_type(body, '$.raw_address') = 'NULL'
@@ -351,5 +351,5 @@ WITH one AS (
 SELECT request_id, received_at,
        CASE WHEN error IS NULL THEN json_extract_string(body, '$.raw_address') END AS raw_address,
        error, CAST(CASE WHEN error IS NOT NULL THEN 400 END AS INTEGER) AS status_code
-FROM judged
+FROM checked
 """

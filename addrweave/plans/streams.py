@@ -66,7 +66,7 @@ REQUESTS_BY_WINDOW_SQL = f"""
 WITH one AS (
     SELECT request_id, any_value(received_at) AS received_at, any_value(body) AS body
     FROM lookup_request GROUP BY request_id
-), judged AS (
+), checked AS (
     SELECT request_id, time_bucket(INTERVAL '5 minutes', received_at) AS window_start,
            CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN false
                 WHEN json_type(body, '$.raw_address') IS DISTINCT FROM 'VARCHAR' THEN false
@@ -75,6 +75,6 @@ WITH one AS (
     FROM one
 )
 SELECT window_start, window_start + INTERVAL '5 minutes' AS window_end, valid, count(DISTINCT request_id) AS requests
-FROM judged
+FROM checked
 GROUP BY window_start, valid
 """

@@ -1,4 +1,7 @@
-"""Column functions against hand-computed vectors and brute-force Python versions."""
+"""Column functions against hand-computed vectors and brute-force Python versions.
+
+All address texts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

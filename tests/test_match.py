@@ -40,6 +40,7 @@ def expected(texts, canonical_rows, **kw):
 
 
 def test_built_rows_with_ties_and_dirt(spark):
+    # Made-up addresses for the test, with planted duplicates, blanks and case differences.
     canonical_rows = [
         (5, "12 N MARLOW ST APT 3B", None, None),
         (3, "12 N MARLOW ST APT 3B", None, None),       # same text, lower id wins

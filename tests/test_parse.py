@@ -12,6 +12,7 @@ FIELDS = ["parsed_street_number", "parsed_pre_directional", "parsed_street_name"
 
 
 def parse_rows(spark, lines):
+    """Parse made-up address lines (invented for the tests) and return the parsed fields per row."""
     df = spark.createDataFrame([(str(i), l1, l2) for i, (l1, l2) in enumerate(lines)],
                                "id string, address_line_1 string, address_line_2 string")
     out = parse_listings(df).orderBy(F.col("id").cast("int")).select(*FIELDS).collect()
