@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip_ws
-from ..operators.lookup import answer, validate_requests
+from ..operators.lookup import answer, response_json, validate_requests
 from ..operators.match import LOOKUP, fill_phonetic_keys
 from ..schema import REQUEST_SCHEMA
 from .common import read_sink, read_stream, run_available, write_batch
@@ -88,7 +88,10 @@ def stream_request_windows(spark: SparkSession, source: str, out: str, max_files
 
 def stream_lookups(spark: SparkSession, source: str, canonical: DataFrame, out: str,
                    max_files: int | None = None) -> DataFrame:
-    """Answer each request once as it arrives: validate, parse, lookup waterfall, status code."""
+    """Answer each request once as it arrives: validate, parse, lookup waterfall, status code.
+
+    Each micro-batch writes its answer rows and the JSON response bodies (``out/responses``).
+    """
     answers = f"{out}/answers"
     keyed = fill_phonetic_keys(canonical).persist()
     answer_schema = T.StructType([T.StructField("request_id", T.StringType())])
@@ -96,7 +99,10 @@ def stream_lookups(spark: SparkSession, source: str, canonical: DataFrame, out:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         seen = read_sink(spark, answers, answer_schema, exclude_batch=batch_id).select("request_id")
         fresh = batch.join(seen, "request_id", "left_anti")
-        write_batch(answer(validate_requests(fresh), canonical, LOOKUP, keyed), answers, batch_id)
+        answered = answer(validate_requests(fresh), canonical, LOOKUP, keyed).persist()
+        write_batch(answered, answers, batch_id)
+        write_batch(response_json(answered), f"{out}/responses", batch_id)
+        answered.unpersist()
 
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint_answers")
