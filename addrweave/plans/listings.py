@@ -353,3 +353,30 @@ SELECT request_id, received_at,
        error, CAST(CASE WHEN error IS NOT NULL THEN 400 END AS INTEGER) AS status_code
 FROM checked
 """
+
+DISTINCT_ADDRESSES_PER_ZIP_SQL = f"""
+WITH lines AS (
+    SELECT zip_code AS zip,
+           regexp_replace(regexp_replace(lower(address_line_1), '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g') AS addr
+    FROM listing
+    WHERE zip_code IS NOT NULL AND zip_code <> '' AND address_line_1 IS NOT NULL
+)
+SELECT zip, CAST(count(DISTINCT addr) AS DOUBLE) AS est_distinct, count(*) AS rows
+FROM lines
+WHERE addr <> ''
+GROUP BY zip
+"""
+
+# Exact shares; every line at or above one percent of all rows (blank lines count in the total).
+HEAVY_HITTER_ADDRESSES_SQL = f"""
+WITH lines AS (
+    SELECT regexp_replace(address_line_1, '^{_WS}+|{_WS}+$', '', 'g') AS line FROM listing
+), total AS (
+    SELECT count(*) AS n FROM lines
+)
+SELECT line AS address_line_1, CAST(count(*) AS DOUBLE) / (SELECT n FROM total) AS est_share
+FROM lines
+WHERE line IS NOT NULL AND line <> ''
+GROUP BY line
+HAVING CAST(count(*) AS DOUBLE) / (SELECT n FROM total) >= 0.01
+"""

@@ -31,6 +31,8 @@ CASES = {
     "evolve_listing_schema": (L.evolve_listing_schema, L.EVOLVED_LISTINGS_SQL),
     "reset_match_state": (L.reset_match_state, L.RESET_LISTINGS_SQL),
     "validate_lookup_requests": (L.validate_lookup_requests, L.VALIDATED_LOOKUP_REQUESTS_SQL),
+    "approx_distinct_addresses_per_zip": (L.approx_distinct_addresses_per_zip, L.DISTINCT_ADDRESSES_PER_ZIP_SQL),
+    "heavy_hitter_addresses": (L.heavy_hitter_addresses, L.HEAVY_HITTER_ADDRESSES_SQL),
     "dedupe_lookup_requests": (S.dedupe_lookup_requests, S.DEDUPED_LOOKUP_REQUESTS_SQL),
     "lookup_requests_by_window": (S.lookup_requests_by_window, S.REQUESTS_BY_WINDOW_SQL),
 }
