@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest
+from ..operators import review
 from ..operators.match import BATCH, fill_phonetic_keys
+from ..operators.match import match_exact as match_exact_tier
 from ..operators.parse import parse_listing_texts, parse_listings as parse_rows
 from ..operators.reports import final_output, match_summary, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys
@@ -155,3 +157,21 @@ def unmatched_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts by match type and reason, with run-wide step metrics."""
     return match_summary(waterfall_result(spark, data_dir))
+
+
+def fuzzy_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuzzy links that are close calls: the runner-up candidate scores within 0.02 of the winner.
+
+    Over the texts the fuzzy tier sees (loaded listings left by the exact tier), with the
+    number of listings holding each text, for manual review of ambiguous links.
+    """
+    parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
+    can = canonical(spark, data_dir)
+    keys = distinct_keys(texts)
+    rest = keys.join(match_exact_tier(keys, can).select("n"), "n", "left_anti")
+    close = review.fuzzy_close_calls(rest, can, BATCH)
+    counts = (parsed.where(F.col("normalized_address") != "")
+              .groupBy(F.col("normalized_address").alias("n")).agg(F.count(F.lit(1)).alias("listings")))
+    return close.join(counts, "n").select(
+        F.col("n").alias("normalized_address"), "listings", "best_address_id", "best_address", "best_confidence",
+        "runner_up_address_id", "runner_up_address", "runner_up_confidence", "margin")

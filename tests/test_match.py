@@ -112,3 +112,27 @@ def test_attach_keeps_rows_without_text(spark):
                                         "match_type string, confidence_score double")
     out = {r.id: r.unmatch_reason for r in attach_matches(parsed, matches).collect()}
     assert out == {"a": "empty address", "b": "no exact match found", "c": "no phonetic match found"}
+
+
+def test_fuzzy_close_calls_against_all_pairs(spark, small_tables):
+    from addrweave.operators.review import fuzzy_close_calls
+    can, lst = small_tables
+    texts = [r.n for r in distinct_keys(parse_listings(lst)).collect()]
+    rows = [tuple(r) for r in can.select("address_id", "address").collect()]
+    lowest = {}
+    for aid, addr in rows:
+        if addr is not None and (addr not in lowest or aid < lowest[addr]):
+            lowest[addr] = aid
+    rest = [t for t in texts if t not in lowest]
+    want = {}
+    for n in rest:
+        scored = []
+        for addr, aid in lowest.items():
+            if addr[:10] == n[:10] and bf.similarity(n, addr) > 0.7:
+                scored.append((bf.f32(bf.similarity(n, addr) + bf.word_similarity(n, addr)) / 2, -aid, addr))
+        scored.sort(reverse=True)
+        if len(scored) >= 2 and scored[0][0] >= 0.7 and scored[0][0] - scored[1][0] <= 0.02 + 1e-12:
+            want[n] = (-scored[0][1], -scored[1][1])
+    keys = spark.createDataFrame([(t,) for t in rest], "n string")
+    got = {r.n: (r.best_address_id, r.runner_up_address_id) for r in fuzzy_close_calls(keys, can).collect()}
+    assert got == want
