@@ -27,6 +27,7 @@ from ..functions.indel import indel_ratio, ratio_upper_bound
 from ..functions.phonetic import metaphone, soundex_full
 from ..functions.trigram import confidence, set_similarity, trigram_list, trigram_set, word_similarity_of
 from ..functions.text import truthy
+from ..sources.tables import spread
 from ..schema import EXACT, FUZZY, PHONETIC
 from . import candidates as cand
 
@@ -72,7 +73,7 @@ def match_exact(keys: DataFrame, canonical: DataFrame) -> DataFrame:
 
 def canonical_texts(canonical: DataFrame) -> DataFrame:
     """Distinct canonical texts with lowest id, block key and trigram set and list."""
-    return (exact_index(canonical)
+    return (spread(exact_index(canonical), "address")
             .select("address", "address_id", block_key(F.col("address")).alias("block"),
                     trigram_set(F.col("address")).alias("c_set"), trigram_list(F.col("address")).alias("c_list")))
 
@@ -83,7 +84,7 @@ def fuzzy_candidates(keys: DataFrame, canonical: DataFrame, sim_min: float) -> D
     Candidates share the block key and a prefix trigram (see ``candidates``), so a large
     block is never paired all against all; every candidate is then scored exactly.
     """
-    k = keys.select("n", block_key(F.col("n")).alias("block"), trigram_set(F.col("n")).alias("t_set"))
+    k = spread(keys, "n").select("n", block_key(F.col("n")).alias("block"), trigram_set(F.col("n")).alias("t_set"))
     texts = canonical_texts(canonical)
     need = cand.jaccard_min_shared(sim_min)
     counts = cand.token_counts(cand.set_tokens(texts, "address", "c_set"))
@@ -114,7 +115,7 @@ def best_by(df: DataFrame, key: str, score: str, payload: list[str]) -> DataFram
 
 def match_fuzzy(keys: DataFrame, canonical: DataFrame, profile: Profile = BATCH) -> DataFrame:
     """Fuzzy tier over prefix blocks."""
-    cands = fuzzy_candidates(keys, canonical, profile.sim_min)
+    cands = spread(fuzzy_candidates(keys, canonical, profile.sim_min), "n")
     scored = cands.withColumn(
         "conf", confidence(F.col("similarity"), word_similarity_of(F.col("t_set"), F.col("c_list"))))
     best = best_by(scored, "n", "conf", ["address_id", "address", "conf"]).where(F.col("conf") >= profile.conf_min)
@@ -132,14 +133,14 @@ def fill_phonetic_keys(canonical: DataFrame, force: bool = False) -> DataFrame:
     addr = F.col("address")
     todo = addr.isNotNull() if force else (
         addr.isNotNull() & (F.col("metaphone_key").isNull() | F.col("soundex_key").isNull()))
-    return (canonical
+    return (spread(canonical)
             .withColumn("metaphone_key", F.when(todo, metaphone(addr)).otherwise(F.col("metaphone_key")))
             .withColumn("soundex_key", F.when(todo, soundex_full(addr)).otherwise(F.col("soundex_key"))))
 
 
 def phonetic_candidates(keys: DataFrame, keyed_canonical: DataFrame, ratio_min: float) -> DataFrame:
     """(n, address, address_id) pairs sharing a metaphone or a soundex key, length-bounded."""
-    k = keys.select("n", metaphone(F.col("n")).alias("mk"), soundex_full(F.col("n")).alias("sk"))
+    k = spread(keys, "n").select("n", metaphone(F.col("n")).alias("mk"), soundex_full(F.col("n")).alias("sk"))
     can = keyed_canonical.where(F.col("address").isNotNull())
     arms = []
     for key, col in (("mk", "metaphone_key"), ("sk", "soundex_key")):
@@ -153,7 +154,7 @@ def phonetic_candidates(keys: DataFrame, keyed_canonical: DataFrame, ratio_min:
 
 def match_phonetic(keys: DataFrame, keyed_canonical: DataFrame, profile: Profile = BATCH) -> DataFrame:
     """Phonetic tier: best Indel ratio among key-sharing canonical texts."""
-    cands = phonetic_candidates(keys, keyed_canonical, profile.ratio_min)
+    cands = spread(phonetic_candidates(keys, keyed_canonical, profile.ratio_min), "n", "address")
     scored = cands.withColumn("ratio", indel_ratio(F.col("n"), F.col("address"))).where(
         F.col("ratio") >= F.lit(profile.ratio_min))
     best = best_by(scored, "n", "ratio", ["address_id", "address", "ratio"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import full_address, with_parsed
-from ..sources.tables import materialize
+from ..sources.tables import materialize, spread
 from ..schema import REASON_EMPTY
 
 # Listing column -> parsed field it is filled from.
@@ -26,7 +26,7 @@ def parse_texts(texts: DataFrame, raw: str = "raw_address") -> DataFrame:
     Listings repeat their addresses heavily (one building can hold a tenth of all rows), so
     the parse runs on distinct texts only; the result is written once as a table.
     """
-    distinct = texts.select(F.col(raw)).where(F.col(raw).isNotNull()).distinct()
+    distinct = spread(texts.select(F.col(raw)).where(F.col(raw).isNotNull()).distinct(), raw)
     parsed = with_parsed(distinct, raw, "_p")
     flat = parsed.select(raw, *[F.col(f"_p.{f}").alias(c) for c, f in PARSED_COLUMNS.items()])
     return materialize(flat, "parsed_texts")

@@ -78,6 +78,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread rows over as many partitions as the cluster runs tasks at once.
+
+    Used right before a compute-heavy per-row step (regular expressions, array
+    functions, Arrow-batched Python) on a table that is small in bytes: adaptive
+    execution sizes partitions by bytes and would otherwise merge tens of thousands
+    of short texts into one partition, leaving all that work to a single task.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n, *[F.col(c) for c in cols]) if cols else df.repartition(n)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared folder and return the table read back.
 
