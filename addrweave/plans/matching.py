@@ -20,7 +20,7 @@ from ..operators.reports import final_output, match_summary, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys
 from ..schema import CANONICAL_SCHEMA, LISTING_SCHEMA
 from ..session import run_dir
-from ..sources.tables import POS, read_parquet, table_path, write_csv, write_table
+from ..sources.tables import POS, read_csv_typed, read_parquet, table_path, write_csv, write_table
 
 
 def canonical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def export_parsed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     df = parse_listings(spark, data_dir).drop("unmatch_reason")
     out = run_dir(spark, "parsed_data")
     write_csv(df, out)
-    return spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(out)
+    return read_csv_typed(spark, out, df.schema)
 
 
 def fill_phonetic_keys_job(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:

@@ -59,16 +59,32 @@ def with_input_order(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return out.select(*[F.col(f.name) for f in schema.fields], (F.col("_off") + F.col("_row")).alias(POS))
 
 
+def csv_reader(spark: SparkSession, header: bool = True):
+    """CSV reader matching ``write_csv``: quoted ``""`` is an empty string, an empty field is null,
+    white space and embedded line breaks are kept."""
+    return (spark.read.option("header", header).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read CSV with an explicit all-text header mapping: columns are matched by header name."""
-    raw = (spark.read.option("header", header).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
-    return align(raw, schema)
+    return align(csv_reader(spark, header).csv(path), schema)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV dataset written by ``write_csv`` back with its schema."""
+    return csv_reader(spark).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV with one header line per part file; overwrites ``path``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write ``df`` as CSV with one header line per part file; overwrites ``path``.
+
+    Text is written as it is: no white space is trimmed (Spark trims by default), empty
+    strings are quoted and nulls left empty, so ``read_csv_typed`` gets the same values back.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

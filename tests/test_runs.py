@@ -101,3 +101,10 @@ def test_lookup_status_windows_match_answers(spark, small_dir):
     assert total == answers.count()
     statuses = {r.status_code for r in answers.select("status_code").distinct().collect()}
     assert statuses <= {200, 400, 404}
+
+
+def test_parsed_export_round_trips(spark, small_dir):
+    cols = ["id", "raw_address", "parsed_street_number", "parsed_pre_directional", "parsed_street_name",
+            "parsed_street_suffix", "parsed_unit", "normalized_address"]
+    exported = as_set(M.export_parsed_listings(spark, small_dir), cols)
+    assert exported == as_set(M.parse_listings(spark, small_dir), cols)
