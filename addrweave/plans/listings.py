@@ -241,8 +241,8 @@ def lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that reach the stream after newer ones, with their lag in seconds."""
     r = running_max_before(requests(spark, data_dir, ordered=True), "received_at", POS, "newest_before")
-    lag = (F.unix_micros(F.col("newest_before").cast("timestamp"))
-           - F.unix_micros(F.col("received_at").cast("timestamp"))) / F.lit(1e6)
+    # Difference of the two wall-clock values, independent of the session time zone.
+    lag = F.expr("timestampdiff(MICROSECOND, received_at, newest_before)") / F.lit(1e6)
     return (r.where(F.col("received_at") < F.col("newest_before"))
             .select((F.col(POS) + 1).alias("position"), "request_id", "received_at", "newest_before",
                     lag.cast("double").alias("lag_seconds")))
