@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import instant_as_wall_clock, wall_clock_as_instant
 from ..functions.text import strip_ws
 from ..operators.lookup import answer, response_json, validate_requests
 from ..operators.match import LOOKUP, fill_phonetic_keys
@@ -70,19 +71,19 @@ def stream_request_windows(spark: SparkSession, source: str, out: str, max_files
     """
     updates = f"{out}/window_updates"
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
-    # Event time must be a TIMESTAMP; the stored wall-clock value converts both ways unchanged.
-    counted = (stream.withColumn("_event", F.col("received_at").cast("timestamp"))
+    # Event time must be a TIMESTAMP: the stored wall clock is read as UTC and converted back below.
+    counted = (stream.withColumn("_event", wall_clock_as_instant("received_at"))
                .withWatermark("_event", WATERMARK)
                .dropDuplicates(["request_id", "_event"])
                .withColumn("valid", valid_body(F.col("body")))
                .groupBy(F.window("_event", WINDOW), "valid")
                .agg(F.count(F.lit(1)).alias("requests")))
-    flat = counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+    flat = counted.select(F.col("window.start").alias("_ws"), F.col("window.end").alias("_we"),
                           "valid", "requests")
     run_available(flat.writeStream.outputMode("update").foreachBatch(
         lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint_windows")
-    return latest_per_key(spark.read.parquet(updates), ["window_start", "valid"]).select(
-        F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"), "valid",
+    return latest_per_key(spark.read.parquet(updates), ["_ws", "valid"]).select(
+        instant_as_wall_clock("_ws").alias("window_start"), instant_as_wall_clock("_we").alias("window_end"), "valid",
         F.col("requests").cast("bigint"))
 
 
@@ -115,15 +116,15 @@ def stream_status_windows(spark: SparkSession, answers_dir: str, out: str) -> Da
     updates = f"{out}/status_updates"
     schema = spark.read.parquet(answers_dir).schema
     stream = spark.readStream.schema(schema).parquet(answers_dir)
-    counted = (stream.withColumn("_event", F.col("received_at").cast("timestamp"))
+    counted = (stream.withColumn("_event", wall_clock_as_instant("received_at"))
                .withWatermark("_event", WATERMARK)
                .withColumn("match_type", F.col("match.match_type"))
                .groupBy(F.window("_event", WINDOW), "status_code", "match_type")
                .agg(F.count(F.lit(1)).alias("answers")))
-    flat = counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+    flat = counted.select(F.col("window.start").alias("_ws"), F.col("window.end").alias("_we"),
                           "status_code", "match_type", "answers")
     run_available(flat.writeStream.outputMode("update").foreachBatch(
         lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint_status")
-    return latest_per_key(spark.read.parquet(updates), ["window_start", "status_code", "match_type"]).select(
-        F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"),
+    return latest_per_key(spark.read.parquet(updates), ["_ws", "status_code", "match_type"]).select(
+        instant_as_wall_clock("_ws").alias("window_start"), instant_as_wall_clock("_we").alias("window_end"),
         "status_code", "match_type", F.col("answers").cast("bigint"))
