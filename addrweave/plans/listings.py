@@ -13,7 +13,8 @@ from ..operators import analytics
 from ..operators.parse import needs_parse, parse_listings as parse_rows
 from ..operators.reports import final_output, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_waterfall
-from ..schema import DELTA_SCHEMA, LISTING_NAMES, REQUEST_SCHEMA
+from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
+                      REASON_NO_PHONETIC, REQUEST_SCHEMA)
 from ..session import run_dir
 from ..sources.tables import POS, read_parquet, table_path, write_csv, write_table
 from .matching import canonical, loaded_listings, raw_listings, waterfall_result
@@ -166,6 +167,28 @@ def merge_delta_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
 
 
+def landing_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: listings it newly applied, matched per tier, and unmatched by reason.
+
+    The applied rows are those an insert-ignore load takes from the file (first row of each
+    id not yet loaded); they run through the whole waterfall, and the counts per file show
+    an export whose addresses stopped matching as soon as it lands.
+    """
+    existing = dl.loaded_base(raw_listings(spark, data_dir)).select("id")
+    new = dl.new_from_delta(raw_delta(spark, data_dir), existing)
+    typed = ingest.type_listings(new.select(*LISTING_NAMES, "source_file"))
+    result = run_waterfall(parse_rows(typed), canonical(spark, data_dir))
+    return result.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("applied"),
+        F.count_if(F.col("match_type") == EXACT).alias("exact"),
+        F.count_if(F.col("match_type") == FUZZY).alias("fuzzy"),
+        F.count_if(F.col("match_type") == PHONETIC).alias("phonetic"),
+        F.count_if(F.col("unmatch_reason") == REASON_EMPTY).alias("empty_address"),
+        F.count_if(F.col("unmatch_reason") == REASON_NO_EXACT).alias("no_exact_match"),
+        F.count_if(F.col("unmatch_reason") == REASON_NO_PHONETIC).alias("no_phonetic_match"),
+    )
+
+
 # ---- incremental runs -------------------------------------------------------------------------
 
 def incremental_parse_rows(table: DataFrame) -> DataFrame:

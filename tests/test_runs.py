@@ -108,3 +108,12 @@ def test_parsed_export_round_trips(spark, small_dir):
             "parsed_street_suffix", "parsed_unit", "normalized_address"]
     exported = as_set(M.export_parsed_listings(spark, small_dir), cols)
     assert exported == as_set(M.parse_listings(spark, small_dir), cols)
+
+
+def test_landing_match_rates_add_up(spark, small_dir):
+    rates = {r.source_file: r for r in L.landing_match_rates(spark, small_dir).collect()}
+    audit = {r.source_file: r.applied for r in L.landing_file_audit(spark, small_dir).collect()}
+    assert {f: r.applied for f, r in rates.items()} == {f: n for f, n in audit.items() if n}
+    for r in rates.values():
+        assert r.applied == (r.exact + r.fuzzy + r.phonetic + r.empty_address + r.no_exact_match
+                             + r.no_phonetic_match)
