@@ -134,9 +134,17 @@ def waterfall_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_match_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole batch run: writes the result table, the final output CSV and the unmatched report CSV."""
+    """Whole batch run: keyed canonical table, result table, final output CSV and unmatched report CSV.
+
+    The canonical list is written once with its phonetic keys filled, and every tier reads
+    that table; the result holds one row per loaded listing.
+    """
     out = run_dir(spark, "match_run")
-    write_table(waterfall_result(spark, data_dir), f"{out}/result")
+    write_table(fill_phonetic_keys(canonical(spark, data_dir)), f"{out}/canonical_keyed")
+    keyed = spark.read.parquet(f"{out}/canonical_keyed")
+    parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
+    tiers = match_keys(distinct_keys(texts), keyed, BATCH, keyed_canonical=keyed)
+    write_table(attach_matches(parsed, tiers.all()), f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
     write_csv(final_output(result), f"{out}/output")
     write_csv(unmatched_report(result), f"{out}/unmatched_report")
