@@ -48,7 +48,7 @@ def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_addresses_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct street addresses per zip code."""
+    """Distinct street addresses per zip code, for sizing match blocks (counted exactly in two aggregation steps)."""
     return lr.distinct_addresses_per_zip(raw_listings(spark, data_dir))
 
 
