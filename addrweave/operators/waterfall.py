@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import REASON_NO_EXACT, REASON_NO_PHONETIC
+from .parse import parse_listing_texts
 from .match import BATCH, MATCH_FIELDS, Profile, fill_phonetic_keys, match_exact, match_fuzzy, match_phonetic
 
 RESULT_COLUMNS = ["matched_address_id", "matched_address", "match_type", "confidence_score", "unmatch_reason"]
@@ -68,7 +69,18 @@ def attach_matches(parsed: DataFrame, matches: DataFrame, col: str = "normalized
 
 
 def run_waterfall(parsed: DataFrame, canonical: DataFrame, profile: Profile = BATCH,
-                  keyed_canonical: DataFrame | None = None) -> DataFrame:
-    """Every parsed listing with ``matched_address_id``, ``match_type``, ``confidence_score``, ``unmatch_reason``."""
-    tiers = match_keys(distinct_keys(parsed), canonical, profile, keyed_canonical)
+                  keyed_canonical: DataFrame | None = None, texts: DataFrame | None = None) -> DataFrame:
+    """Every parsed listing with ``matched_address_id``, ``match_type``, ``confidence_score``, ``unmatch_reason``.
+
+    ``texts`` is the parsed distinct-text table when the caller has it (``parse_listing_texts``);
+    the tiers then read their distinct texts from it instead of from the listing rows.
+    """
+    tiers = match_keys(distinct_keys(texts if texts is not None else parsed), canonical, profile, keyed_canonical)
     return attach_matches(parsed, tiers.all())
+
+
+def run_listing_waterfall(listings: DataFrame, canonical: DataFrame, profile: Profile = BATCH,
+                          keyed_canonical: DataFrame | None = None) -> DataFrame:
+    """Parse listing rows (distinct texts once) and run the waterfall over them."""
+    rows, texts = parse_listing_texts(listings)
+    return run_waterfall(rows, canonical, profile, keyed_canonical, texts)

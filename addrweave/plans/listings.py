@@ -12,7 +12,7 @@ from ..operators.order import running_max_before
 from ..operators import analytics
 from ..operators.parse import needs_parse, parse_listings as parse_rows
 from ..operators.reports import final_output, unmatched_report
-from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_waterfall
+from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_listing_waterfall, run_waterfall
 from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
                       REASON_NO_PHONETIC, REQUEST_SCHEMA)
 from ..session import run_dir
@@ -161,7 +161,7 @@ def merge_delta_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = spark.read.parquet(f"{out}/matches")
     new = dl.new_from_delta(raw_delta(spark, data_dir), existing.select("id"))
     typed = ingest.type_listings(new.select(*LISTING_NAMES))
-    delta_matches = run_waterfall(parse_rows(typed), can).drop("raw_address", "parse_reason")
+    delta_matches = run_listing_waterfall(typed, can).drop("raw_address", "parse_reason")
     delta_matches.select(*existing.columns).write.mode("append").parquet(f"{out}/matches")
     return spark.read.parquet(f"{out}/matches").select(
         "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
@@ -177,7 +177,7 @@ def landing_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = dl.loaded_base(raw_listings(spark, data_dir)).select("id")
     new = dl.new_from_delta(raw_delta(spark, data_dir), existing)
     typed = ingest.type_listings(new.select(*LISTING_NAMES, "source_file"))
-    result = run_waterfall(parse_rows(typed), canonical(spark, data_dir))
+    result = run_listing_waterfall(typed, canonical(spark, data_dir))
     return result.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("applied"),
         F.count_if(F.col("match_type") == EXACT).alias("exact"),
@@ -241,7 +241,7 @@ def simulated_full_run(spark: SparkSession, data_dir: str, target: int = 25000)
     out = run_dir(spark, "simulated_run")
     copies = lr.replicate(raw_listings(spark, data_dir), target)
     loaded = ingest.load_listings(copies.withColumnRenamed("seq", POS).drop("copy_no"))
-    result = run_waterfall(parse_rows(loaded), canonical(spark, data_dir))
+    result = run_listing_waterfall(loaded, canonical(spark, data_dir))
     write_table(result, f"{out}/result")
     r = spark.read.parquet(f"{out}/result")
     write_csv(final_output(r), f"{out}/output")

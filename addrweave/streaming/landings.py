@@ -15,8 +15,7 @@ from ..operators import ingest
 from ..operators.delta import DELTA_VIEW
 from ..operators.match import fill_phonetic_keys
 from ..operators.order import first_per_key
-from ..operators.parse import parse_listings
-from ..operators.waterfall import run_waterfall
+from ..operators.waterfall import run_listing_waterfall
 from ..schema import DELTA_SCHEMA, LISTING_NAMES
 from .common import FILE, ROW, read_sink, read_stream, run_available, write_batch
 
@@ -66,7 +65,7 @@ def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str
             done = done.unionByName(spark.read.parquet(known))
         new = _first_landed(batch, done)
         typed = ingest.type_listings(new.select(*LISTING_NAMES, "source_file"))
-        matched = run_waterfall(parse_listings(typed), canonical, keyed_canonical=keyed)
+        matched = run_listing_waterfall(typed, canonical, keyed_canonical=keyed)
         write_batch(matched.select("id", "source_file", "normalized_address", "matched_address_id", "match_type",
                                    "confidence_score", "unmatch_reason"), results, batch_id)
 
