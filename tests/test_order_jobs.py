@@ -270,3 +270,24 @@ def test_heavy_hitters_and_distinct_per_zip(spark, sf_dir):
     for z, (d, k) in want.items():
         assert got[z][1] == k
         assert got[z][0] == pytest.approx(d, rel=0.05)
+
+
+def test_replicate_edges(spark):
+    from addrweave.operators.listing_reports import replicate
+    # Made-up ids; row positions stand in for input order.
+    df = spark.createDataFrame([(0, "a"), (1, "b"), (2, None)], "_pos long, id string")
+    grown = [(r.seq, r.copy_no, r.id) for r in replicate(df, 5).orderBy("seq").collect()]
+    assert grown == [(0, 0, "a_0"), (1, 0, "b_0"), (2, 0, "nan_0"), (3, 1, "a_1"), (4, 1, "b_1")]
+    same = [r.id for r in replicate(df, 3).orderBy("seq").collect()]
+    assert same == ["a", "b", None]
+    with pytest.raises(ValueError):
+        replicate(spark.createDataFrame([], "_pos long, id string"), 5)
+    with pytest.raises(ValueError):
+        replicate(spark.createDataFrame([(0, "x")], "_pos long, other string"), 5)
+
+
+def test_canonical_page_offsets(spark, small_dir):
+    ids = sorted(r.address_id for r in C.canonical_page(spark, small_dir, 0, 10_000).collect())
+    assert [r.address_id for r in C.canonical_page(spark, small_dir, 100, 50).orderBy("address_id").collect()] == \
+        ids[100:150]
+    assert C.canonical_page(spark, small_dir, len(ids), 50).count() == 0

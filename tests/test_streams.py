@@ -71,3 +71,18 @@ def test_lookup_statuses(spark):
     assert got["r6"] == (400, "invalid json")
     assert got["r7"] == (400, "missing raw_address")
     assert got["r8"][0] == 404
+
+
+def test_request_validation_edges(spark):
+    # Made-up request bodies covering key case, extra members, escapes and non-object JSON.
+    req = spark.createDataFrame([
+        ("a", '{"Raw_Address": "12 Main St"}'), ("b", '{"raw_address": "12 Main St", "x": 1}'),
+        ("c", '{"raw_address": "12 Pe\\u00f1a Ave"}'), ("d", '["12 Main St"]'), ("e", '{"raw_address": ["x"]}'),
+        ("f", '{"raw_address": "\\u00a0\\t"}'), ("g", '{"raw_address": true}'), ("a", '{"Raw_Address": "12 Main St"}'),
+    ], "request_id string, body string").withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    got = {r.request_id: (r.raw_address, r.error) for r in validate_requests(req).collect()}
+    assert got == {
+        "a": (None, "missing raw_address"), "b": ("12 Main St", None), "c": ("12 Peña Ave", None),
+        "d": (None, "invalid json"), "e": (None, "raw_address not a string"), "f": (None, "empty raw_address"),
+        "g": (None, "raw_address not a string"),
+    }
