@@ -117,3 +117,11 @@ def test_landing_match_rates_add_up(spark, small_dir):
     for r in rates.values():
         assert r.applied == (r.exact + r.fuzzy + r.phonetic + r.empty_address + r.no_exact_match
                              + r.no_phonetic_match)
+
+
+def test_simulated_run_covers_every_copied_id(spark, small_dir):
+    copies = L.replicate_listings(spark, small_dir)
+    distinct_ids = copies.select("id").distinct().count()
+    out = L.simulated_full_run(spark, small_dir)
+    assert out.count() == distinct_ids
+    assert out.select("transaction_id").distinct().count() == distinct_ids
