@@ -10,7 +10,7 @@ from ..operators import ingest, listing_reports as lr, lookup
 from ..operators.match import BATCH, LOOKUP, match_fuzzy
 from ..operators.order import running_max_before
 from ..operators import analytics
-from ..operators.parse import needs_parse, parse_listings as parse_rows
+from ..operators.parse import needs_parse, parse_listing_texts, parse_listings as parse_rows
 from ..operators.reports import final_output, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_listing_waterfall, run_waterfall
 from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
@@ -224,8 +224,8 @@ def resume_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run stopped after the exact tier, then resumed: ends with the same result as one full run."""
     out = run_dir(spark, "resumed_run")
     can = canonical(spark, data_dir)
-    parsed = parse_rows(loaded_listings(spark, data_dir))
-    tiers = match_keys(distinct_keys(parsed), can, BATCH)
+    parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
+    tiers = match_keys(distinct_keys(texts), can, BATCH)
     exact_only = attach_matches(parsed, tiers.exact).withColumn(
         "unmatch_reason", F.when(F.col("matched_address_id").isNull() & F.col("parse_reason").isNull(),
                                  F.lit(None).cast("string")).otherwise(F.col("unmatch_reason")))
@@ -273,9 +273,9 @@ def late_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings the looser lookup fuzzy profile links but the batch fuzzy tier leaves unmatched."""
-    parsed = parse_rows(loaded_listings(spark, data_dir))
+    parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
     can = canonical(spark, data_dir)
-    tiers = match_keys(distinct_keys(parsed), can, BATCH)
+    tiers = match_keys(distinct_keys(texts), can, BATCH)
     left = tiers.keys.join(tiers.exact.select("n"), "n", "left_anti").join(tiers.fuzzy.select("n"), "n", "left_anti")
     loose = match_fuzzy(left, can, LOOKUP).withColumnRenamed("n", "normalized_address")
     return parsed.join(loose, "normalized_address").select(
