@@ -12,15 +12,16 @@ which training jobs store them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ..functions._ship import by_value
@@ -29,10 +30,10 @@ by_value(__name__)
 
 NO_PAIR = np.int64(1) << 62
 #: Words whose ids one Python worker remembers before it starts anew; bounds its memory.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Symbols merged side by side, and characters of text split into words at a time.
-BATCH_SYMBOLS = 1 << 19
-BATCH_CHARS = 4_000_000
+BATCH_SYMBOLS = 1 << 18
+BATCH_CHARS = 2_000_000
 # White space as the tokenizer's patterns see it; str.split() also splits at the four separators.
 UNICODE_WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -153,8 +154,9 @@ class WordBpe:
         text = text.lower()
         return UNICODE_WORD.findall(text) if any(s in text for s in SEPARATORS) else text.split()
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Packed ids of each text."""
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text; none for null."""
+        texts = [t or "" for t in texts]
         start = 0
         while start < len(texts):
             end, chars = start, 0
@@ -183,34 +185,41 @@ def _tokenizer(shared: dict) -> WordBpe:
     return shared["tokenizer"]
 
 
+def _each(texts: pa.Array, rows: int = 500) -> Iterator[list]:
+    """Values of an Arrow array, a few rows at a time, so that only these are Python objects."""
+    for start in range(0, len(texts), rows):
+        yield texts.slice(start, rows).to_pylist()
+
+
 class Tokenizer:
     """Column functions for one tokenizer file.
 
     The driver reads the file and broadcasts it (its size is fixed), so executors need no copy.
     ``encode`` gives packed ids: empty for null, empty and blank texts. ``decode`` gives the text of
-    packed ids: empty for null or none.
+    packed ids: empty for null or none. ``digest`` encodes and decodes again and gives the number of ids
+    and the SHA-256 of both forms, to compare stored ids with without storing them twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as f:
             shared = spark.sparkContext.broadcast({"definition": f.read()})
 
-        @F.pandas_udf("binary")
-        def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
             tokenizer = _tokenizer(shared.value)
-            for part in texts:
-                yield pd.Series(list(tokenizer.encode(part.fillna("").tolist())), dtype=object)
+            return pa.array([ids for part in _each(texts) for ids in tokenizer.encode(part)], pa.binary())
 
-        @F.pandas_udf("string")
-        def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("string")
+        def decode(ids: pa.Array) -> pa.Array:
             tokenizer = _tokenizer(shared.value)
-            for part in ids:
-                yield pd.Series([tokenizer.decode(i or b"") for i in part], dtype=object)
-
-        self._encode, self._decode = encode, decode
+            return pa.array([tokenizer.decode(i or b"") for part in _each(ids) for i in part], pa.string())
 
-    def encode(self, text: str | Column) -> Column:
-        return self._encode(text)
+        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def digest(texts: pa.Array) -> pa.Array:
+            tokenizer, sha = _tokenizer(shared.value), lambda b: hashlib.sha256(b).hexdigest()
+            rows = [(len(ids) // 4, sha(ids), sha(tokenizer.decode(ids).encode())) for part in _each(texts) for ids in tokenizer.encode(part)]
+            counts, ids, decoded = zip(*rows) if rows else ((), (), ())
+            return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                                              ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    def decode(self, ids: str | Column) -> Column:
-        return self._decode(ids)
+        self.encode, self.decode, self.digest = encode, decode, digest

@@ -25,10 +25,7 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every text encoded to token ids and decoded again, as counts and digests of both."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    encoded = _documents(spark, tables).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+    return _documents(spark, tables).select("doc_id", tokenizer.digest("text").alias("digest")).select("doc_id", "digest.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
