@@ -29,24 +29,24 @@ from ..sources.tables import materialize
 by_value(__name__)
 
 #: The token after the last word; no word can equal it.
-END = "\n"
+END = b"\n"
 ORDER, SHARE, DISCOUNT = 3, 3e-5, 0.5
 #: Characters of text in a block, on average.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 #: Distinct words that a task counts before it hands them on; bounds its memory.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 500_000
 
 
-def tokens(text: str | None) -> list[str]:
-    """Words with A-Z in lower case, then the end token."""
-    return [*map(bytes.decode, (text or "").encode().lower().split()), END]
+def tokens(text: str | None) -> list[bytes]:
+    """Words in UTF-8 with A-Z in lower case, then the end token."""
+    return [*(text or "").encode().lower().split(), END]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
     def part() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     for batch in batches:
         for text in batch["text"]:
@@ -66,7 +66,7 @@ def _find(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where((keys[at] == key) & (left >= 0) & (right >= 0), at, -1)
 
 
-def _count_longer(batches: Iterator[pa.RecordBatch], words: dict[str, int], levels: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _count_longer(batches: Iterator[pa.RecordBatch], words: dict[bytes, int], levels: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts of the n-grams whose first and last n - 1 words are known, as pairs of their places."""
     for batch in batches:
         found = []
@@ -83,7 +83,7 @@ def _count_longer(batches: Iterator[pa.RecordBatch], words: dict[str, int], leve
 class BackoffAutomaton:
     """States, arcs and failure arcs from counted n-grams; state 0 is the empty history."""
 
-    def __init__(self, words: dict[str, int], word_counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int):
+    def __init__(self, words: dict[bytes, int], word_counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int):
         self.words, self.room = words, total + distinct + 1
         chance, counts = (word_counts + 1) / self.room, word_counts
         last = np.arange(len(words))
@@ -111,7 +111,7 @@ class BackoffAutomaton:
         below = 1 - np.bincount(first, shorter, histories)
         return np.log10(np.maximum(left, 1e-9) / np.maximum(below, 1e-9)).tolist()
 
-    def score(self, text: list[str], counts: dict[str, int]) -> tuple[float, float, int]:
+    def score(self, text: list[bytes], counts: dict[bytes, int]) -> tuple[float, float, int]:
         """Log10 probability of the tokens, the same by single words only, and how many are known."""
         state, total, base, known = 0, 0.0, 0.0, 0
         arcs, fail, backoff, words, after = self.arcs, self.fail, self.backoff, self.words, self.after
@@ -146,12 +146,12 @@ class LanguageModel:
 def train(docs: DataFrame, text: str = "text", order: int = ORDER, share: float = SHARE) -> LanguageModel:
     """Model of the texts of ``docs``; null texts count as empty, an empty table gives a model without words."""
     texts = docs.select(F.col(text).alias("text"))
-    counts = materialize(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counts = materialize(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     least = max(2, share * size.total)
     # Each of these tables has 1 / share rows at most.
     top = counts.where(F.col("n") >= least).orderBy("word").toPandas()
-    words = {w: i for i, w in enumerate(top["word"])}
+    words = {w: i for i, w in enumerate(map(bytes, top["word"]))}
     levels: list[tuple[np.ndarray, np.ndarray]] = []
     spark = docs.sparkSession
     for _ in range(2, order + 1):
@@ -176,10 +176,10 @@ def scored(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     shared = docs.sparkSession.sparkContext.broadcast(automaton_parts(model.automaton))
 
     def words_of_block(group: pa.Table) -> pa.Table:
-        words: set[str] = set()
+        words: set[bytes] = set()
         for text in group["text"]:
             words.update(tokens(text.as_py()))
-        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(words), pa.int64()), "word": pa.array(words, pa.string())})
+        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(words), pa.int64()), "word": pa.array(words, pa.binary())})
 
     def score_block(group: pa.Table, counted: pa.Table) -> pa.Table:
         automaton = BackoffAutomaton.__new__(BackoffAutomaton)
@@ -194,7 +194,7 @@ def scored(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
         return pa.table({"key": group["key"], "n_tokens": pa.array(columns[0], pa.int64()), "n_known": pa.array(columns[1], pa.int64()),
                          "base_score": pa.array(columns[2], pa.float64()), "score": pa.array(columns[3], pa.float64())})
 
-    counted = (dealt.groupBy("block").applyInArrow(words_of_block, "block long, word string")
+    counted = (dealt.groupBy("block").applyInArrow(words_of_block, "block long, word binary")
                .join(model.counts, "word").select("block", "word", "n"))
     return (dealt.groupBy("block").cogroup(counted.groupBy("block"))
             .applyInArrow(score_block, "key long, n_tokens long, n_known long, base_score double, score double")

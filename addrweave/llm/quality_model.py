@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions._ship import by_value
+from .text import labelled_sample
 
 by_value(__name__)
 
@@ -105,11 +106,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     Labels that are null or without a document are left out. Without any the score is one half.
     """
-    drawn = (labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
-             .orderBy(F.xxhash64("key"), "key").limit(sample))
-    # The sample has a fixed bound, so it can go to every task.
-    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
-            .select("key", "label", text_statistics("text").alias("x")).toPandas().sort_values(["key", "label"]))
+    known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("label"))
+    rows = (labelled_sample(docs, known, sample, key, text).select("key", "label", text_statistics("text").alias("x"))
+            .toPandas().sort_values(["key", "label"]))
     return BoostedTrees(np.array(rows["x"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy())
 
 

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from . import ann, lm, mixing, pii, quality_model, quality_rules, simhash, toxicity, url_filter
 from .bpe import Tokenizer
+from .text import labelled_sample
 
 #: Tokenizer file that documents are encoded with, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -60,12 +61,15 @@ CONTEMPT = ("stupid", "worthless", "pathetic", "disgusting", "trash")
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Probabilities that every text calls names, shows contempt and is toxic, in this order of the chain."""
     docs = _documents(spark, tables)
-    toxic = spark.read.parquet(table_path(tables, "labels")).select("doc_id", "toxic")
-    has = lambda words: F.col("toxic") * F.lower("text").rlike(rf"\b({'|'.join(words)})\b").cast("int")
-    labels = toxic.join(docs.select("doc_id", "text"), "doc_id").select(
-        "doc_id", has(NAME_CALLING).alias("name_calling"), has(CONTEMPT).alias("contempt"), "toxic")
-    categories = ["name_calling", "contempt", "toxic"]
-    chances = docs.select("doc_id", toxicity.toxicity_scores(toxicity.fit(docs, labels, categories), "text").alias("p"))
+    labels = spark.read.parquet(table_path(tables, "labels")).select("doc_id", "toxic")
+    examples = labelled_sample(docs, labels, toxicity.SAMPLE_ROWS)
+
+    def told_by(words: tuple[str, ...]) -> Column:
+        return F.col("toxic") * F.coalesce(F.lower("text").rlike(rf"\b({'|'.join(words)})\b"), F.lit(False)).cast("int")
+
+    examples = examples.withColumns({"name_calling": told_by(NAME_CALLING), "contempt": told_by(CONTEMPT)})
+    chain = toxicity.fit(examples, ["name_calling", "contempt", "toxic"])
+    chances = docs.select("doc_id", toxicity.toxicity_scores(chain, "text").alias("p"))
     return chances.select("doc_id", F.col("p")[2].alias("score"), (F.col("p")[2] >= 0.5).cast("int").alias("predicted"),
                           F.col("p")[0].alias("name_calling"), F.col("p")[1].alias("contempt"))
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = "[ \\x09-\\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
@@ -35,3 +37,14 @@ def word_count(text: Column) -> Column:
 def words_of(text: Column) -> Column:
     """Array of the words of ``text``."""
     return F.filter(F.split(text, BLANKS), lambda w: w != "")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, text, labels ...) of ``sample`` labelled documents at most, drawn by hash of the key.
+
+    ``labels`` has the key and label columns. Labels without a document are left out.
+    """
+    drawn = labels.orderBy(F.xxhash64(key), key).limit(sample).withColumnRenamed(key, "key")
+    # The sample has a fixed bound, so it can go to every task.
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return materialize(texts.join(F.broadcast(drawn), "key"), "labelled")

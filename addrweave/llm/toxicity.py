@@ -85,27 +85,23 @@ class ToxicityChain:
         return rows[:, given:]
 
 
-def fit(docs: DataFrame, labels: DataFrame, categories: list[str], key: str = "doc_id", text: str = "text",
-        sample: int = SAMPLE_ROWS, words: int = WORDS) -> ToxicityChain:
-    """Chain over the 0/1 columns ``categories`` of ``labels``, from ``sample`` labelled rows at most.
+def fit(examples: DataFrame, categories: list[str], words: int = WORDS) -> ToxicityChain:
+    """Chain over the 0/1 columns ``categories`` of ``examples``, a bounded table that also has key and text.
 
-    Null labels count as 0. The words are those with the largest difference in how often they occur in
-    documents with and without any category, against what chance would give.
+    Null labels count as 0. The inputs are the words and stems with the largest difference in how often they
+    occur in documents with and without any category, against what chance would give.
     """
     marks = [F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(f"c{i}") for i, c in enumerate(categories)]
-    drawn = labels.select(F.col(key).alias("key"), *marks).orderBy(F.xxhash64("key"), "key").limit(sample)
     present = F.pandas_udf(lambda texts: pd.Series([list(features(t)) for t in texts], dtype=object), "array<string>")
-    any_mark = F.greatest(*[F.col(f"c{i}") for i in range(len(categories))], F.lit(0))
-    # The sample has a fixed bound, so it can go to every task.
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
-    size = drawn.agg(F.count("*").alias("n"), F.coalesce(F.sum(any_mark), F.lit(0)).alias("p")).first()
+    rows = examples.select("key", "text", *marks).withColumn("mark", F.greatest(F.lit(0), *[F.col(f"c{i}") for i in range(len(categories))]))
+    size = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("mark"), F.lit(0)).alias("p")).first()
     share = size.p / max(size.n, 1)
-    found = (rows.select(F.explode(present("text")).alias("word"), any_mark.alias("mark")).groupBy("word")
+    found = (rows.select(F.explode(present("text")).alias("word"), "mark").groupBy("word")
              .agg(F.count("*").alias("df"), F.sum("mark").alias("hits")).where("df >= 5")
              .withColumn("surprise", (F.col("hits") - share * F.col("df")) / F.sqrt(share * (1 - share) * F.col("df") + 1))
              .orderBy(F.abs("surprise").desc(), "word").limit(words).select("word").toPandas())
     chosen = sorted(found["word"])
-    kept = F.pandas_udf(lambda t: pd.Series([sorted(features(x).intersection(chosen)) for x in t], dtype=object), "array<string>")
+    kept = F.pandas_udf(lambda texts: pd.Series([sorted(features(t).intersection(chosen)) for t in texts], dtype=object), "array<string>")
     fitted = rows.select("key", *[f"c{i}" for i in range(len(categories))], kept("text").alias("words"),
                          F.pmod(F.xxhash64("key", F.lit("fold")), F.lit(FOLDS)).alias("fold")).toPandas().sort_values("key")
     place = {w: i for i, w in enumerate(chosen)}
