@@ -70,7 +70,7 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     examples = examples.withColumns({"name_calling": told_by(NAME_CALLING), "contempt": told_by(CONTEMPT)})
     chain = toxicity.fit(examples, ["name_calling", "contempt", "toxic"])
     chances = docs.select("doc_id", toxicity.toxicity_scores(chain, "text").alias("p"))
-    return chances.select("doc_id", F.col("p")[2].alias("score"), (F.col("p")[2] >= 0.5).cast("int").alias("predicted"),
+    return chances.select("doc_id", F.col("p")[2].alias("score"), (F.col("p")[2] >= 0.4).cast("int").alias("predicted"),
                           F.col("p")[0].alias("name_calling"), F.col("p")[1].alias("contempt"))
 
 
