@@ -9,21 +9,16 @@ delete H/W, collapse repeated codes, then keep the first three codes.
 
 ``metaphone`` is the classic Metaphone over the whole text: words are kept apart
 by one space and digits produce nothing, so house numbers do not enter the key.
-It is a short per-text helper run through an Arrow-batched UDF.
+It is written as a table of replacements, each a native string function.
 """
 
 from __future__ import annotations
 
+import string
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ._ship import by_value
-
-by_value(__name__)
 
 # Soundex digit of each coded letter.
 SOUNDEX_LETTERS = "BFPVCGJKQSXZDTLMNR"
@@ -49,119 +44,42 @@ def soundex_full(c: Column) -> Column:
     return F.when(u == "", F.lit("")).otherwise(key)
 
 
-VOWELS = "aeiou"
-
-
-def metaphone_text(text: str | None) -> str | None:
-    """Metaphone key of a whole text (upper case); None for None, '' for ''."""
-    if text is None:
-        return None
-    s = unicodedata.normalize("NFKD", text).lower()
-    if s[:2] in ("kn", "gn", "pn", "wr", "ae"):
-        s = s[1:]
-    out: list[str] = []
-    n = len(s)
-    i = 0
-    while i < n:
-        c = s[i]
-        nx = s[i + 1] if i + 1 < n else ""
-        nn = s[i + 2] if i + 2 < n else ""
-        prev = s[i - 1] if i > 0 else ""
-        if c == nx and c != "c":
-            i += 1
-            continue
-        if c in VOWELS:
-            if i == 0 or prev == " ":
-                out.append(c)
-        elif c == "b":
-            if not (prev == "m" and nx == ""):
-                out.append("b")
-        elif c == "c":
-            if (nx == "i" and nn == "a") or nx == "h":
-                out.append("x")
-                i += 1
-            elif nx in ("i", "e", "y"):
-                out.append("s")
-            else:
-                out.append("k")
-        elif c == "d":
-            if nx == "g" and nn in ("i", "e", "y"):
-                out.append("j")
-                i += 2
-            else:
-                out.append("t")
-        elif c in "fjlmnr":
-            out.append(c)
-        elif c == "g":
-            if nx in ("i", "e", "y"):
-                out.append("j")
-            elif nx == "h" and nn != "" and nn not in VOWELS:
-                i += 1
-            elif nx == "n" and nn == "":
-                i += 1
-            else:
-                out.append("k")
-        elif c == "h":
-            if i == 0 or (nx != "" and nx in VOWELS) or prev not in VOWELS:
-                out.append("h")
-        elif c == "k":
-            if prev != "c":
-                out.append("k")
-        elif c == "p":
-            if nx == "h":
-                out.append("f")
-                i += 1
-            else:
-                out.append("p")
-        elif c == "q":
-            out.append("k")
-        elif c == "s":
-            if nx == "h":
-                out.append("x")
-                i += 1
-            elif nx == "i" and nn in ("o", "a"):
-                out.append("x")
-                i += 2
-            else:
-                out.append("s")
-        elif c == "t":
-            if nx == "i" and nn in ("o", "a"):
-                out.append("x")
-            elif nx == "h":
-                out.append("0")
-                i += 1
-            elif not (nx == "c" and nn == "h"):
-                out.append("t")
-        elif c == "v":
-            out.append("f")
-        elif c == "w":
-            if i == 0 and nx == "h":
-                out.append("w")
-                i += 1
-            elif nx != "" and nx in VOWELS:
-                out.append("w")
-        elif c == "x":
-            if i == 0:
-                out.append("x" if nx == "h" or (nx == "i" and nn in ("o", "a")) else "s")
-            else:
-                out.append("ks")
-        elif c == "y":
-            if nx != "" and nx in VOWELS:
-                out.append("y")
-        elif c == "z":
-            out.append("s")
-        elif c == " ":
-            if out and out[-1] != " ":
-                out.append(" ")
-        i += 1
-    return "".join(out).upper()
-
-
-@F.pandas_udf(T.StringType())
-def _metaphone_udf(texts: pd.Series) -> pd.Series:
-    return pd.Series([metaphone_text(t) if isinstance(t, str) else None for t in texts], dtype=object)
+#: Latin letters with marks, and the letters they stand on.
+MARKED = {chr(c): base for c in range(0xC0, 0x250) if (base := unicodedata.normalize("NFKD", chr(c))[0]) in string.ascii_lowercase}
+
+#: Sounds of letters in their surroundings, applied from top to bottom. Letters are in lower case and sounds
+#: in upper case, so a rule sees which letters still wait for theirs; vowels, which others look at, go last. Q stands for the sound of th, which the key writes as 0.
+SOUNDS = (
+    ("^(?:[kgp]n|wr|ae)", "{second}"),
+    # Silent letters. A letter that is followed by itself is silent too, except c.
+    ("(?<=m)b$", ""),
+    ("(?<=c)k(?!k)", "-"),
+    ("(?<=[aeiou])h(?![aeiouh])", ""),
+    ("gh(?=[^aeiou])", ""),
+    ("gn$", ""),
+    ("t(?=ch)", ""),
+    # Vowels sound at the start of a word only.
+    ("(?<![^ ])a(?!a)", "A"), ("(?<![^ ])e(?!e)", "E"), ("(?<![^ ])i(?!i)", "I"), ("(?<![^ ])o(?!o)", "O"), ("(?<![^ ])u(?!u)", "U"),
+    ("^x(?=h|i[oa])", "X"), ("^x(?!x)", "S"),
+    (r"([^ch])(?=\1)|(?<![cstp])h(?=h)", ""),
+    # Pairs and triples with a sound of their own.
+    ("ch|c(?=ia)|sh|si(?=[oa])|t(?=i[oa])", "X"),
+    ("th", "Q"), ("ph", "F"), ("dg[iey]", "J"), ("^wh", "W"),
+    # Letters that depend on the next one.
+    ("c(?=[iey])", "S"), ("g(?=[iey])", "J"), ("w(?=[aeiou])", "W"), ("y(?=[aeiou])", "Y"),
+    ("x", "KS"),
+)
+PLAIN, PLAIN_SOUNDS = "bcdfghjklmnpqrstvz", "BKTFKHJKLMNPKRSTFS"
 
 
 def metaphone(c: Column) -> Column:
-    """Metaphone key of the whole text (null for null)."""
-    return _metaphone_udf(c)
+    """Metaphone key of the whole text ('' for '', null for null)."""
+    # A mark stays behind its letter, so the letter is not next to the one after it.
+    text = F.translate(F.regexp_replace(F.lower(c), f"([{''.join(MARKED)}])", "$1\u0301"), "".join(MARKED), "".join(MARKED.values()))
+    for letters, sound in SOUNDS:
+        if sound == "{second}":
+            text = F.when(text.rlike(letters), F.substring(text, 2, 1 << 30)).otherwise(text)
+        else:
+            text = F.regexp_replace(text, letters, sound)
+    text = F.regexp_replace(F.translate(text, PLAIN, PLAIN_SOUNDS), "[^A-Z ]", "")
+    return F.ltrim(F.regexp_replace(F.translate(text, "Q", "0"), " +", " "))

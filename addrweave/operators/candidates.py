@@ -1,63 +1,24 @@
-"""Candidate pairs through prefix filtering, so no fuzzy block is paired all against all.
+"""Pairs of texts within a block, with large blocks spread over many tasks.
 
-Two texts can only reach a trigram (Jaccard) similarity ``t`` if they share at least
-``t * size`` trigrams. Sort every text's trigrams by one global order (rarest first,
-then the trigram itself). If two texts must share at least ``t`` tokens, each one's first
-``size - t + 1`` tokens already contain a shared token. So candidates are the pairs
-that share a block key **and** one prefix token: an exact filter (no true pair is
-lost), and a building with hundreds of units only pairs texts that share a rare token
-such as a unit number, not every unit with every other.
-
-The token order comes from token counts over the reference side. Its table is bounded
-by the alphabet (trigrams of letters and digits), not by the data, so it is broadcast.
+A few blocks hold most pairs: a building with hundreds of units, or a street written without house
+numbers. Each block is cut into parts by its size on one side; the other side meets every part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = "tok"
-
-
-def set_tokens(texts: DataFrame, text: str, tokens: str) -> DataFrame:
-    """(text, tok) from an array column of distinct tokens."""
-    return texts.select(text, F.explode(F.col(tokens)).alias(TOKEN))
-
-
-def token_counts(tokens: DataFrame) -> DataFrame:
-    """(tok, freq) over a token table; the global order is (freq, tok)."""
-    return tokens.groupBy(TOKEN).agg(F.count(F.lit(1)).alias("freq"))
-
-
-def ranked_tokens(tokens: DataFrame, text: str, counts: DataFrame) -> DataFrame:
-    """(text, tok, _n, _pos): each token's 1-based position in its text under the global order, and the text's size."""
-    # The counts table has one row per distinct token of a bounded alphabet.
-    ranked = tokens.join(F.broadcast(counts), TOKEN, "left").fillna(0, subset=["freq"])
-    n = F.count(F.lit(1)).over(Window.partitionBy(text))
-    pos = F.row_number().over(Window.partitionBy(text).orderBy("freq", TOKEN))
-    return ranked.select(text, TOKEN, n.alias("_n"), pos.alias("_pos"))
-
-
-def prefix_of(ranked: DataFrame, text: str, min_shared) -> DataFrame:
-    """(text, tok) for the first ``n - min_shared(n) + 1`` tokens of each ranked text."""
-    return ranked.where(F.col("_pos") <= F.col("_n") - min_shared(F.col("_n")) + 1).select(text, TOKEN)
-
-
-def prefix_tokens(tokens: DataFrame, text: str, counts: DataFrame, min_shared) -> DataFrame:
-    """(text, tok) for the first ``n - min_shared(n) + 1`` tokens of each text under the global order.
-
-    ``min_shared`` maps a Column holding the text's token count to the fewest tokens a
-    qualifying partner must share with it. Tokens missing from ``counts`` sort first.
-    """
-    return prefix_of(ranked_tokens(tokens, text, counts), text, min_shared)
+# Rows of the left side in one part of a block.
+PART_ROWS = 200
 
 
-def jaccard_min_shared(threshold: float):
-    """Tokens a set of size n must share with any set it reaches Jaccard ``threshold`` with.
+def block_pairs(left: DataFrame, right: DataFrame, text: str, block: str = "block") -> DataFrame:
+    """Every row of ``left`` with every row of ``right`` of the same block, each pair once.
 
-    |A n B| >= t|A u B| >= t|A|; a hair of slack keeps pairs whose single-precision score
-    rounds across the threshold.
+    ``text`` is the column that tells the left rows of a block apart.
     """
-    t = threshold - 1e-6
-    return lambda n: F.greatest(F.ceil(n.cast("double") * F.lit(t)).cast("int"), F.lit(1))
+    parts = left.groupBy(block).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("_parts"))
+    dealt = left.join(parts, block).withColumn("_part", F.pmod(F.hash(text), "_parts")).drop("_parts")
+    met = right.join(parts, block).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    return dealt.join(met, [block, "_part"]).drop("_part")

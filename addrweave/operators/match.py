@@ -29,7 +29,7 @@ from ..functions.trigram import confidence, set_similarity, trigram_list, trigra
 from ..functions.text import truthy
 from ..sources.tables import spread
 from ..schema import EXACT, FUZZY, PHONETIC
-from . import candidates as cand
+from .candidates import block_pairs
 
 BLOCK_LEN = 10
 
@@ -81,24 +81,15 @@ def canonical_texts(canonical: DataFrame) -> DataFrame:
 def fuzzy_candidates(keys: DataFrame, canonical: DataFrame, sim_min: float) -> DataFrame:
     """Pairs (n, canonical text) in the same block with trigram similarity above ``sim_min``.
 
-    Candidates share the block key and a prefix trigram (see ``candidates``), so a large
-    block is never paired all against all; every candidate is then scored exactly.
+    Each pair of a block is formed once; a bound on the sizes comes before the exact score.
     """
     k = spread(keys, "n").select("n", block_key(F.col("n")).alias("block"), trigram_set(F.col("n")).alias("t_set"))
-    texts = canonical_texts(canonical)
-    need = cand.jaccard_min_shared(sim_min)
-    counts = cand.token_counts(cand.set_tokens(texts, "address", "c_set"))
-    k_pre = cand.prefix_tokens(cand.set_tokens(k, "n", "t_set"), "n", counts, need)
-    c_pre = cand.prefix_tokens(cand.set_tokens(texts, "address", "c_set"), "address", counts, need)
-    pairs = (k_pre.join(k.select("n", "block"), "n")
-             .join(c_pre.join(texts.select("address", "block"), "address"), ["block", cand.TOKEN])
-             .select("n", "address").distinct())
+    pairs = block_pairs(k, canonical_texts(canonical), "n").drop("block")
     # Jaccard can not exceed min/max of the set sizes: a cheap exact bound checked before the
     # set intersection (kept slightly loose so float rounding never drops a true candidate).
     size_ok = (F.least(F.size("t_set"), F.size("c_set"))
                > F.lit(sim_min - 1e-6) * F.greatest(F.size("t_set"), F.size("c_set")))
-    return (pairs.join(k.drop("block"), "n").join(texts, "address")
-            .where(size_ok)
+    return (pairs.where(size_ok)
             .withColumn("similarity", set_similarity(F.col("t_set"), F.col("c_set")))
             .where(F.col("similarity").cast("double") > F.lit(sim_min)))
 

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import REASON_NO_EXACT, REASON_NO_PHONETIC
+from ..sources.tables import materialize
 from .parse import parse_listing_texts
 from .match import BATCH, MATCH_FIELDS, Profile, fill_phonetic_keys, match_exact, match_fuzzy, match_phonetic
 
@@ -45,11 +45,11 @@ def distinct_keys(parsed: DataFrame, col: str = "normalized_address") -> DataFra
 
 def match_keys(keys: DataFrame, canonical: DataFrame, profile: Profile = BATCH,
                keyed_canonical: DataFrame | None = None) -> TierMatches:
-    """Run the three tiers over the distinct texts ``keys``."""
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
-    exact = match_exact(keys, canonical).persist(StorageLevel.MEMORY_AND_DISK)
+    """Run the three tiers over the distinct texts ``keys``; each result is written once, so no cache outlives the run."""
+    keys = materialize(keys, "keys")
+    exact = materialize(match_exact(keys, canonical), "exact")
     rest = keys.join(exact.select("n"), "n", "left_anti")
-    fuzzy = match_fuzzy(rest, canonical, profile).persist(StorageLevel.MEMORY_AND_DISK)
+    fuzzy = materialize(match_fuzzy(rest, canonical, profile), "fuzzy")
     left = rest.join(fuzzy.select("n"), "n", "left_anti")
     keyed = keyed_canonical if keyed_canonical is not None else fill_phonetic_keys(canonical)
     phonetic = match_phonetic(left, keyed, profile)

@@ -94,23 +94,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def task_slots(spark: SparkSession) -> int:
-    """Tasks the cluster runs at once (the shuffle partition setting where the context is not reachable)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions that the session deals shuffled rows into: the setting that grows with the data, not the cores of the moment."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-spread rows over as many partitions as the cluster runs tasks at once.
+    """Hash-spread rows over as many partitions as the session shuffles into.
 
     Used right before a compute-heavy per-row step (regular expressions, array
     functions, Arrow-batched Python) on a table that is small in bytes: adaptive
     execution sizes partitions by bytes and would otherwise merge tens of thousands
     of short texts into one partition, leaving all that work to a single task.
     """
-    n = max(task_slots(df.sparkSession), 1)
+    n = max(shuffle_partitions(df.sparkSession), 1)
     return df.repartition(n, *[F.col(c) for c in cols]) if cols else df.repartition(n)
 
 

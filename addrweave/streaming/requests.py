@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import instant_as_wall_clock, wall_clock_as_instant
 from ..functions.text import strip_ws
-from ..operators.lookup import answer, response_json, validate_requests
+from ..operators.lookup import answer, request_object, response_json, validate_requests
 from ..operators.match import LOOKUP, fill_phonetic_keys
 from ..schema import REQUEST_SCHEMA
 from .common import read_sink, read_stream, run_available, write_batch
@@ -19,12 +19,11 @@ WATERMARK = "3 hours"
 
 def valid_body(body):
     """True when the body is a JSON object whose raw_address is a string with a non-blank character."""
-    v = F.try_parse_json(body)
+    v = request_object(body)
     member = F.try_variant_get(v, "$.raw_address", "string")
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     is_str = F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.raw_address", "variant")) == "STRING",
                         F.lit(False))
-    return is_obj & is_str & F.coalesce(strip_ws(member) != "", F.lit(False))
+    return is_str & F.coalesce(strip_ws(member) != "", F.lit(False))
 
 
 def stream_dedupe(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from addrweave.functions.address import is_valid_unit, normalize_directional, normalize_street_type
 from addrweave.functions.dates import parse_mdy
 from addrweave.functions.indel import indel_ratio, indel_ratio_text, lcs_length
-from addrweave.functions.phonetic import metaphone, metaphone_text, soundex_full
+from addrweave.functions.phonetic import metaphone, soundex_full
 from addrweave.functions.text import alnum_only, strip_ws
 from addrweave.functions.trigram import (best_run_similarity, confidence, set_similarity, similarity, trigram_list,
                                          trigram_set, word_similarity, word_similarity_of)
@@ -106,17 +106,16 @@ def test_soundex_brute_force(spark):
     assert got == [bf.soundex_full(t) for t in texts]
 
 
-@pytest.mark.parametrize("text,key", [
-    ("", ""), ("KNIGHT", "NT"), ("THOMAS", "0MS"), ("PHILIP", "FLP"), ("SCHOOL", "SXL"),
-    ("679 LORIMER ST", "LRMR ST"), ("100 KESTREL HARBOR AVE", "KSTRL HRBR AF"), ("WRIGHT", "RT"),
-])
-def test_metaphone_examples(text, key):
-    assert metaphone_text(text) == key
+METAPHONE_VECTORS = {
+    "": "", "KNIGHT": "NT", "THOMAS": "0MS", "PHILIP": "FLP", "SCHOOL": "SXL", "679 LORIMER ST": "LRMR ST",
+    "100 KESTREL HARBOR AVE": "KSTRL HRBR AF", "WRIGHT": "RT", "EDGE": "EJ", "NATION": "NXN", "THUMB": "0M",
+    "PEÑA AVE": "PN AF", "ZOË ST": "S ST", "   ": "",
+}
 
 
-def test_metaphone_column_agrees_with_helper(spark):
-    texts = ["12 N MARLOW ST APT 3B", "PEÑA AVE", "ZOË ST", None, "", "   "]
-    assert one_col(spark, texts, metaphone) == [metaphone_text(t) for t in texts]
+def test_metaphone_vectors(spark):
+    assert one_col(spark, list(METAPHONE_VECTORS), metaphone) == list(METAPHONE_VECTORS.values())
+    assert one_col(spark, [None], metaphone) == [None]
 
 
 # ---- Indel ratio --------------------------------------------------------------------------------

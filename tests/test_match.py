@@ -6,7 +6,7 @@ import bruteforce as bf
 import pytest
 from pyspark.sql import functions as F
 
-from addrweave.functions.phonetic import metaphone_text
+from addrweave.functions.phonetic import metaphone
 from addrweave.operators.match import BATCH, LOOKUP
 from addrweave.operators.parse import parse_listings
 from addrweave.operators.waterfall import attach_matches, distinct_keys, match_keys, run_waterfall
@@ -16,12 +16,18 @@ from addrweave.sources.tables import read_parquet, table_path
 CANON = "address_id bigint, address string, metaphone_key string, soundex_key string"
 
 
-def keyed(rows):
+def metaphones(spark, texts):
+    """Metaphone key of each text."""
+    rows = spark.createDataFrame([(t,) for t in {t for t in texts if t is not None}], "t string")
+    return {r.t: r.k for r in rows.select("t", metaphone(F.col("t")).alias("k")).collect()}
+
+
+def keyed(rows, keys):
     """Canonical rows with the keys a fill would compute (kept when already present)."""
     out = []
     for aid, addr, mk, sk in rows:
         if addr is not None:
-            mk = mk if mk is not None else metaphone_text(addr)
+            mk = mk if mk is not None else keys[addr]
             sk = sk if sk is not None else bf.soundex_full(addr)
         out.append((aid, addr, mk, sk))
     return out
@@ -34,8 +40,9 @@ def spark_tiers(spark, texts, canonical_rows, profile=BATCH):
     return {r.n: (r.matched_address_id, r.match_type, r.confidence_score) for r in got}
 
 
-def expected(texts, canonical_rows, **kw):
-    want = bf.waterfall(texts, keyed(canonical_rows), metaphone_text, **kw)
+def expected(spark, texts, canonical_rows, **kw):
+    keys = metaphones(spark, [*texts, *(r[1] for r in canonical_rows)])
+    want = bf.waterfall(texts, keyed(canonical_rows, keys), keys.get, **kw)
     return {k: v for k, v in want.items() if v is not None}
 
 
@@ -56,7 +63,7 @@ def test_built_rows_with_ties_and_dirt(spark):
     texts = ["12 N MARLOW ST APT 3B", "679 LORIMER ST", "679 LORIMER ST APT 1", "100 KESTREL HARBOR AVE",
              "12 N MARLOW ST APT 9Z", "88 PEÑA AVE", "MARLOWE STREET", "ZZZ", "679 Lorimer St"]
     got = spark_tiers(spark, texts, canonical_rows)
-    assert got == expected(texts, canonical_rows)
+    assert got == expected(spark, texts, canonical_rows)
     assert got["12 N MARLOW ST APT 3B"] == (3, "exact", 1.0)
     assert got["679 LORIMER ST"][1] == "fuzzy_prefix_block"
     assert got["679 LORIMER ST"][2] == 0.8571428656578064
@@ -67,7 +74,7 @@ def test_lookup_profile_is_looser(spark):
     texts = ["12 MARLOW ST APT 1 REAR BLDG", "40 QUINCY AVE"]
     batch = spark_tiers(spark, texts, canonical_rows, BATCH)
     lookup = spark_tiers(spark, texts, canonical_rows, LOOKUP)
-    assert batch == expected(texts, canonical_rows)
+    assert batch == expected(spark, texts, canonical_rows)
     assert set(lookup) >= set(batch)
     for n, (_, kind, conf) in lookup.items():
         if kind == "fuzzy_prefix_block":
@@ -87,7 +94,7 @@ def test_tiers_equal_all_pairs_on_whole_small_tables(spark, small_tables):
     texts = [r.n for r in distinct_keys(parsed).collect()]
     canonical_rows = [tuple(r) for r in can.select("address_id", "address", "metaphone_key", "soundex_key").collect()]
     got = spark_tiers(spark, texts, canonical_rows)
-    want = expected(texts, canonical_rows)
+    want = expected(spark, texts, canonical_rows)
     assert got == want
     assert {v[1] for v in got.values()} == {"exact", "fuzzy_prefix_block", "phonetic"}
 
