@@ -33,6 +33,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
+def _neighbours(units: np.ndarray, rows: int = 500) -> np.ndarray:
+    """The LINKS nearest others of each unit vector, nearest first, for some rows at a time."""
+    links = []
+    for start in range(0, len(units), rows):
+        likeness = units[start : start + rows] @ units.T
+        likeness[np.arange(len(likeness)), np.arange(start, start + len(likeness))] = -2
+        near = np.argpartition(-likeness, LINKS, axis=1)[:, :LINKS]
+        links.append(np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), axis=1), 1))
+    return np.vstack(links)
+
+
 def _balanced_parts(links: np.ndarray, parts: int) -> np.ndarray:
     """Part of each node of a graph (rows: neighbours), all of about one size, with few links between parts."""
     count = len(links)
@@ -59,9 +70,7 @@ class PartRouter:
         self.weights, self.probes = np.zeros((rows.shape[1], parts)), parts
         if parts == 1 or len(rows) <= LINKS:
             return
-        likeness = rows[:, :-1] @ rows[:, :-1].T
-        np.fill_diagonal(likeness, -2)
-        links = np.argpartition(-likeness, LINKS, axis=1)[:, :LINKS]
+        links = _neighbours(rows[:, :-1])
         part = _balanced_parts(links, parts)
         # A vector belongs to its own part and to those of its neighbours.
         target = np.eye(parts)[part] / 2 + np.eye(parts)[part[links]].mean(1) / 2
@@ -71,8 +80,7 @@ class PartRouter:
             self.weights += RATE * rows.T @ (target - chance) / len(rows)
         order = self.order(vectors)
         place = np.argsort(order, axis=1)
-        nearest = np.take_along_axis(links, np.argsort(-np.take_along_axis(likeness, links, 1), axis=1), 1)[:, :near]
-        self.probes = 1 + int(np.quantile(np.take_along_axis(place, order[nearest, 0], 1), COVERED, method="higher"))
+        self.probes = 1 + int(np.quantile(np.take_along_axis(place, order[links[:, :near], 0], 1), COVERED, method="higher"))
 
     def order(self, vectors: np.ndarray) -> np.ndarray:
         """Parts of each vector, the most probable first."""
