@@ -130,7 +130,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, key: str = "vec_id", vector
     def order(batch: pd.Series) -> pd.Series:
         router = PartRouter.__new__(PartRouter)
         router.weights = shared.value[0]
-        return pd.Series(list(router.order(np.array(batch.tolist(), float).reshape(len(batch), -1))), dtype=object)
+        return pd.Series(list(router.order(np.array(batch.tolist(), float).reshape(len(batch), len(router.weights) - 1))), dtype=object)
 
     dealt = materialize(usable.withColumn("parts", order("v")), "parts")
     held = {r.part: (r.rows, r.asking) for r in dealt.groupBy(F.get("parts", F.lit(0)).alias("part")).agg(

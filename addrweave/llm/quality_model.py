@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions._ship import by_value
 from .text import labelled_sample
@@ -25,12 +26,16 @@ SYMBOLS, UPPER, DIGITS = b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"012345678
 STOPS, ODD_STOPS, HIGH = b".,;:", b"!?", bytes(range(128, 256))
 
 
+#: Number of statistics.
+MEASURES = 14
+
+
 def statistics(text: str | None) -> list[float]:
     """Statistics of a whole text; all zero for null, empty and blank texts."""
     raw = (text or "").encode()
     words = raw.split()
     if not words:
-        return [0.0] * 14
+        return [0.0] * MEASURES
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     lines = [line for line in raw.split(b"\n") if line.strip()]
     chars = int(sizes.sum())
@@ -95,7 +100,7 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-total))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pd.Series) -> pd.Series:
     return pd.Series([statistics(t) for t in texts], dtype=object)
 
@@ -109,7 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("label"))
     rows = (labelled_sample(docs, known, sample, key, text).select("key", "label", text_statistics("text").alias("x"))
             .toPandas().sort_values(["key", "label"]))
-    return BoostedTrees(np.array(rows["x"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy())
+    return BoostedTrees(np.array(rows["x"].tolist(), float).reshape(len(rows), MEASURES), rows["label"].to_numpy())
 
 
 def quality_score(model: BoostedTrees, text: str | Column) -> Column:
@@ -117,6 +122,6 @@ def quality_score(model: BoostedTrees, text: str | Column) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([statistics(t) for t in texts], float).reshape(len(texts), -1)))
+        return pd.Series(model.score(np.array([statistics(t) for t in texts], float).reshape(len(texts), MEASURES)))
 
     return score(text)
