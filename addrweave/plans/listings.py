@@ -10,7 +10,7 @@ from ..operators import ingest, listing_reports as lr, lookup
 from ..operators.match import BATCH, LOOKUP, match_fuzzy
 from ..operators.order import running_max_before
 from ..operators import analytics
-from ..operators.parse import needs_parse, parse_listing_texts, parse_listings as parse_rows
+from ..operators.parse import PARSED_COLUMNS, needs_parse, parse_listing_texts, parse_listings as parse_rows
 from ..operators.reports import final_output, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_listing_waterfall, run_waterfall
 from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
@@ -215,7 +215,13 @@ def resume_from(state: DataFrame, canonical_df: DataFrame) -> DataFrame:
     finished = F.col("matched_address_id").isNotNull() | F.col("unmatch_reason").isNotNull()
     done = state.where(finished)
     rest = state.where(~finished)
-    rest = parse_rows(rest.drop("raw_address")) if "normalized_address" not in rest.columns else rest
+    if "normalized_address" in rest.columns:
+        # Rows without a normalised text were not parsed before the stop, or not to the end.
+        parsed = rest.where(F.col("normalized_address").isNotNull())
+        raw = rest.where(F.col("normalized_address").isNull()).drop("raw_address", "parse_reason", *PARSED_COLUMNS)
+        rest = parsed.unionByName(parse_rows(raw), allowMissingColumns=True)
+    else:
+        rest = parse_rows(rest.drop("raw_address"))
     finished_rest = run_waterfall(rest, canonical_df)
     return done.unionByName(finished_rest.select(*done.columns))
 

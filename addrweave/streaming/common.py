@@ -55,8 +55,9 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | None = None
     """Read a per-batch sink; an empty frame of ``schema`` (plus ``batch``) when nothing was written yet."""
     try:
         df = spark.read.parquet(sink)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as e:
+        # Any other fault, such as an unreadable sink, must not look like an empty one.
+        if schema is None or e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())]))
     if exclude_batch is not None:

@@ -12,6 +12,7 @@ from addrweave.operators.candidates import PART_ROWS, block_pairs
 from addrweave.operators.lookup import request_object, response_json
 from addrweave.operators.match import fuzzy_candidates
 from addrweave.operators.waterfall import match_keys
+from addrweave.plans import listings, matching
 
 
 def test_street_names_that_begin_like_an_occupancy_word(spark):
@@ -55,3 +56,13 @@ def test_matching_leaves_no_cached_table(spark):
     assert match_keys(keys, canonical).all().count() == 2
     assert fuzzy_candidates(keys, canonical, 0.7).count() == 2
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_a_resumed_run_parses_rows_that_were_not_parsed(spark, small_dir):
+    found = listings.resume_match_run(spark, small_dir).where("match_type = 'exact'").first()
+    canonical = matching.canonical(spark, small_dir)
+    state = matching.parsed_listings(spark, small_dir).where(F.col("id") == found.id)
+    lost = state.withColumns({c: F.lit(None).cast(t) for c, t in [
+        ("normalized_address", "string"), ("matched_address_id", "long"), ("matched_address", "string"), ("match_type", "string"),
+        ("confidence_score", "double"), ("unmatch_reason", "string")]})
+    assert listings.resume_from(lost, canonical).first().matched_address_id == found.matched_address_id
