@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 PART_ROWS = 200
 
 
-def block_pairs(left: DataFrame, right: DataFrame, text: str, block: str = "block") -> DataFrame:
+def block_pairs(left: DataFrame, right: DataFrame, text: str, block: str = "block", rows: int = PART_ROWS) -> DataFrame:
     """Every row of ``left`` with every row of ``right`` of the same block, each pair once.
 
-    ``text`` is the column that tells the left rows of a block apart.
+    ``text`` is the column that tells the left rows of a block apart, ``rows`` the left rows in one part.
     """
-    parts = left.groupBy(block).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("_parts"))
+    parts = left.groupBy(block).agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias("_parts"))
     dealt = left.join(parts, block).withColumn("_part", F.pmod(F.hash(text), "_parts")).drop("_parts")
     met = right.join(parts, block).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
     return dealt.join(met, [block, "_part"]).drop("_part")

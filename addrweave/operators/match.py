@@ -11,9 +11,9 @@ caller joins the matches back to its rows.
 - fuzzy: equal 10-character block key; candidates need trigram similarity above
   ``sim_min``; the best by mean of similarity and word similarity wins (ties to
   the lowest id) and is accepted at ``conf_min``.
-- phonetic: equal metaphone key or equal full-address soundex key, joined as two
-  equi-joins and unioned; the best Indel ratio of at least ``ratio_min`` wins
-  (ties to the lowest id); confidence is a constant.
+- phonetic: equal metaphone key or equal full-address soundex key; the best Indel
+  ratio of at least ``ratio_min`` wins (ties to the lowest id), looked for among
+  close texts first (``partners``); confidence is a constant.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.indel import indel_ratio, ratio_upper_bound
 from ..functions.phonetic import metaphone, soundex_full
 from ..functions.trigram import confidence, set_similarity, trigram_list, trigram_set, word_similarity_of
 from ..functions.text import truthy
 from ..sources.tables import spread
 from ..schema import EXACT, FUZZY, PHONETIC
 from .candidates import block_pairs
+from .partners import best_partners
 
 BLOCK_LEN = 10
 
@@ -129,25 +129,18 @@ def fill_phonetic_keys(canonical: DataFrame, force: bool = False) -> DataFrame:
             .withColumn("soundex_key", F.when(todo, soundex_full(addr)).otherwise(F.col("soundex_key"))))
 
 
-def phonetic_candidates(keys: DataFrame, keyed_canonical: DataFrame, ratio_min: float) -> DataFrame:
-    """(n, address, address_id) pairs sharing a metaphone or a soundex key, length-bounded."""
-    k = spread(keys, "n").select("n", metaphone(F.col("n")).alias("mk"), soundex_full(F.col("n")).alias("sk"))
-    can = keyed_canonical.where(F.col("address").isNotNull())
-    arms = []
-    for key, col in (("mk", "metaphone_key"), ("sk", "soundex_key")):
-        side = (can.where(truthy(F.col(col)))
-                .groupBy(F.col(col).alias(key), "address").agg(F.min("address_id").alias("address_id")))
-        arms.append(k.where(truthy(F.col(key))).join(side, key, "inner").select("n", "address", "address_id"))
-    pairs = arms[0].unionByName(arms[1])
-    return (pairs.where(ratio_upper_bound(F.col("n"), F.col("address")) >= F.lit(ratio_min))
-            .groupBy("n", "address").agg(F.min("address_id").alias("address_id")))
+def phonetic_keys(metaphone_key, soundex_key):
+    """Both keys in one array, marked by kind; keys that are null or empty are left out."""
+    marked = [F.when(truthy(key), F.concat(F.lit(kind), key)) for kind, key in (("m", metaphone_key), ("s", soundex_key))]
+    return F.array_compact(F.array(*marked))
 
 
 def match_phonetic(keys: DataFrame, keyed_canonical: DataFrame, profile: Profile = BATCH) -> DataFrame:
     """Phonetic tier: best Indel ratio among key-sharing canonical texts."""
-    cands = spread(phonetic_candidates(keys, keyed_canonical, profile.ratio_min), "n", "address")
-    scored = cands.withColumn("ratio", indel_ratio(F.col("n"), F.col("address"))).where(
-        F.col("ratio") >= F.lit(profile.ratio_min))
-    best = best_by(scored, "n", "ratio", ["address_id", "address", "ratio"])
-    return best.select("n", F.col("address_id").alias("matched_address_id"), F.col("address").alias("matched_address"),
-                       F.lit(PHONETIC).alias("match_type"), F.lit(profile.phonetic_confidence).alias("confidence_score"))
+    asked = keys.select("n", F.explode(phonetic_keys(metaphone(F.col("n")), soundex_full(F.col("n")))).alias("key"))
+    offered = (keyed_canonical.where(F.col("address").isNotNull())
+               .select("address", "address_id", F.explode(phonetic_keys(F.col("metaphone_key"), F.col("soundex_key"))).alias("key"))
+               .groupBy("key", "address").agg(F.min("address_id").alias("rank")))
+    return best_partners(asked, offered, profile.ratio_min).select(
+        "n", F.col("rank").alias("matched_address_id"), F.col("address").alias("matched_address"),
+        F.lit(PHONETIC).alias("match_type"), F.lit(profile.phonetic_confidence).alias("confidence_score"))
