@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import delta as dl
 from ..operators import ingest, listing_reports as lr, lookup
-from ..operators.match import BATCH, LOOKUP, match_fuzzy
+from ..operators.match import BATCH, LOOKUP, match_exact, match_fuzzy
 from ..operators.order import running_max_before
 from ..operators import analytics
 from ..operators.parse import PARSED_COLUMNS, needs_parse, parse_listing_texts, parse_listings as parse_rows
@@ -16,7 +16,7 @@ from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run
 from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
                       REASON_NO_PHONETIC, REQUEST_SCHEMA)
 from ..session import run_dir
-from ..sources.tables import POS, read_parquet, table_path, write_csv, write_table
+from ..sources.tables import POS, materialize, read_parquet, stored, table_path, temporary_tables, write_csv, write_table
 from .matching import canonical, loaded_listings, raw_listings, waterfall_result
 
 
@@ -94,19 +94,19 @@ def evolve_listing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select(*EVOLVED_VIEW)
 
 
-def reset_match_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_match_state(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Listings table with all earlier parse/match results cleared; earlier report files emptied too.
 
-    The stored table is rewritten through a staging folder (a table can not be
+    With ``run`` it clears the result and the report files of that run of the waterfall. The stored table is rewritten through a staging folder (a table can not be
     overwritten while it is read), then the output and unmatched files are replaced
     by empty ones with their headers.
     """
-    out = run_dir(spark, "listings_reset")
-    table = f"{out}/listings"
-    write_table(ingest.add_match_columns(raw_listings(spark, data_dir).drop(POS)), table)
-    staged = f"{out}/staging"
-    write_table(ingest.reset_match_columns(spark.read.parquet(table)), staged)
-    write_table(spark.read.parquet(staged), table)
+    out = run_dir(spark, "match_run", run)
+    table = f"{out}/result"
+    if stored(spark, table) is None:
+        write_table(ingest.add_match_columns(raw_listings(spark, data_dir).drop(POS)), table)
+    with temporary_tables(spark):
+        write_table(materialize(ingest.reset_match_columns(spark.read.parquet(table)), "staging"), table)
     write_csv(spark.createDataFrame([], OUTPUT_SCHEMA), f"{out}/output")
     write_csv(spark.createDataFrame([], UNMATCHED_SCHEMA), f"{out}/unmatched_report")
     return spark.read.parquet(table).select(*RESET_VIEW)
@@ -118,17 +118,18 @@ UNMATCHED_SCHEMA = "transaction_id string, raw_address string, unmatch_reason st
 
 # ---- landings ---------------------------------------------------------------------------------
 
-def load_listing_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_listing_delta(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Append landed listings of new ids to the loaded listings, recording applied files.
 
     The listings table and a ledger of applied landing files live in one run folder;
     files already in the ledger are skipped, so a resumed run never applies a file twice,
     and ids already in the table are never inserted again.
     """
-    out = run_dir(spark, "listings_with_delta")
-    base = dl.loaded_base(raw_listings(spark, data_dir))
-    write_table(base.select(*dl.DELTA_VIEW, POS), f"{out}/listings")
-    write_table(spark.createDataFrame([], "source_file string"), f"{out}/applied_files")
+    out = run_dir(spark, "listings_with_delta", run)
+    if stored(spark, f"{out}/applied_files") is None:
+        base = dl.loaded_base(raw_listings(spark, data_dir))
+        write_table(base.select(*dl.DELTA_VIEW, POS), f"{out}/listings")
+        write_table(spark.createDataFrame([], "source_file string"), f"{out}/applied_files")
     apply_landings(spark, raw_delta(spark, data_dir), out)
     return spark.read.parquet(f"{out}/listings").select(*dl.DELTA_VIEW)
 
@@ -226,20 +227,29 @@ def resume_from(state: DataFrame, canonical_df: DataFrame) -> DataFrame:
     return done.unionByName(finished_rest.select(*done.columns))
 
 
-def resume_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run stopped after the exact tier, then resumed: ends with the same result as one full run."""
-    out = run_dir(spark, "resumed_run")
+def resume_match_run(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """A run stopped after the exact tier, then resumed: ends with the same result as one full run.
+
+    With ``run`` the state that an earlier call left is taken up, and only its open rows are worked on.
+    """
+    out = run_dir(spark, "resumed_run", run)
     can = canonical(spark, data_dir)
+    if stored(spark, f"{out}/stopped") is None:
+        with temporary_tables(spark):
+            write_table(_after_exact_tier(spark, data_dir, can), f"{out}/stopped")
+    if stored(spark, f"{out}/finished") is None:
+        with temporary_tables(spark):
+            write_table(resume_from(spark.read.parquet(f"{out}/stopped"), can), f"{out}/finished")
+    return spark.read.parquet(f"{out}/finished").select(
+        "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
+
+
+def _after_exact_tier(spark: SparkSession, data_dir: str, can: DataFrame) -> DataFrame:
+    """State of a run that has parsed all listings and matched equal texts only."""
     parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
-    tiers = match_keys(distinct_keys(texts), can, BATCH)
-    exact_only = attach_matches(parsed, tiers.exact).withColumn(
+    return attach_matches(parsed, match_exact(distinct_keys(texts), can)).withColumn(
         "unmatch_reason", F.when(F.col("matched_address_id").isNull() & F.col("parse_reason").isNull(),
                                  F.lit(None).cast("string")).otherwise(F.col("unmatch_reason")))
-    write_table(exact_only, f"{out}/stopped")
-    resumed = resume_from(spark.read.parquet(f"{out}/stopped"), can)
-    write_table(resumed, f"{out}/finished")
-    return spark.read.parquet(f"{out}/finished").select(
-        "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
 
 
 def simulated_full_run(spark: SparkSession, data_dir: str, target: int = 25000) -> DataFrame:
@@ -247,8 +257,8 @@ def simulated_full_run(spark: SparkSession, data_dir: str, target: int = 25000)
     out = run_dir(spark, "simulated_run")
     copies = lr.replicate(raw_listings(spark, data_dir), target)
     loaded = ingest.load_listings(copies.withColumnRenamed("seq", POS).drop("copy_no"))
-    result = run_listing_waterfall(loaded, canonical(spark, data_dir))
-    write_table(result, f"{out}/result")
+    with temporary_tables(spark):
+        write_table(run_listing_waterfall(loaded, canonical(spark, data_dir)), f"{out}/result")
     r = spark.read.parquet(f"{out}/result")
     write_csv(final_output(r), f"{out}/output")
     write_csv(unmatched_report(r), f"{out}/unmatched_report")

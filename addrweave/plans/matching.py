@@ -20,7 +20,7 @@ from ..operators.reports import final_output, match_summary, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys
 from ..schema import CANONICAL_SCHEMA, LISTING_SCHEMA
 from ..session import run_dir
-from ..sources.tables import POS, read_csv_typed, read_parquet, table_path, write_csv, write_table
+from ..sources.tables import POS, materialize, read_csv, read_csv_typed, read_parquet, stored, table_path, temporary_tables, write_csv, write_table
 
 
 def canonical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,29 @@ def load_canonical_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CANONICAL_SCHEMA).parquet(out)
 
 
-def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed load of listings (first record per id wins) written as the listings table."""
-    out = run_dir(spark, "listings")
-    write_table(loaded_listings(spark, data_dir), out)
+def load_listings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Typed load of listings (first record per id wins) into the listings table; ids that it holds already are skipped."""
+    out = run_dir(spark, "listings", run)
+    write_table(ingest.load_listings(raw_listings(spark, data_dir), stored(spark, out)), out, "append")
     return spark.read.parquet(out)
 
 
+def import_csv_exports(spark: SparkSession, canonical_csv: str, listing_csv: str, run: str | None = None) -> DataFrame:
+    """Load CSV exports of the canonical list and of the listings into the typed tables that matching reads.
+
+    Empty cells are null. The canonical table is replaced; listings that are loaded already stay as they
+    are, so importing the same files again changes nothing.
+    """
+    out = run_dir(spark, "csv_import", run)
+    listings = f"{out}/listings"
+    write_table(read_csv(spark, canonical_csv, CANONICAL_SCHEMA, line_breaks=True).replace("", None), f"{out}/canonical_address")
+    with temporary_tables(spark):
+        # Written once, as the place of a row is only fixed within one reading of the files.
+        raw = materialize(read_csv(spark, listing_csv, LISTING_SCHEMA, ordered=True).replace("", None), "exports")
+        write_table(ingest.load_listings(raw, stored(spark, listings)), listings, "append")
+    return spark.read.parquet(listings)
+
+
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw listings into loadable and quarantined rows; returns row_no, id, reason.
 
@@ -133,18 +149,19 @@ def waterfall_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_matches(parsed, tiers.all())
 
 
-def run_match_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_match_waterfall(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Whole batch run: keyed canonical table, result table, final output CSV and unmatched report CSV.
 
     The canonical list is written once with its phonetic keys filled, and every tier reads
     that table; the result holds one row per loaded listing.
     """
-    out = run_dir(spark, "match_run")
+    out = run_dir(spark, "match_run", run)
     write_table(fill_phonetic_keys(canonical(spark, data_dir)), f"{out}/canonical_keyed")
     keyed = spark.read.parquet(f"{out}/canonical_keyed")
-    parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
-    tiers = match_keys(distinct_keys(texts), keyed, BATCH, keyed_canonical=keyed)
-    write_table(attach_matches(parsed, tiers.all()), f"{out}/result")
+    with temporary_tables(spark):
+        parsed, texts = parse_listing_texts(loaded_listings(spark, data_dir))
+        tiers = match_keys(distinct_keys(texts), keyed, BATCH, keyed_canonical=keyed)
+        write_table(attach_matches(parsed, tiers.all()), f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
     write_csv(final_output(result), f"{out}/output")
     write_csv(unmatched_report(result), f"{out}/unmatched_report")

@@ -47,6 +47,11 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("body", S, True),
 ])
 
+RESPONSE_SCHEMA = T.StructType([
+    T.StructField("request_id", S, True),
+    T.StructField("responded_at", T.TimestampNTZType(), True),
+])
+
 # Typed listings table: the loaded form of the raw export plus the point text.
 DEC_PRICE = T.DecimalType(15, 2)
 DEC_NUM = T.DecimalType(18, 4)

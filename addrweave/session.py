@@ -74,6 +74,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return set_checkpoint_dir(spark, fallback)
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the shared folder."""
-    return f"{shared_dir(spark)}/addrweave/{name}-{uuid.uuid4().hex[:12]}"
+def run_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
+    """Folder of one run of job ``name`` under the shared folder: a fresh one, or that of the named ``run``.
+
+    A job called again with the same ``run`` finds what it wrote before and continues from there.
+    """
+    return f"{shared_dir(spark)}/addrweave/{name}-{run or uuid.uuid4().hex[:12]}"

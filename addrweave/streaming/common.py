@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.tables import POS
+from ..sources.tables import POS, stored
 
 FILE = "_file"
 ROW = "_row"
@@ -50,15 +49,11 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
 
-def read_sink(spark: SparkSession, sink: str, schema: T.StructType | None = None,
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType,
               exclude_batch: int | None = None) -> DataFrame:
     """Read a per-batch sink; an empty frame of ``schema`` (plus ``batch``) when nothing was written yet."""
-    try:
-        df = spark.read.parquet(sink)
-    except AnalysisException as e:
-        # Any other fault, such as an unreadable sink, must not look like an empty one.
-        if schema is None or e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+    df = stored(spark, sink)
+    if df is None:
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())]))
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(exclude_batch))

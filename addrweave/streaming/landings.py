@@ -17,6 +17,7 @@ from ..operators.match import fill_phonetic_keys
 from ..operators.order import first_per_key
 from ..operators.waterfall import run_listing_waterfall
 from ..schema import DELTA_SCHEMA, LISTING_NAMES
+from ..sources.tables import stored, temporary_tables
 from .common import FILE, ROW, read_sink, read_stream, run_available, write_batch
 
 
@@ -33,10 +34,11 @@ def stream_landings(spark: SparkSession, base: DataFrame, source: str, out: str,
     ``base`` is the already loaded table (columns of ``DELTA_VIEW``), written once as batch -1.
     """
     table = f"{out}/listings"
-    base.select(*DELTA_VIEW).write.mode("overwrite").parquet(f"{table}/batch=-1")
+    if stored(spark, f"{table}/batch=-1") is None:
+        write_batch(base.select(*DELTA_VIEW), table, -1)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        have = read_sink(spark, table, exclude_batch=batch_id).select("id")
+        have = read_sink(spark, table, base.select(*DELTA_VIEW).schema, exclude_batch=batch_id).select("id")
         new = _first_landed(batch, have).withColumn("origin", F.col("source_file"))
         write_batch(new.select(*DELTA_VIEW), table, batch_id)
 
@@ -54,7 +56,7 @@ def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str
     """
     results = f"{out}/matches"
     known = f"{out}/loaded_ids"
-    if loaded_ids is not None:
+    if loaded_ids is not None and stored(spark, known) is None:
         loaded_ids.select("id").write.mode("overwrite").parquet(known)
     keyed = fill_phonetic_keys(canonical).persist()
     schema_probe = spark.createDataFrame([], "id string")
@@ -65,9 +67,10 @@ def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str
             done = done.unionByName(spark.read.parquet(known))
         new = _first_landed(batch, done)
         typed = ingest.type_listings(new.select(*LISTING_NAMES, "source_file"))
-        matched = run_listing_waterfall(typed, canonical, keyed_canonical=keyed)
-        write_batch(matched.select("id", "source_file", "normalized_address", "matched_address_id", "match_type",
-                                   "confidence_score", "unmatch_reason"), results, batch_id)
+        with temporary_tables(spark):
+            matched = run_listing_waterfall(typed, canonical, keyed_canonical=keyed)
+            write_batch(matched.select("id", "source_file", "normalized_address", "matched_address_id", "match_type",
+                                       "confidence_score", "unmatch_reason"), results, batch_id)
 
     stream = read_stream(spark, source, DELTA_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")

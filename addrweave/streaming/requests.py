@@ -10,7 +10,8 @@ from ..functions.dates import instant_as_wall_clock, wall_clock_as_instant
 from ..functions.text import strip_ws
 from ..operators.lookup import answer, request_object, response_json, validate_requests
 from ..operators.match import LOOKUP, fill_phonetic_keys
-from ..schema import REQUEST_SCHEMA
+from ..schema import REQUEST_SCHEMA, RESPONSE_SCHEMA
+from ..sources.tables import temporary_tables
 from .common import read_sink, read_stream, run_available, write_batch
 
 WINDOW = "5 minutes"
@@ -99,10 +100,9 @@ def stream_lookups(spark: SparkSession, source: str, canonical: DataFrame, out:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         seen = read_sink(spark, answers, answer_schema, exclude_batch=batch_id).select("request_id")
         fresh = batch.join(seen, "request_id", "left_anti")
-        answered = answer(validate_requests(fresh), canonical, LOOKUP, keyed).persist()
-        write_batch(answered, answers, batch_id)
-        write_batch(response_json(answered), f"{out}/responses", batch_id)
-        answered.unpersist()
+        with temporary_tables(spark):
+            write_batch(answer(validate_requests(fresh), canonical, LOOKUP, keyed), answers, batch_id)
+        write_batch(response_json(spark.read.parquet(f"{answers}/batch={batch_id}")), f"{out}/responses", batch_id)
 
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint_answers")
@@ -117,6 +117,8 @@ def stream_status_windows(spark: SparkSession, answers_dir: str, out: str) -> Da
     stream = spark.readStream.schema(schema).parquet(answers_dir)
     counted = (stream.withColumn("_event", wall_clock_as_instant("received_at"))
                .withWatermark("_event", WATERMARK)
+               # An answer batch that is written again after a failure has the same requests.
+               .dropDuplicates(["request_id", "_event"])
                .withColumn("match_type", F.col("match.match_type"))
                .groupBy(F.window("_event", WINDOW), "status_code", "match_type")
                .agg(F.count(F.lit(1)).alias("answers")))
@@ -127,3 +129,34 @@ def stream_status_windows(spark: SparkSession, answers_dir: str, out: str) -> Da
     return latest_per_key(spark.read.parquet(updates), ["_ws", "status_code", "match_type"]).select(
         instant_as_wall_clock("_ws").alias("window_start"), instant_as_wall_clock("_we").alias("window_end"),
         "status_code", "match_type", F.col("answers").cast("bigint"))
+
+
+def stream_latency_windows(spark: SparkSession, requests: str, responses: str, out: str,
+                           max_files: int | None = None) -> DataFrame:
+    """Per five-minute window of arrival: requests, how many got an answer, and how long those waited.
+
+    Requests and responses arrive in any order and however late, so no state with a watermark holds them:
+    each micro-batch writes its earliest time per request id, and the windows are counted from those tables.
+    The first answer counts. Responses without a request are left out.
+    """
+    def earliest(source: str, schema: T.StructType, time: str) -> DataFrame:
+        sink = f"{out}/{time}"
+
+        def per_batch(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch.groupBy("request_id").agg(F.min(time).alias(time)), sink, batch_id)
+
+        run_available(read_stream(spark, source, schema, max_files).writeStream.foreachBatch(per_batch), f"{out}/checkpoint_{time}")
+        return read_sink(spark, sink, schema).groupBy("request_id").agg(F.min(time).alias(time))
+
+    asked = earliest(requests, REQUEST_SCHEMA, "received_at")
+    answered = earliest(responses, RESPONSE_SCHEMA, "responded_at")
+    waited = asked.join(answered, "request_id", "left").withColumn(
+        "seconds", F.expr("timestampdiff(MICROSECOND, received_at, responded_at)") / F.lit(1e6))
+    arrival = F.window(wall_clock_as_instant("received_at"), WINDOW)
+    return waited.groupBy(arrival.alias("window")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count("seconds").alias("answered"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").alias("p50_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").alias("p95_seconds"),
+        F.max("seconds").alias("max_seconds")).select("*", F.col("window.start").alias("_ws"), F.col("window.end").alias("_we")).select(
+            instant_as_wall_clock("_ws").alias("window_start"), instant_as_wall_clock("_we").alias("window_end"),
+            "requests", "answered", "p50_seconds", "p95_seconds", "max_seconds")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import types as T
 
@@ -15,7 +16,9 @@ def test_csv_round_trip_keeps_blanks_quotes_and_breaks(spark):
     rows = [("a", "", None), ("b", None, 'x, "y"'), ("c", "  12 Main St ", "\tline\nbreak")]
     df = spark.createDataFrame(rows, "id string, p string, q string")
     path = write_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out")
-    assert sorted(tuple(r) for r in read_csv_typed(spark, path, df.schema).collect()) == sorted(rows)
+    assert sorted(map(str, read_csv_typed(spark, path, df.schema).collect())) == sorted(map(str, df.collect()))
+    whole = "".join(p.read_text() for p in sorted(Path(path).glob("part-*")))
+    assert whole.startswith("id,p,q\n") and whole.count("id,p,q") == 1
 
 
 def test_align_adds_missing_and_drops_extra_columns(spark):
@@ -27,7 +30,7 @@ def test_align_adds_missing_and_drops_extra_columns(spark):
 
 
 def test_read_csv_matches_columns_by_header(spark):
-    df = spark.createDataFrame([("x1", "9 Oak Ave")], "zzz string, address string")
-    path = write_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out")
+    path = tempfile.mkdtemp(prefix="csv-")
+    Path(path, "export.csv").write_text("zzz,address\nx1,9 Oak Ave\n")
     schema = T.StructType([T.StructField("address", T.StringType()), T.StructField("hhid", T.StringType())])
     assert [tuple(r) for r in read_csv(spark, path, schema).collect()] == [("9 Oak Ave", None)]
