@@ -33,45 +33,32 @@ def build_session(master: str = "local[*]", app: str = "addrweave", shuffle_part
     return b.getOrCreate()
 
 
-def _context_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
-
-
-def set_checkpoint_dir(spark: SparkSession, path: str) -> str:
-    """Name ``path`` as the session's shared folder (both the SQL setting and the context's checkpoint dir)."""
-    spark.conf.set("spark.checkpoint.dir", path)
-    try:
-        spark.sparkContext.setCheckpointDir(path)
-    except Exception:
-        pass
-    return path.rstrip("/")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and ``checkpoint()``.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    the session names neither is one chosen: a sub-folder of the session's warehouse
-    folder, which a cluster places on shared storage like any managed table.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint folder. Where the session names
+    neither, a sub-folder of its warehouse is used; a cluster whose warehouse is on a local disk has no
+    folder that all executors see, which is an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
-    if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        d = f"{warehouse}/{FALLBACK_SUBDIR}"
-    if not _context_checkpoint_dir(spark):
-        set_checkpoint_dir(spark, d)
-    return d.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and (own := context.getCheckpointDir()):
+        # Spark adds a folder of its own to the one it was given.
+        folder = own.rpartition("/")[0]
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{FALLBACK_SUBDIR}"
+        if folder.startswith(("file:", "/")) and not context.master.startswith("local"):
+            raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; only when none is configured, set ``fallback``."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
-    if d:
-        return shared_dir(spark)
-    return set_checkpoint_dir(spark, fallback)
+    """The configured shared folder; only where none is configured, ``fallback`` becomes it."""
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark)
 
 
 def run_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
