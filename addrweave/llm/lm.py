@@ -30,7 +30,7 @@ by_value(__name__)
 
 #: The token after the last word; no word can equal it.
 END = b"\n"
-ORDER, SHARE, DISCOUNT = 3, 3e-5, 0.5
+ORDER, SHARE, DISCOUNT = 3, 3e-6, 0.5
 #: Characters of text in a block, on average.
 BLOCK_CHARS = 8_000_000
 #: Distinct words that a task counts before it hands them on; bounds its memory.
@@ -172,7 +172,7 @@ def scored(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = 1 + chars // block_chars
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
     shared = docs.sparkSession.sparkContext.broadcast(automaton_parts(model.automaton))
 
     def words_of_block(group: pa.Table) -> pa.Table:
