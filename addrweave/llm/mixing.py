@@ -84,14 +84,14 @@ def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     ``repeats`` times its size at most. A null source is a source like any other, the last in order. Equal
     input gives equal output. Repeated rows count as documents of their own; an empty table gives none.
     """
-    sized = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text_of(text)).alias("size")), "sizes")
+    sized = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text_of(text)).alias("size"),
+                                    F.xxhash64(key, text, F.lit(seed)).alias("order")), "sizes")
     sources = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")), weights, repeats)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block)
     sources = materialize(apportion(sources.withColumn("blocks", blocks).withColumn("all", F.lit(0)), ["all"], "target", "blocks", "quota")
                           .select("source", "source_size", "target", "quota", F.ceil(F.col("docs") / SHARD_DOCS).alias("shards")), "quotas")
     other = sources.withColumnRenamed("source", "_source")
     dealt = (sized.join(other, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-             .withColumn("order", F.xxhash64("key", F.lit(seed)))
              .withColumn("shard", F.pmod(F.xxhash64("order"), F.col("shards"))))
     shards = apportion(dealt.groupBy("source", "shard", "quota").agg(F.sum("size").alias("shard_size")), ["source"], "shard_size", "quota", "shard_quota")
     shards = materialize(shards.select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "shard_quota"), "quotas")

@@ -42,9 +42,11 @@ def words_of(text: Column) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, text, labels ...) of ``sample`` labelled documents at most, drawn by hash of the key.
 
-    ``labels`` has the key and label columns. Labels without a document are left out.
+    ``labels`` has the key and label columns. Labels without a document are left out. Where documents share
+    a key, its labels go with the last of their texts in code-point order, so the bound holds for any table.
     """
     drawn = labels.orderBy(F.xxhash64(key), key).limit(sample).withColumnRenamed(key, "key")
     # The sample has a fixed bound, so it can go to every task.
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+             .join(F.broadcast(drawn.select("key").distinct()), "key", "left_semi").groupBy("key").agg(F.max("text").alias("text")))
     return materialize(texts.join(F.broadcast(drawn), "key"), "labelled")

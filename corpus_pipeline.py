@@ -2,8 +2,8 @@
 
 A stage takes (spark, docs, tables folder) and returns a DataFrame. ``run`` writes each result as Parquet
 and reads it back for the next stage, so a lost executor costs one stage's tasks at most. All stages but
-the last keep the columns of ``documents``. Null texts count as empty, an empty table stays empty, and
-columns of their own names in ``docs`` pass through untouched.
+the last keep the columns of ``documents``. Null texts count as empty, ids may be null or repeated, an empty
+table stays empty, and columns of any other name in ``docs`` pass through untouched.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from addrweave.llm import mixing, pii, quality_model, simhash
 from addrweave.llm.bpe import Tokenizer
 from addrweave.llm.queries import TOKENIZER_FILE
-from addrweave.llm.text import text_of
 from addrweave.sources.tables import materialize, table_path
 
 #: Documents below this quality score go.
@@ -29,29 +28,36 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return docs.where(quality_model.quality_score(model, "text") >= LEAST_QUALITY)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document whole, its text, and a key made of its id and text: ids may be null or repeated."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "text", "source")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows that share an id are one document."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near copies, the same one in every run."""
+    rows = _keyed(docs)
+    kept = simhash.near_duplicates(rows, "key").where("key = component_id").select("key").distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The same documents with the kind of each piece of personal data in its place; ``n_chars`` follows the text."""
-    found = pii.found_spans(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_key"), F.col("print").alias("_print"), F.col("spans").alias("_spans"))
-    hit = F.col("doc_id").eqNullSafe(F.col("_key")) & (F.xxhash64(text_of("text")) == F.col("_print"))
-    marked = docs.join(found.dropDuplicates(["_key", "_print"]), hit, "left")
-    text = F.when(F.col("_spans").isNotNull(), pii.redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    changed = marked.withColumn("text", text)
+    rows = _keyed(docs)
+    found = pii.found_spans(rows, "key").where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
+    hidden = F.col("spans").isNotNull()
+    changed = {"text": pii.redacted(F.col("doc")["text"], F.col("spans"))}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+        changed["n_chars"] = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+    return rows.join(found, "key", "left").select(*[
+        F.when(hidden, changed[c]).otherwise(F.col("doc")[c]).alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, rounded to whole documents; those not taken go."""
+    rows = _keyed(docs)
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = (mixing.mixed(docs).where("taken > 0").groupBy("doc_id").agg(F.max(copies).alias("_copies")).where("_copies > 0"))
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    taken = mixing.mixed(rows, "key").where("taken > 0").groupBy("key").agg(F.max(copies).alias("copies")).where("copies > 0")
+    return rows.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
