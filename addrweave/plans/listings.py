@@ -11,6 +11,7 @@ from ..operators.match import BATCH, LOOKUP, match_exact, match_fuzzy
 from ..operators.order import running_max_before
 from ..operators import analytics
 from ..operators.parse import PARSED_COLUMNS, needs_parse, parse_listing_texts, parse_listings as parse_rows
+from ..operators.refresh import refresh_matches
 from ..operators.reports import final_output, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_listing_waterfall, run_waterfall
 from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
@@ -168,6 +169,30 @@ def merge_delta_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
 
 
+def refresh_matches_after_updates(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Stored matches after listings landed again with other addresses, or the canonical list changed.
+
+    Only listings whose match could change are matched again; the result is that of a full run. The match table
+    and the canonical list it was made with are stored. Called again with the same ``run``, the job compares
+    both with the tables as they are then; a new run starts with the matches of the loaded listings.
+    """
+    out = run_dir(spark, "refreshed_matches", run)
+    matches, addresses = f"{out}/matches", f"{out}/canonical_address"
+    can = canonical(spark, data_dir)
+    if stored(spark, matches) is None or stored(spark, addresses) is None:
+        with temporary_tables(spark):
+            write_table(waterfall_result(spark, data_dir), matches)
+        write_table(can, addresses)
+    with temporary_tables(spark):
+        latest = ingest.type_listings(dl.latest_versions(raw_listings(spark, data_dir), raw_delta(spark, data_dir)))
+        result = refresh_matches(spark.read.parquet(matches), latest, spark.read.parquet(addresses), can)
+        write_table(materialize(result, "staging"), matches)
+    # Last: after a stop before this line, the next call finds the same changes once more.
+    write_table(can, addresses)
+    return spark.read.parquet(matches).select(
+        "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
+
+
 def landing_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: listings it newly applied, matched per tier, and unmatched by reason.
 
