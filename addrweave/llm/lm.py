@@ -1,22 +1,17 @@
 """Log-probability of texts under an n-gram language model that is trained here.
 
-The model is a weighted backoff automaton. Each frequent n-gram is a state; an arc per known next word
-carries its log-probability, and a failure arc leads to the state of the next shorter history with the
-weight of backing off. Scoring walks each text once from left to right, carrying the state.
-
-The words of the corpus are counted in full and each text meets the exact count of each of its words, so
-any word has its own probability in the root. This table grows with the corpus, so it is never sent
-whole to an executor: texts are dealt into blocks, and each block gets the counts of its own words. The
-states are the n-grams that make up at least ``share`` of all tokens, which bounds their number by
-1 / share for each order, whatever the size of the corpus.
+The chance of a word after a history mixes what followed that history with the chance after the next
+shorter one: (n(history word) + SMOOTHING * shorter chance) / (n(history) + SMOOTHING). Every n-gram of the
+training texts counts, however rare, so the counts grow with the corpus and are never in one place.
+
+Texts are dealt into blocks. Each block lists its n-grams once, as sorted codes cut into ranges;
+each range adds up the counts of all blocks and answers every block with the totals of its own n-grams,
+and with the number of words and tokens in the range.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
-from math import log10
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions._ship import by_value
-from ..sources.tables import materialize
 
 by_value(__name__)
 
 #: The token after the last word; no word can equal it.
 END = b"\n"
-ORDER, SHARE, DISCOUNT = 3, 3e-6, 0.5
+ORDER, SMOOTHING = 3, 20.0
 #: Characters of text in a block, on average.
 BLOCK_CHARS = 8_000_000
-#: Distinct words that a task counts before it hands them on; bounds its memory.
-COUNTED_WORDS = 500_000
+#: Length of codes. An n-gram meets another one's code with a chance of 1 in 7 million among ten billion n-grams.
+BITS = 56
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -42,168 +36,113 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-
-    def part() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(tokens(text.as_py()))
-            if len(counts) > COUNTED_WORDS:
-                yield part()
-                counts.clear()
-    yield part()
-
-
-def _find(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Place of each pair in the sorted ``keys``; -1 if it isn't there or one of the two is -1."""
-    if not len(keys):
-        return np.full(len(left), -1)
-    key = left << 32 | right
-    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-    return np.where((keys[at] == key) & (left >= 0) & (right >= 0), at, -1)
-
-
-def _count_longer(batches: Iterator[pa.RecordBatch], words: dict[bytes, int], levels: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams whose first and last n - 1 words are known, as pairs of their places."""
-    for batch in batches:
-        found = []
-        for text in batch["text"]:
-            ids = np.fromiter(map(words.get, tokens(text.as_py()), repeat(-1)), np.int64)
-            for keys in levels:
-                ids = _find(keys, ids[:-1], ids[1:])
-            left, right = ids[:-1], ids[1:]
-            found.append((left << 32 | right)[(left >= 0) & (right >= 0)])
-        keys, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.int64),) * 2
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["gram", "n"])
-
-
-class BackoffAutomaton:
-    """States, arcs and failure arcs from counted n-grams; state 0 is the empty history."""
-
-    def __init__(self, words: dict[bytes, int], word_counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int):
-        self.words, self.room = words, total + distinct + 1
-        chance, counts = (word_counts + 1) / self.room, word_counts
-        last = np.arange(len(words))
-        states = 1 + np.arange(len(words)) if levels else np.zeros(len(words), np.int64)
-        self.after = states.tolist()
-        self.fail, self.backoff, self.arcs = [0] * (1 + len(words)), [0.0] * (1 + len(words)), {}
-        for order, (keys, longer) in enumerate(levels, 2):
-            first, rest = keys >> 32, keys & 0xFFFFFFFF
-            here = (longer - DISCOUNT) / counts[first]
-            for weight, history in zip(self._weights(len(counts), first, here, chance[rest]), states.tolist()):
-                self.backoff[history] = weight
-            last = last[rest]
-            deeper = order <= len(levels)
-            new = len(self.fail) + np.arange(len(keys)) if deeper else states[rest]
-            self.arcs.update(zip(zip(states[first].tolist(), last.tolist()), zip(np.log10(here).tolist(), new.tolist())))
-            if deeper:
-                self.fail += states[rest].tolist()
-                self.backoff += [0.0] * len(keys)
-            chance, counts, states = here, longer, new
-
-    @staticmethod
-    def _weights(histories: int, first: np.ndarray, here: np.ndarray, shorter: np.ndarray) -> list[float]:
-        """Log weight of each history's failure arc: the chance left over, against what the shorter history has left."""
-        left = 1 - np.bincount(first, here, histories)
-        below = 1 - np.bincount(first, shorter, histories)
-        return np.log10(np.maximum(left, 1e-9) / np.maximum(below, 1e-9)).tolist()
-
-    def score(self, text: list[bytes], counts: dict[bytes, int]) -> tuple[float, float, int]:
-        """Log10 probability of the tokens, the same by single words only, and how many are known."""
-        state, total, base, known = 0, 0.0, 0.0, 0
-        arcs, fail, backoff, words, after = self.arcs, self.fail, self.backoff, self.words, self.after
-        rest = log10(self.room)
-        for token in text:
-            count = counts.get(token, 0)
-            known += count > 0
-            alone = log10(count + 1) - rest
-            base += alone
-            word = words.get(token, -1)
-            while state:
-                arc = arcs.get((state, word))
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                total += alone
-                state = after[word] if word >= 0 else 0
-        return total, base, known
-
-
-class LanguageModel:
-    """``counts`` (word, n) of all training tokens, their number, and the automaton."""
-
-    def __init__(self, counts: DataFrame, total: int, automaton: BackoffAutomaton):
-        self.counts, self.total, self.automaton = counts, total, automaton
-
-
-def train(docs: DataFrame, text: str = "text", order: int = ORDER, share: float = SHARE) -> LanguageModel:
-    """Model of the texts of ``docs``; null texts count as empty, an empty table gives a model without words."""
-    texts = docs.select(F.col(text).alias("text"))
-    counts = materialize(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    least = max(2, share * size.total)
-    # Each of these tables has 1 / share rows at most.
-    top = counts.where(F.col("n") >= least).orderBy("word").toPandas()
-    words = {w: i for i, w in enumerate(map(bytes, top["word"]))}
-    levels: list[tuple[np.ndarray, np.ndarray]] = []
-    spark = docs.sparkSession
-    for _ in range(2, order + 1):
-        known = spark.sparkContext.broadcast((words, [keys for keys, _ in levels]))
-        grams = (texts.mapInArrow(lambda b, known=known: _count_longer(b, *known.value), "gram long, n long")
-                 .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("gram"))
-        levels.append((grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64)))
-    return LanguageModel(counts, size.total, BackoffAutomaton(words, top["n"].to_numpy(np.int64), levels, size.total, size.distinct))
-
-
-def scored(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """(key, n_tokens, n_known, base_score, score) of each row of ``docs``.
-
-    ``score``: log10 probability of the text and its end; ``base_score``: the same from single words
-    with one added to each count; ``n_known``: tokens that the training texts have. Null, empty and
-    blank texts consist of their end alone. Repeated rows stay; an empty table gives none.
+class _Codes(dict):
+    """Code of each word, computed when it is first asked for; odd, while those of longer n-grams are even."""
+
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = int.from_bytes(blake2b(word, digest_size=BITS // 8).digest(), "little") | 1
+        return code
+
+
+def _longer(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Codes of n-grams from those of their history and last word."""
+    code = history * np.uint64(0x9E3779B97F4A7C15) + word
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        code = (code ^ code >> np.uint64(31)) * np.uint64(factor)
+    return (code ^ code >> np.uint64(31)) >> np.uint64(65 - BITS) << np.uint64(1)
+
+
+def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of each text, the place of each token in its text, and a row of codes for each length of n-gram.
+
+    The codes stand where the n-gram ends. Where the text has too few tokens before, the shorter code stays.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = 1 + chars // block_chars
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
-    shared = docs.sparkSession.sparkContext.broadcast(automaton_parts(model.automaton))
-
-    def words_of_block(group: pa.Table) -> pa.Table:
-        words: set[bytes] = set()
-        for text in group["text"]:
-            words.update(tokens(text.as_py()))
-        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(words), pa.int64()), "word": pa.array(words, pa.binary())})
-
-    def score_block(group: pa.Table, counted: pa.Table) -> pa.Table:
-        automaton = BackoffAutomaton.__new__(BackoffAutomaton)
-        automaton.__dict__.update(shared.value)
-        counts = dict(zip(counted["word"].to_pylist(), counted["n"].to_pylist()))
-        rows = []
-        for text in group["text"]:
-            words = tokens(text.as_py())
-            score, base, known = automaton.score(words, counts)
-            rows.append((len(words), known, base, score))
-        columns = list(zip(*rows)) or [()] * 4
-        return pa.table({"key": group["key"], "n_tokens": pa.array(columns[0], pa.int64()), "n_known": pa.array(columns[1], pa.int64()),
-                         "base_score": pa.array(columns[2], pa.float64()), "score": pa.array(columns[3], pa.float64())})
-
-    counted = (dealt.groupBy("block").applyInArrow(words_of_block, "block long, word binary")
-               .join(model.counts, "word").select("block", "word", "n"))
-    return (dealt.groupBy("block").cogroup(counted.groupBy("block"))
-            .applyInArrow(score_block, "key long, n_tokens long, n_known long, base_score double, score double")
-            .withColumnRenamed("key", key))
+    codes = _Codes()
+    words = [np.fromiter(map(codes.__getitem__, tokens(t.as_py())), np.uint64) for t in texts]
+    sizes = np.array([len(w) for w in words])
+    grams = np.tile(np.concatenate(words), (order, 1))
+    place = np.arange(grams.shape[1]) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    for n in range(1, order):
+        grams[n, 1:] = np.where(place[1:] >= n, _longer(grams[n - 1, :-1], grams[0, 1:]), grams[n - 1, 1:])
+    return sizes, place, grams
+
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as their first bytes, then their second ones and so on, compressed; their size stands in front."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-def automaton_parts(automaton: BackoffAutomaton) -> dict:
-    """The automaton's tables as plain values, which a broadcast carries without this module."""
-    return dict(vars(automaton))
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, size // 8).T).view("<u8").ravel()
+
+
+def _chances(counts: np.ndarray, place: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each token by itself and after its history, from the counts of the n-grams that end there."""
+    alone = chance = (counts[0] + 1) / room
+    for n in range(1, len(counts)):
+        before = np.concatenate([[0], counts[n - 1, :-1]])
+        chance = np.where(place >= n, (counts[n] + SMOOTHING * chance) / (before + SMOOTHING), chance)
+    return alone, chance
+
+
+def scored(docs: DataFrame, learnt: Column | None = None, key: str = "doc_id", text: str = "text",
+           order: int = ORDER, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(key, n_tokens, n_known, train_tokens, base_score, score) of each row of ``docs``.
+
+    The model is trained on the rows for which ``learnt`` holds, on all by default. ``score``: log10
+    probability of the text and its end; ``base_score``: the same from single words with one added to each
+    count; ``n_known``: tokens that the training texts have; ``train_tokens``: their number. Null, empty and
+    blank texts consist of their end alone. Repeated rows stay; an empty table gives none.
+    """
+    taught = F.lit(True) if learnt is None else F.coalesce(learnt, F.lit(False))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), taught.alias("learnt"))
+    parts = 1 + texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // block_chars
+    # Codes are spread evenly, so as many ranges as blocks keep both at about the same size.
+    starts = np.array([(i << BITS) // parts for i in range(parts)], np.uint64)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(parts))).groupBy("block")
+
+    def list_grams(group: pa.Table) -> pa.Table:
+        sizes, place, grams = _grams(group["text"], order)
+        counted = np.repeat(group["learnt"].to_numpy(), sizes) & (place >= np.arange(order)[:, None])
+        codes, at = np.unique(grams, return_inverse=True)
+        counts = np.bincount(at.ravel(), counted.ravel(), len(codes)).astype(np.uint64)
+        # Ranges without an n-gram of this block are asked too, for their number of words.
+        cuts = [*np.searchsorted(codes, starts).tolist(), len(codes)]
+        rows = [(i, _packed(np.diff(codes[a:b], prepend=starts[i])), _packed(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        ranges, steps, numbers = zip(*rows)
+        return pa.table({"range": pa.array(ranges, pa.int64()), "block": pa.array([group["block"][0].as_py()] * len(rows), pa.int64()),
+                         "steps": pa.array(steps, pa.binary()), "counts": pa.array(numbers, pa.binary())})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        codes = [np.cumsum(_unpacked(s.as_py()), dtype=np.uint64) for s in group["steps"]]
+        # Codes count from the start of their range here.
+        known, at = np.unique(np.concatenate(codes) + starts[group["range"][0].as_py()], return_inverse=True)
+        sums = np.bincount(at, np.concatenate([_unpacked(c.as_py()) for c in group["counts"]]), len(known))
+        words = sums[known % 2 == 1]
+        answers = np.split(sums[at], np.cumsum([len(c) for c in codes])[:-1])
+        return pa.table({"block": group["block"], "range": group["range"], "counts": pa.array(map(_packed, answers), pa.binary()),
+                         "words": pa.array(np.full(len(group), np.count_nonzero(words))), "tokens": pa.array(np.full(len(group), int(words.sum())))})
+
+    def score_block(group: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, place, grams = _grams(group["text"], order)
+        _, at = np.unique(grams, return_inverse=True)
+        sums = np.concatenate([_unpacked(c.as_py()) for c in answers.sort_by("range")["counts"]])
+        counts = sums[at.reshape(grams.shape)].astype(np.float64)
+        total = sum(answers["tokens"].to_pylist())
+        room = total + sum(answers["words"].to_pylist()) + 1
+        first = np.cumsum(sizes) - sizes
+        base, score = (np.add.reduceat(np.log10(chance), first) for chance in _chances(counts, place, room))
+        return pa.table({"key": group["key"], "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), first)),
+                         "train_tokens": pa.array(np.full(len(sizes), total), pa.int64()), "base_score": pa.array(base), "score": pa.array(score)})
+
+    answers = (dealt.applyInArrow(list_grams, "range long, block long, steps binary, counts binary")
+               .groupBy("range").applyInArrow(add_up, "block long, range long, counts binary, words long, tokens long"))
+    return (dealt.cogroup(answers.groupBy("block"))
+            .applyInArrow(score_block, "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            .withColumnRenamed("key", key))
 
 
 def held_out(key: str | Column, parts: int, part: int) -> Column:

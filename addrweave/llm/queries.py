@@ -48,9 +48,7 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Log-probability of every text under a model of the texts that are not held out."""
     docs, apart = _documents(spark, tables), lm.held_out("doc_id", 7, 2)
-    model = lm.train(docs.where(~apart))
-    return lm.scored(docs, model).select(
-        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    return lm.scored(docs, ~apart).select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 #: Words by which the toxic documents are told into two kinds for training.

@@ -75,7 +75,7 @@ def test_all_stages(spark, docs, tmp_path):
 
 def test_operators_take_null_and_repeated_ids(spark, docs):
     size = docs.count()
-    for result in (simhash.near_duplicates(docs), mixing.mixed(docs), pii.found_spans(docs), quality_rules.judged(docs), lm.scored(docs, lm.train(docs)),
+    for result in (simhash.near_duplicates(docs), mixing.mixed(docs), pii.found_spans(docs), quality_rules.judged(docs), lm.scored(docs),
                    url_filter.judged(docs.withColumn("url", F.lit("http://a.example.org/x")), key="doc_id")):
         assert result.count() == size
     vectors = docs.select("doc_id", F.array(F.length("text").cast("double"), F.lit(1.0)).alias("v"))
