@@ -1,7 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers found by the context they share with those.
 
-Four fixed patterns give the seeds. Every word with a digit is an instance; the word before it and its
-own shape (digits as 9, letters as a) form its lexical pattern. Patterns and instances make a graph that
+Four fixed patterns give the seeds, each as a whole. Other instances are addresses with an @, numbers with
+a + in front, groups of digits and words with a digit. The word before an instance and its own shape form its
+lexical pattern. Patterns and instances make a graph that
 is scored in rounds: a pattern is as credible as its instances, an instance that is no seed half as
 credible as its patterns. Instances in patterns that end above a threshold, with enough different seeds, are
 reported too, for example a card number with a typing error.
@@ -24,7 +25,12 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
-INSTANCE = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:[@._%+-][A-Za-z0-9]++)*+"
+INSTANCE = "|".join((
+    r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+",
+    r"\+[0-9]++(?:[\x20().-]*+[0-9]++)*+",
+    r"(?<![A-Za-z0-9])[0-9]++(?:[\x20-][0-9]++(?![A-Za-z@]|\.[0-9]))++",
+    r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:[@._%+-][A-Za-z0-9]++)*+",
+))
 KINDS = ("email", "ip", "card", "phone")
 
 ROUNDS = 3
@@ -76,8 +82,25 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, v: total + F.when(v > 9, v - 9).otherwise(F.coalesce(v, F.lit(0)))) % 10 == 0
 
 
-def fixed_spans(text: Column) -> Column:
-    """Spans (start, kind, end) of the fixed patterns, sorted; kind: its place in KINDS."""
+def _before(gap: Column) -> Column:
+    """The last word of the text in front of a match, in lower case."""
+    return lower_ascii(F.substring_index(F.rtrim(F.translate(gap, SPACES, " " * len(SPACES))), " ", -1))
+
+
+def _shape(word: Column) -> Column:
+    """What an identifier has in common with others of its kind, also where it breaks their rule.
+
+    Addresses and numbers with a + have one shape each, numbers with dots one for each count of parts. Else
+    digits are 9 and letters a, and it doesn't matter how digits are grouped.
+    """
+    plain = F.regexp_replace(F.translate(word, "012345678", "9" * 9), "[A-Za-z]+", "a")
+    return (F.when(word.contains("@"), "@").when(word.startswith("+"), "+")
+            .when(word.rlike(r"^[0-9]++(?:\.[0-9]++)++$"), F.regexp_replace(plain, "9+", "9"))
+            .otherwise(F.regexp_replace(plain, r"(?<=9)[\x20-](?=9)", "")))
+
+
+def _seeds(text: Column) -> Column:
+    """Matches (start, kind, end, word, before) of the fixed patterns, sorted; kind: its place in KINDS."""
     digits = lambda m: F.regexp_replace(m["word"], "[^0-9]", "")
     rules = (
         (EMAIL, text.contains("@"), lambda m: F.lit(True)),
@@ -88,28 +111,25 @@ def fixed_spans(text: Column) -> Column:
 
     def spans(kind: int, pattern: str, valid) -> Column:
         return F.transform(F.filter(_matches(text, pattern), valid), lambda m: F.struct(
-            m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
+            m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"), m["word"].alias("word"), _before(m["gap"]).alias("before")))
 
     found = [F.when(likely, spans(kind, pattern, valid)) for kind, (pattern, likely, valid) in enumerate(rules)]
-    none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
+    none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,word:string,before:string>>")
     return F.sort_array(F.concat(*[F.coalesce(s, none) for s in found]))
 
 
-def _instances(text: Column, spans: Column) -> Column:
-    """Words with a digit, each with the word before it, its shape and the kind that it is a seed of.
+def _instances(text: Column, seeds: Column) -> Column:
+    """The seeds and all other instances (start, end, word, before, shape, kind); kind: null where it is no seed.
 
-    Words inside a longer identifier are left out.
+    Instances that share characters with a seed are left out.
     """
-    def instance(m: Column) -> Column:
-        before = F.rtrim(F.translate(m["gap"], SPACES, " " * len(SPACES)))
-        shape = F.regexp_replace(F.translate(m["word"], "012345678", "9" * 9), "[A-Za-z]+", "a")
-        touching = F.filter(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+    def instance(m: Column, before: Column, kind: Column) -> Column:
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["word"].alias("word"),
-                        lower_ascii(F.substring_index(before, " ", -1)).alias("before"), shape.alias("shape"), touching.alias("touching"))
+                        before.alias("before"), _shape(m["word"]).alias("shape"), kind.alias("kind"))
 
-    first = lambda m: F.get(m["touching"], F.lit(0))
-    found = F.transform(_matches(text, INSTANCE), instance)
-    return F.filter(found, lambda m: (F.size(m["touching"]) == 0) | (first(m)["start"] >= m["start"]))
+    others = F.filter(_matches(text, INSTANCE), lambda m: ~F.exists(seeds, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+    return F.concat(F.transform(seeds, lambda s: instance(s, s["before"], s["kind"])),
+                    F.transform(others, lambda m: instance(m, _before(m["gap"]), F.lit(None).cast("int"))))
 
 
 def credible_patterns(instances: DataFrame, rounds: int = ROUNDS, credible: float = CREDIBLE, seeds: int = SEEDS) -> DataFrame:
@@ -138,11 +158,12 @@ def found_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     repeated rows stay repeated; an empty table gives none.
     """
     content = docs.select(F.col(key).alias("key"), F.xxhash64(text_of(text)).alias("print"), text_of(text).alias("text"))
-    scanned = content.withColumn("fixed", fixed_spans(F.col("text"))).withColumn(
-        "instances", F.when(F.col("text").rlike("[0-9]"), _instances(F.col("text"), F.col("fixed"))))
-    scanned = materialize(scanned.drop("text"), "pii")
+    scanned = content.withColumn("seeds", _seeds(F.col("text"))).withColumn(
+        "instances", F.when(F.col("text").rlike("[0-9@]"), _instances(F.col("text"), F.col("seeds"))))
+    fixed = F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    scanned = materialize(scanned.select("key", "print", fixed.alias("fixed"), "instances"), "pii")
     instances = scanned.select("key", "print", F.explode("instances").alias("i")).select(
-        "key", "print", "i.start", "i.end", "i.word", "i.before", "i.shape", F.get("i.touching", F.lit(0))["kind"].alias("kind"))
+        "key", "print", "i.start", "i.end", "i.word", "i.before", "i.shape", "i.kind")
     patterns = credible_patterns(instances)
     added = (instances.where("kind is null").drop("kind").join(patterns, ["before", "shape"])
              .groupBy("key", "print").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
