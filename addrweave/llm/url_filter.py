@@ -1,8 +1,8 @@
 """URL filter: host and path rules first, then a character language model for what no rule decides.
 
-Two models of the characters of a URL are trained, one on accepted and one on rejected URLs. They see it
-without its last two host labels and the first part of its path: rules speak about those, and a model
-that saw them would learn the rules and not how a bad URL looks. They are
+Two models of the characters of a URL are trained, one on accepted and one on rejected URLs. They see all of
+it but the host suffix and the start of the path that a rule names, and both sides weigh the same under each
+rule: else the models would learn the rules and not how a bad URL looks. They are
 smoothed Markov models of variable order: a history of up to five characters counts where it makes up
 at least ``share`` of all positions, which bounds the number of histories, and each history is smoothed
 with the next shorter one. A URL's score is the mean difference of both log-likelihoods over its
@@ -13,6 +13,8 @@ Everything runs as joins and aggregates. Characters outside the alphabet count a
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,36 @@ def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return name, verdict
 
 
+def spelled_out(url: Column, rules=RULES) -> Column:
+    """What the models see of a URL: host, path, query and fragment without the host suffix and path start that a rule names.
+
+    Empty without a host.
+    """
+    host, path = split_url(url)
+    rest = F.substring(url, F.instr(url, "://") + 3 + F.length(host) + F.length(path), F.length(url))
+    longest = lambda names: "|".join(re.escape(n) for n in sorted(set(names), key=lambda n: (-len(n), n)))
+    if rules:
+        host_seen = F.regexp_replace(host, rf"(?:^|\.)(?:{longest(r[0] for r in rules)})$", "")
+        path = F.regexp_replace(path, rf"^(?:{longest(r[1] for r in rules)})", "/")
+    else:
+        host_seen = host
+    seen = F.when(host != "", F.concat(host_seen, path, rest)).otherwise("")
+    return F.regexp_replace(F.lower(seen), f"[^{ALPHABET.replace('-', '')}-]", OTHER)
+
+
+def balanced(examples: DataFrame) -> DataFrame:
+    """``examples`` (rule, accepted, ...) with a ``weight`` that makes both sides equal under each rule, and where none fits.
+
+    Where one side is missing, the other one says nothing about looks and weighs nothing.
+    """
+    sides = examples.groupBy(F.coalesce("rule", F.lit("")).alias("_rule")).agg(
+        F.count_if("accepted").alias("_yes"), F.count_if(~F.col("accepted")).alias("_no"))
+    # One row per rule.
+    return (examples.withColumn("_rule", F.coalesce("rule", F.lit(""))).join(F.broadcast(sides), "_rule")
+            .withColumn("weight", F.least("_yes", "_no") / F.when(F.col("accepted"), F.col("_yes")).otherwise(F.col("_no")))
+            .drop("_rule", "_yes", "_no"))
+
+
 def _positions(urls: DataFrame) -> DataFrame:
     """A row per character of ``spelled``, with the ``ORDER`` characters before it."""
     text = F.concat(F.lit(START * ORDER), F.col("spelled"))
@@ -66,7 +98,7 @@ def _suffix(history: str, length: int) -> Column:
 
 
 def train(examples: DataFrame, share: float = SHARE) -> DataFrame:
-    """(history, weights) from ``examples`` (spelled, accepted).
+    """(history, weights) from ``examples`` (spelled, accepted, weight).
 
     ``weights``: for each character, log P(character | history) among accepted URLs less that among
     rejected ones. Each length has 1 / share histories at most. Without examples there are no rows.
@@ -74,7 +106,8 @@ def train(examples: DataFrame, share: float = SHARE) -> DataFrame:
     chars = F.array(*map(F.lit, [*ALPHABET, OTHER]))
     size = len(ALPHABET) + 1
     counts = materialize(_positions(examples).groupBy("history", "char").agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")), "urls")
+        F.sum(F.when(F.col("accepted"), F.col("weight")).otherwise(0.0)).alias("yes"),
+        F.sum(F.when(F.col("accepted"), 0.0).otherwise(F.col("weight"))).alias("no")), "urls")
     total = counts.agg(F.sum(F.col("yes") + F.col("no"))).first()[0] or 0
     levels, shorter = None, None
     for length in range(ORDER + 1):
@@ -90,7 +123,7 @@ def train(examples: DataFrame, share: float = SHARE) -> DataFrame:
 
         def smoothed(side: str) -> Column:
             return F.zip_with(chars, f"p_{side}", lambda c, p: (
-                F.coalesce(F.try_element_at("seen", c)[side], F.lit(0)) + SMOOTHING * p) / (F.col(side) + SMOOTHING))
+                F.coalesce(F.try_element_at("seen", c)[side], F.lit(0.0)) + SMOOTHING * p) / (F.col(side) + SMOOTHING))
 
         level = materialize(grouped.select("history", smoothed("yes").alias("p_yes"), smoothed("no").alias("p_no")), "urls")
         shorter = level.withColumnRenamed("history", "_short")
@@ -113,12 +146,13 @@ def scores(urls: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def limit(scored: DataFrame) -> float:
-    """The score from which on URLs are accepted, from rows (accepted, score): fewest errors, each side weighing the same.
+    """The score from which on URLs are accepted, from rows (accepted, weight, score): fewest errors, each side weighing the same.
 
     Zero if one side has no examples.
     """
     bins = scored.groupBy(F.floor(F.col("score") / BIN).alias("bin")).agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).orderBy("bin").toPandas()
+        F.sum(F.when(F.col("accepted"), F.col("weight")).otherwise(0.0)).alias("yes"),
+        F.sum(F.when(F.col("accepted"), 0.0).otherwise(F.col("weight"))).alias("no")).orderBy("bin").toPandas()
     if not bins["yes"].sum() or not bins["no"].sum():
         return 0.0
     right = bins["no"].cumsum() / bins["no"].sum() - bins["yes"].cumsum() / bins["yes"].sum()
@@ -128,17 +162,15 @@ def limit(scored: DataFrame) -> float:
 def judged(pages: DataFrame, key: str = "page_id", url: str = "url", rules=RULES, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
     """(key, host, path, rule, verdict, score) of each row of ``pages``; verdict: allow or block.
 
-    Examples of rejected URLs are those whose host has an unwanted word, of accepted ones the others that a
-    rule allows. URLs without a character to look at score 0. Repeated rows stay repeated; an empty table gives none.
+    Examples of rejected URLs are those whose host has an unwanted word, of accepted ones all others. URLs without a character to look at score 0. Repeated rows stay repeated; an empty table gives none.
     """
     host, path = split_url(F.coalesce(F.col(url), F.lit("")))
-    seen = F.concat(F.regexp_replace(host, r"(?:^|\.)[^.]*\.?[^.]*$", ""), F.regexp_replace(path, "^/[^/]*", ""))
-    spelled = F.regexp_replace(F.lower(seen), f"[^{ALPHABET.replace('-', '')}-]", OTHER)
+    spelled = spelled_out(F.coalesce(F.col(url), F.lit("")), rules)
     rows = pages.select(F.col(key).alias("_page"), host.alias("host"), path.alias("path"), spelled.alias("spelled"))
     rule, says = rule_of(F.col("host"), F.col("path"), rules)
     rows = materialize(rows.withColumn("rule", rule).withColumn("says", says).withColumn("key", F.xxhash64("spelled")), "urls")
     listed = F.col("host").rlike("|".join(unwanted))
-    examples = rows.where((F.col("says") == "allow") | listed).select("key", "spelled", (~listed).alias("accepted"))
+    examples = balanced(rows.where("spelled != ''").select("key", "spelled", "rule", (~listed).alias("accepted")))
     model = train(examples)
     # Equal URLs are scored once.
     scored = materialize(scores(rows.select("key", "spelled").distinct(), model), "urls")

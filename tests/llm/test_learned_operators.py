@@ -66,3 +66,14 @@ def test_url_rules_and_model(spark):
     assert [got[i].verdict for i in (3, 4, 6, 7, 8, 9)] == ["allow", "block", "block", "allow", "block", "block"]
     assert all(got[i].verdict == ("block" if i % 5 == 0 else "allow") for i in range(101, 400, 2))
     assert url_filter.judged(pages.where("false")).count() == 0
+
+
+def test_url_model_sees_the_registered_domain(spark):
+    # All hosts are made up.
+    pages = spark.range(400).selectExpr("id as page_id", "concat('http://', if(id % 4 = 0, 'cheap-pills', 'garden-club'), id % 9, '.com/x') as url").union(
+        spark.createDataFrame([(900, "http://cheap-pilz.com/x"), (901, "http://garden-clubs.com/x")], "page_id long, url string"))
+    got = {r.page_id: r for r in url_filter.judged(pages).collect()}
+    assert all(got[i].rule is None and got[i].verdict == ("block" if i % 4 == 0 else "allow") for i in range(400))
+    assert got[900].score < got[901].score
+    seen = spark.createDataFrame([("https://www.Shop.example.com/de/a?b=1#c",), ("http://shop.com/es/a",), ("none",)], "url string")
+    assert [r[0] for r in seen.select(url_filter.spelled_out(F.col("url"))).collect()] == ["www.shop/a?b=1#c", "shop.com/es/a", ""]
