@@ -27,7 +27,7 @@ END = b"\n"
 ORDER, SMOOTHING = 3, 20.0
 #: Characters of text in a block, on average.
 BLOCK_CHARS = 8_000_000
-#: Length of codes. An n-gram meets another one's code with a chance of 1 in 7 million among ten billion n-grams.
+#: Length of codes. An n-gram meets another one's code with a chance of about 1 in 4 million among ten billion n-grams.
 BITS = 56
 
 
