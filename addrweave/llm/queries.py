@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import ann, lm, mixing, pii, quality_model, quality_rules, simhash, toxicity, url_filter
+from . import ann, lm, mixing, packing, pii, quality_model, quality_rules, simhash, toxicity, url_filter
 from .bpe import Tokenizer
+from .byte_tokens import token_ids
 from .text import labelled_sample
 
 #: Tokenizer file that documents are encoded with, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Tokenizer file and end id of the sequences that documents are packed into, and what such a sequence holds at most.
+PACKED_TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 1
+SEQUENCE = packing.Limits(tokens=2048, segments=256, loss=2048)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,3 +100,11 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = spark.read.parquet(table_path(tables, "embeddings"))
     return ann.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, near=5)
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the tokens of every document lie in the training sequences."""
+    encode = token_ids(spark, os.path.join(os.environ["TOKENIZER_DIR"], PACKED_TOKENIZER_FILE), end=END_ID)
+    pieces = packing.packed(_documents(spark, tables).select("doc_id", encode("text").alias("ids")), SEQUENCE)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens"),
+                         "sequence_id", "offset")
