@@ -13,15 +13,16 @@ which training buckets by length, so they need no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions._ship import by_value
+from .streamed import map_rows, schema_of
 
 by_value(__name__)
 
@@ -144,38 +145,23 @@ def packed(examples: DataFrame, limits: Limits, key: str = "doc_id", ids: str =
     size = F.octet_length(ids) / 4
     loss = size if answer is None else F.greatest(F.lit(0), F.least(F.coalesce(answer, size), size))
     rows = examples.select(F.col(key).alias("key"), F.col(ids).alias("ids"), loss.cast("long").alias("answer")).where(F.octet_length("ids") > 0)
-    fields = ["start", "length", "ids", "example_tokens", "sequence_id", "offset"]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool = Pool(limits, cut)
-        first = TaskContext.get().partitionId() << 40
-        made = 0
-        kind = None
-
-        def sequences(pieces_left: int, tokens_left: int) -> Iterator[pa.RecordBatch]:
-            """Pack until the pool is down to this size, about a million tokens at a time."""
-            nonlocal made
-            while len(pool.pieces) > pieces_left or pool.tokens > tokens_left:
-                out: list[tuple] = []
-                tokens = 0
-                while tokens < 1_000_000 and (len(pool.pieces) > pieces_left or pool.tokens > tokens_left):
-                    offset = 0
-                    for (key_, ids_, _), start, length in pool.sequence():
-                        out.append((key_, start, length, ids_[4 * start : 4 * (start + length)], len(ids_) // 4, first + made, offset))
-                        offset += length
-                    tokens += offset
-                    made += 1
-                columns = list(zip(*out))
-                types = [kind, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", *fields])
-
-        for batch in batches:
-            kind = batch.schema.field("key").type
-            for example in zip(*(c for c in batch.columns)):
-                pool.add(Example(*(v.as_py() for v in example)))
-                if len(pool.pieces) > 2 * POOL_PIECES or pool.tokens > 2 * POOL_TOKENS:
-                    yield from sequences(POOL_PIECES, POOL_TOKENS)
+
+    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        pool, numbers = Pool(limits, cut), count(TaskContext.get().partitionId() << 40)
+
+        def sequences(pieces: int, tokens: int) -> Iterator[tuple]:
+            """Pack until the pool is down to this size."""
+            while len(pool.pieces) > pieces or pool.tokens > tokens:
+                number, offset = next(numbers), 0
+                for (key, ids, _), start, length in pool.sequence():
+                    yield key, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, number, offset
+                    offset += length
+
+        for row in rows:
+            pool.add(Example(*row))
+            if len(pool.pieces) > 2 * POOL_PIECES or pool.tokens > 2 * POOL_TOKENS:
+                yield from sequences(POOL_PIECES, POOL_TOKENS)
         yield from sequences(0, 0)
 
-    schema = rows.select("key").schema.add("start", "long").add("length", "long").add("ids", "binary").add("example_tokens", "long")
-    return rows.mapInArrow(pack, schema.add("sequence_id", "long").add("offset", "long")).withColumnRenamed("key", key)
+    schema = schema_of(rows, "key", start="long", length="long", ids="binary", example_tokens="long", sequence_id="long", offset="long")
+    return map_rows(rows, pack, schema).withColumnRenamed("key", key)
