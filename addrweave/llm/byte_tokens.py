@@ -35,9 +35,7 @@ class ByteTokenizer:
         value = {s: b for b, s in enumerate(byte_symbols())}
         ranks = {bytes(map(value.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.exact = tokenizers.Tokenizer.from_str(definition)
-        self.exact.no_truncation()
-        self.exact.no_padding()
+        self.definition = definition
 
     def encode(self, text: str | None) -> bytes:
         """Packed little-endian unsigned 32-bit ids of a whole text; none for null."""
@@ -45,7 +43,10 @@ class ByteTokenizer:
         try:
             ids = self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
-            ids = np.array(self.exact.encode(text, add_special_tokens=False).ids)
+            exact = tokenizers.Tokenizer.from_str(self.definition)
+            exact.no_truncation()
+            exact.no_padding()
+            ids = np.array(exact.encode(text, add_special_tokens=False).ids)
         return ids.astype("<u4").tobytes()
 
 

@@ -142,9 +142,9 @@ def packed(examples: DataFrame, limits: Limits, key: str = "doc_id", ids: str =
     """
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
-    size = F.octet_length(ids) / 4
-    loss = size if answer is None else F.greatest(F.lit(0), F.least(F.coalesce(answer, size), size))
-    rows = examples.select(F.col(key).alias("key"), F.col(ids).alias("ids"), loss.cast("long").alias("answer")).where(F.octet_length("ids") > 0)
+    # Nothing here computes with the ids, which Spark would then compute twice where they come from a function.
+    answer = F.lit(None) if answer is None else answer
+    rows = examples.select(F.col(key).alias("key"), F.col(ids).alias("ids"), answer.cast("long").alias("answer"))
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         pool, numbers = Pool(limits, cut), count(TaskContext.get().partitionId() << 40)
@@ -157,8 +157,9 @@ def packed(examples: DataFrame, limits: Limits, key: str = "doc_id", ids: str =
                     yield key, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, number, offset
                     offset += length
 
-        for row in rows:
-            pool.add(Example(*row))
+        for key, ids, answer in rows:
+            size = len(ids or b"") // 4
+            pool.add(Example(key, ids or b"", size if answer is None else min(max(0, answer), size)))
             if len(pool.pieces) > 2 * POOL_PIECES or pool.tokens > 2 * POOL_TOKENS:
                 yield from sequences(POOL_PIECES, POOL_TOKENS)
         yield from sequences(0, 0)
