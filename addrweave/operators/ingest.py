@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import midnight_utc, parse_mdy
 from ..schema import (DEC_NUM, DEC_PRICE, LISTING_NAMES, LISTING_TEXT_BOUNDS, MATCH_COLUMNS)
@@ -16,6 +17,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def known_values(columns: list[str], schema: T.StructType) -> list[Column]:
+    """The columns with NaN as null in those of numbers, as both mean a missing value there."""
+    return [nan_to_null(F.col(c)).alias(c) if isinstance(schema[c].dataType, (T.DoubleType, T.FloatType)) else F.col(c) for c in columns]
+
+
 def to_decimal(c: Column, dtype) -> Column:
     """Decimal from a double's shortest decimal text, rounded half up; null for NaN or overflow."""
     return F.when(~F.isnan(c), c.cast("string").try_cast(dtype))

@@ -73,26 +73,24 @@ def replicate_listings(spark: SparkSession, data_dir: str, target: int = 25000)
                                                      "address_line_1", "address_line_2")
 
 
-EVOLVED_VIEW = ["id", "address_line_1", "parsed_street_number", "parsed_street_name", "parsed_street_suffix",
-                "parsed_pre_directional", "parsed_unit", "parsed_zip", "normalized_address", "matched_address_id",
-                "match_type", "confidence_score", "unmatch_reason"]
-RESET_VIEW = ["id", "address_line_1", "normalized_address", "matched_address_id", "match_type", "confidence_score",
-              "unmatch_reason"]
-
-
 def evolve_listing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings table with the parse and match columns it lacks added in place.
+    """Listings table with the parse and match columns it lacks added in place, and all its columns.
 
     The raw listings are written as a catalog table; the missing columns are then
     added with ``ALTER TABLE ... ADD COLUMNS``, so no data file is rewritten and a
-    second application adds nothing.
+    second application adds nothing. The table is only named in the catalog while it is altered.
     """
     out = run_dir(spark, "listings_evolved")
     write_table(raw_listings(spark, data_dir).drop(POS), out)
     name = "listings_" + out.rsplit("-", 1)[-1]
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{out}'")
-    ingest.add_match_columns_in_place(spark, name)
-    return spark.table(name).select(*EVOLVED_VIEW)
+    try:
+        ingest.add_match_columns_in_place(spark, name)
+        schema = spark.table(name).schema
+    finally:
+        # The data of a table with a location of its own stays.
+        spark.sql(f"DROP TABLE {name}")
+    return spark.read.schema(schema).parquet(out)
 
 
 def reset_match_state(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -110,7 +108,7 @@ def reset_match_state(spark: SparkSession, data_dir: str, run: str | None = None
         write_table(materialize(ingest.reset_match_columns(spark.read.parquet(table)), "staging"), table)
     write_csv(spark.createDataFrame([], OUTPUT_SCHEMA), f"{out}/output")
     write_csv(spark.createDataFrame([], UNMATCHED_SCHEMA), f"{out}/unmatched_report")
-    return spark.read.parquet(table).select(*RESET_VIEW)
+    return spark.read.parquet(table)
 
 
 OUTPUT_SCHEMA = "transaction_id string, matched_address_id bigint, confidence_score double, match_type string"
@@ -380,8 +378,9 @@ FROM checked
 GROUP BY column_name
 """
 
-EVOLVED_LISTINGS_SQL = """
-SELECT id, address_line_1, CAST(NULL AS VARCHAR) AS parsed_street_number, CAST(NULL AS VARCHAR) AS parsed_street_name,
+# Every raw column unchanged, then the parse and match columns without a value.
+EVOLVED_LISTINGS_SQL = RESET_LISTINGS_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS parsed_street_number, CAST(NULL AS VARCHAR) AS parsed_street_name,
        CAST(NULL AS VARCHAR) AS parsed_street_suffix, CAST(NULL AS VARCHAR) AS parsed_pre_directional,
        CAST(NULL AS VARCHAR) AS parsed_unit, CAST(NULL AS VARCHAR) AS parsed_zip,
        CAST(NULL AS VARCHAR) AS normalized_address, CAST(NULL AS BIGINT) AS matched_address_id,
@@ -390,13 +389,6 @@ SELECT id, address_line_1, CAST(NULL AS VARCHAR) AS parsed_street_number, CAST(N
 FROM listing
 """
 
-RESET_LISTINGS_SQL = """
-SELECT id, address_line_1, CAST(NULL AS VARCHAR) AS normalized_address, CAST(NULL AS BIGINT) AS matched_address_id,
-       CAST(NULL AS VARCHAR) AS match_type, CAST(NULL AS DOUBLE) AS confidence_score,
-       CAST(NULL AS VARCHAR) AS unmatch_reason
-FROM listing
-"""
-
 VALIDATED_LOOKUP_REQUESTS_SQL = f"""
 WITH one AS (
     SELECT request_id, any_value(received_at) AS received_at, any_value(body) AS body

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from addrweave.functions.address import is_valid_unit, normalize_directional, normalize_street_type
 from addrweave.functions.dates import parse_mdy
-from addrweave.functions.indel import indel_ratio, indel_ratio_text, lcs_length
+from addrweave.functions.indel import indel_ratio, indel_ratios, lcs_lengths
 from addrweave.functions.phonetic import metaphone, soundex_full
 from addrweave.functions.text import alnum_only, strip_ws
 from addrweave.functions.trigram import (best_run_similarity, confidence, set_similarity, similarity, trigram_list,
@@ -131,11 +131,12 @@ def test_indel_vectors(spark):
 
 def test_lcs_brute_force():
     rnd = random.Random(11)
-    for _ in range(400):
-        a = "".join(rnd.choices("ABC 1Ñ", k=rnd.randint(0, 70)))
-        b = "".join(rnd.choices("ABC 1Ñ", k=rnd.randint(0, 70)))
-        assert lcs_length(a, b) == bf.lcs(a, b)
-        assert indel_ratio_text(a, b) == indel_ratio_text(b, a)
+    texts = ["".join(rnd.choices("ABC 1Ñ\0", k=rnd.choice([0, 3, 20, 63, 64, 65, 128, 150]))) for _ in range(800)]
+    a, b = texts[:400], texts[400:]
+    assert lcs_lengths(a, b).tolist() == [bf.lcs(x, y) for x, y in zip(a, b)]
+    assert indel_ratios(a, b) == indel_ratios(b, a)
+    assert indel_ratios([], []) == [] and indel_ratios(["", None], ["", "a"]) == [100.0, None]
+
 
 
 # ---- parsing helpers ----------------------------------------------------------------------------

@@ -24,18 +24,14 @@ def frame(sf_dir, name):
 
 
 def rows_in_order(sf_dir, name) -> list[dict]:
-    """Rows as dicts in file order, keeping null apart from NaN (pandas would merge them)."""
+    """Rows as dicts in file order."""
     import pyarrow.parquet as pq
     return pq.read_table(os.path.join(sf_dir, f"{name}.parquet")).to_pylist()
 
 
 def same(a, b) -> bool:
-    """Equality where null equals only null and NaN equals only NaN."""
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float) and math.isnan(a):
-        return math.isnan(b)
-    return a == b
+    """Equality where null and NaN both mean a missing value."""
+    return clean(a) == clean(b)
 
 
 def clean(v):

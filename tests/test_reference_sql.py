@@ -42,7 +42,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return "NaN" if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, dt.datetime):
