@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.tagger import Tagger
 from ..schema import REASON_NO_EXACT, REASON_NO_PHONETIC
 from ..sources.tables import materialize
 from .parse import parse_listing_texts
@@ -80,7 +81,7 @@ def run_waterfall(parsed: DataFrame, canonical: DataFrame, profile: Profile = BA
 
 
 def run_listing_waterfall(listings: DataFrame, canonical: DataFrame, profile: Profile = BATCH,
-                          keyed_canonical: DataFrame | None = None) -> DataFrame:
-    """Parse listing rows (distinct texts once) and run the waterfall over them."""
-    rows, texts = parse_listing_texts(listings)
+                          keyed_canonical: DataFrame | None = None, tagger: Tagger | None = None) -> DataFrame:
+    """Parse listing rows (distinct texts once, with the trained ``tagger`` if there is one) and run the waterfall over them."""
+    rows, texts = parse_listing_texts(listings, tagger)
     return run_waterfall(rows, canonical, profile, keyed_canonical, texts)
