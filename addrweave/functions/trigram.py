@@ -143,7 +143,8 @@ def _run_similarity_udf(a_sets: pa.Array, b_lists: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.FloatType())
-def _word_similarity_udf(a: pa.Array, b: pa.Array) -> pa.Array:
+def word_similarity_udf(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Word similarity of pairs of texts."""
     distinct = a.dictionary_encode()
     sets = pa.array([list(dict.fromkeys(t)) for t in trigrams_of(distinct.dictionary).to_pylist()], pa.list_(pa.string()))
     return pa.array(run_similarities(sets.take(distinct.indices), trigrams_of(b)))
@@ -157,7 +158,7 @@ def word_similarity_of(a_set: Column, b_list: Column) -> Column:
 def word_similarity(a: Column, b: Column) -> Column:
     """Word similarity of text ``a`` within text ``b`` (float32); 0 where one is null."""
     # The function gets the texts themselves: Spark can't hand it parts that other columns compute as well.
-    return _word_similarity_udf(a, b)
+    return word_similarity_udf(a, b)
 
 
 def confidence(sim: Column, wsim: Column) -> Column:
