@@ -2,6 +2,9 @@
 
 A few blocks hold most pairs: a building with hundreds of units, or a street written without house
 numbers. Each block is cut into parts by its size on one side; the other side meets every part.
+
+Where a block is so large that even its pairs are too many, ``alike_in_blocks`` forms only those that share a
+trigram that is rare in the block.
 """
 
 from __future__ import annotations
@@ -9,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.trigram import set_similarity, trigram_set
+from .set_join import similar_sets
+
 # Rows of the left side in one part of a block.
 PART_ROWS = 200
+# Texts of the right side in a block from which on pairs are formed by rare trigrams.
+CROWDED = 1000
 
 
 def block_pairs(left: DataFrame, right: DataFrame, text: str, block: str = "block", rows: int = PART_ROWS) -> DataFrame:
@@ -22,3 +30,23 @@ def block_pairs(left: DataFrame, right: DataFrame, text: str, block: str = "bloc
     dealt = left.join(parts, block).withColumn("_part", F.pmod(F.hash(text), "_parts")).drop("_parts")
     met = right.join(parts, block).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
     return dealt.join(met, [block, "_part"]).drop("_part")
+
+
+def alike_in_blocks(left: DataFrame, right: DataFrame, above: float, a: str, b: str, crowded: int = CROWDED) -> DataFrame:
+    """(a, b, similarity): texts of the same block with a trigram similarity over ``above``, each pair once.
+
+    ``left`` has distinct texts ``a`` and their ``block``, ``right`` those of ``b``.
+    """
+    full = right.groupBy("block").count().where(F.col("count") > crowded).select("block")
+    few = left, right
+    found = None
+    if not full.isEmpty():
+        few = [side.join(full, "block", "left_anti") for side in few]
+        many = [side.join(full, "block", "left_semi").withColumn("tokens", trigram_set(F.col(text))) for side, text in ((left, a), (right, b))]
+        found = similar_sets(*many, above, a, b, "block")
+    sets = [side.withColumn(name, trigram_set(F.col(text))) for side, text, name in zip(few, (a, b), ("a_set", "b_set"))]
+    # Jaccard can not exceed min/max of the set sizes: a cheap exact bound checked before the
+    # set intersection (kept slightly loose so float rounding never drops a true candidate).
+    size_ok = F.least(F.size("a_set"), F.size("b_set")) > F.lit(above - 1e-6) * F.greatest(F.size("a_set"), F.size("b_set"))
+    pairs = block_pairs(*sets, a).where(size_ok).select(a, b, set_similarity(F.col("a_set"), F.col("b_set")).alias("similarity"))
+    return (pairs if found is None else pairs.unionByName(found)).where(F.col("similarity").cast("double") > F.lit(above))

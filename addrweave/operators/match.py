@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.phonetic import metaphone, soundex_full
-from ..functions.trigram import confidence, set_similarity, trigram_list, trigram_set, word_similarity_of
+from ..functions.trigram import confidence, word_similarity
 from ..functions.text import truthy
 from ..sources.tables import spread
 from ..schema import EXACT, FUZZY, PHONETIC
-from .candidates import block_pairs
+from .candidates import alike_in_blocks
 from .partners import best_partners
 
 BLOCK_LEN = 10
@@ -71,27 +71,11 @@ def match_exact(keys: DataFrame, canonical: DataFrame) -> DataFrame:
                     F.lit(EXACT).alias("match_type"), F.lit(1.0).alias("confidence_score")))
 
 
-def canonical_texts(canonical: DataFrame) -> DataFrame:
-    """Distinct canonical texts with lowest id, block key and trigram set and list."""
-    return (spread(exact_index(canonical), "address")
-            .select("address", "address_id", block_key(F.col("address")).alias("block"),
-                    trigram_set(F.col("address")).alias("c_set"), trigram_list(F.col("address")).alias("c_list")))
-
-
 def fuzzy_candidates(keys: DataFrame, canonical: DataFrame, sim_min: float) -> DataFrame:
-    """Pairs (n, canonical text) in the same block with trigram similarity above ``sim_min``.
-
-    Each pair of a block is formed once; a bound on the sizes comes before the exact score.
-    """
-    k = spread(keys, "n").select("n", block_key(F.col("n")).alias("block"), trigram_set(F.col("n")).alias("t_set"))
-    pairs = block_pairs(k, canonical_texts(canonical), "n").drop("block")
-    # Jaccard can not exceed min/max of the set sizes: a cheap exact bound checked before the
-    # set intersection (kept slightly loose so float rounding never drops a true candidate).
-    size_ok = (F.least(F.size("t_set"), F.size("c_set"))
-               > F.lit(sim_min - 1e-6) * F.greatest(F.size("t_set"), F.size("c_set")))
-    return (pairs.where(size_ok)
-            .withColumn("similarity", set_similarity(F.col("t_set"), F.col("c_set")))
-            .where(F.col("similarity").cast("double") > F.lit(sim_min)))
+    """Pairs (n, address, address_id, similarity) in the same block with trigram similarity above ``sim_min``."""
+    asked = spread(keys, "n").select("n", block_key(F.col("n")).alias("block"))
+    known = spread(exact_index(canonical), "address")
+    return alike_in_blocks(asked, known.select("address", block_key(F.col("address")).alias("block")), sim_min, "n", "address").join(known, "address")
 
 
 def best_by(df: DataFrame, key: str, score: str, payload: list[str]) -> DataFrame:
@@ -108,7 +92,7 @@ def match_fuzzy(keys: DataFrame, canonical: DataFrame, profile: Profile = BATCH)
     """Fuzzy tier over prefix blocks."""
     cands = spread(fuzzy_candidates(keys, canonical, profile.sim_min), "n")
     scored = cands.withColumn(
-        "conf", confidence(F.col("similarity"), word_similarity_of(F.col("t_set"), F.col("c_list"))))
+        "conf", confidence(F.col("similarity"), word_similarity(F.col("n"), F.col("address"))))
     best = best_by(scored, "n", "conf", ["address_id", "address", "conf"]).where(F.col("conf") >= profile.conf_min)
     conf = F.col("conf") if profile.round_digits is None else F.round(F.col("conf"), profile.round_digits)
     return best.select("n", F.col("address_id").alias("matched_address_id"), F.col("address").alias("matched_address"),

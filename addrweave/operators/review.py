@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.trigram import confidence, word_similarity_of
+from ..functions.trigram import confidence, word_similarity
 from ..sources.tables import materialize
 from .match import BATCH, Profile, best_by, fuzzy_candidates
 
@@ -29,7 +29,7 @@ def fuzzy_close_calls(keys: DataFrame, canonical: DataFrame, profile: Profile =
     cands = fuzzy_candidates(keys, canonical, profile.sim_min)
     scored = materialize(
         cands.select("n", "address_id", "address",
-                     confidence(F.col("similarity"), word_similarity_of(F.col("t_set"), F.col("c_list"))).alias("conf")),
+                     confidence(F.col("similarity"), word_similarity(F.col("n"), F.col("address"))).alias("conf")),
         "fuzzy_scores")
     best = best_by(scored, "n", "conf", ["address_id", "address", "conf"]).where(F.col("conf") >= profile.conf_min)
     others = scored.join(best.select("n", F.col("address_id").alias("_best_id")), "n").where(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from addrweave.functions.address import parse_address
 from addrweave.functions.phonetic import metaphone, soundex_full
 from addrweave.functions.trigram import similarity, trigram_set, word_similarity
+from addrweave.operators.candidates import alike_in_blocks
 from addrweave.operators.set_join import similar_sets
 from addrweave.plans.sql import run_query, search_address, search_addresses
 
@@ -32,6 +33,15 @@ def test_similar_sets_are_all_pairs(spark, least):
     assert sorted((r.a, r.b) for r in grouped) == sorted(p for p in want if p[0][:1] == p[1][:1])
 
 
+@pytest.mark.parametrize("crowded", [0, 2, 1000])
+def test_crowded_blocks_give_the_same_pairs(spark, crowded):
+    texts = [f"{n} {street} ST APT {u}" for n in (1, 2) for street in ("MARLOW", "HARBOR") for u in range(12)] + ["", "1 MARLOW"]
+    left, right = (spark.createDataFrame([(t, t[:3]) for t in texts], f"{n} string, block string") for n in "ab")
+    found = alike_in_blocks(left, right, 0.7, "a", "b", crowded).collect()
+    want = {(x, y): s for x in texts for y in texts if x[:3] == y[:3] and float(s := bf.similarity(x, y)) > 0.7}
+    assert len(found) == len(want) and {(r.a, r.b): r.similarity for r in found} == want
+
+
 def test_functions_in_sql(spark, small_dir):
     texts = [("12 N Marlow St", "12 MARLOWE Street Apt 3B"), ("", "Zoë ave"), ("a", None), ("it's \\d", "#4")]
     table = spark.createDataFrame(texts, "a string, b string")
