@@ -45,6 +45,19 @@ class Profile:
     round_digits: int | None = None  # fuzzy confidence rounding (lookups round to 2)
 
 
+@dataclass
+class TierMatches:
+    """Match sets of the three tiers, each keyed by distinct normalised text ``n``."""
+
+    keys: DataFrame
+    exact: DataFrame
+    fuzzy: DataFrame
+    phonetic: DataFrame
+
+    def all(self) -> DataFrame:
+        return self.exact.unionByName(self.fuzzy).unionByName(self.phonetic)
+
+
 BATCH = Profile()
 # Single-address lookups take looser fuzzy candidates (0.7 * 0.8) and round the score.
 LOOKUP = Profile(sim_min=0.7 * 0.8, round_digits=2)
@@ -90,8 +103,12 @@ def best_by(df: DataFrame, key: str, score: str, payload: list[str]) -> DataFram
 
 def match_fuzzy(keys: DataFrame, canonical: DataFrame, profile: Profile = BATCH) -> DataFrame:
     """Fuzzy tier over prefix blocks."""
-    cands = spread(fuzzy_candidates(keys, canonical, profile.sim_min), "n")
-    scored = cands.withColumn(
+    return best_fuzzy(spread(fuzzy_candidates(keys, canonical, profile.sim_min), "n"), profile)
+
+
+def best_fuzzy(candidates: DataFrame, profile: Profile) -> DataFrame:
+    """The accepted match of each text among its candidates (n, address, address_id, similarity)."""
+    scored = candidates.withColumn(
         "conf", confidence(F.col("similarity"), word_similarity(F.col("n"), F.col("address"))))
     best = best_by(scored, "n", "conf", ["address_id", "address", "conf"]).where(F.col("conf") >= profile.conf_min)
     conf = F.col("conf") if profile.round_digits is None else F.round(F.col("conf"), profile.round_digits)
@@ -125,6 +142,11 @@ def match_phonetic(keys: DataFrame, keyed_canonical: DataFrame, profile: Profile
     offered = (keyed_canonical.where(F.col("address").isNotNull())
                .select("address", "address_id", F.explode(phonetic_keys(F.col("metaphone_key"), F.col("soundex_key"))).alias("key"))
                .groupBy("key", "address").agg(F.min("address_id").alias("rank")))
-    return best_partners(asked, offered, profile.ratio_min).select(
+    return phonetic_matches(best_partners(asked, offered, profile.ratio_min), profile)
+
+
+def phonetic_matches(partners: DataFrame, profile: Profile) -> DataFrame:
+    """Partners (n, address, rank: the lowest id of the address) as matches."""
+    return partners.select(
         "n", F.col("rank").alias("matched_address_id"), F.col("address").alias("matched_address"),
         F.lit(PHONETIC).alias("match_type"), F.lit(profile.phonetic_confidence).alias("confidence_score"))

@@ -12,8 +12,6 @@ it and the phonetic tier refuses it); otherwise 'no phonetic match found'.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +19,12 @@ from ..functions.tagger import Tagger
 from ..schema import REASON_NO_EXACT, REASON_NO_PHONETIC
 from ..sources.tables import materialize
 from .parse import parse_listing_texts
-from .match import BATCH, MATCH_FIELDS, Profile, fill_phonetic_keys, match_exact, match_fuzzy, match_phonetic
+from .match import BATCH, MATCH_FIELDS, Profile, TierMatches, fill_phonetic_keys, match_exact, match_fuzzy, match_phonetic
+from .match_index import MatchIndex, match_with_index
 
 RESULT_COLUMNS = ["matched_address_id", "matched_address", "match_type", "confidence_score", "unmatch_reason"]
 
 
-@dataclass
-class TierMatches:
-    """Match sets of the three tiers, each keyed by distinct normalised text ``n``."""
-
-    keys: DataFrame
-    exact: DataFrame
-    fuzzy: DataFrame
-    phonetic: DataFrame
-
-    def all(self) -> DataFrame:
-        return self.exact.unionByName(self.fuzzy).unionByName(self.phonetic)
-
-
 def distinct_keys(parsed: DataFrame, col: str = "normalized_address") -> DataFrame:
     """Distinct non-empty normalised texts as column ``n`` (partially aggregated before the shuffle)."""
     return parsed.where(F.col(col).isNotNull() & (F.col(col) != "")).select(F.col(col).alias("n")).distinct()
@@ -69,19 +55,21 @@ def attach_matches(parsed: DataFrame, matches: DataFrame, col: str = "normalized
     return j.withColumn("unmatch_reason", reason)
 
 
-def run_waterfall(parsed: DataFrame, canonical: DataFrame, profile: Profile = BATCH,
-                  keyed_canonical: DataFrame | None = None, texts: DataFrame | None = None) -> DataFrame:
+def run_waterfall(parsed: DataFrame, canonical: DataFrame | None = None, profile: Profile = BATCH, keyed_canonical: DataFrame | None = None,
+                  texts: DataFrame | None = None, index: MatchIndex | None = None) -> DataFrame:
     """Every parsed listing with ``matched_address_id``, ``match_type``, ``confidence_score``, ``unmatch_reason``.
 
     ``texts`` is the parsed distinct-text table when the caller has it (``parse_listing_texts``);
-    the tiers then read their distinct texts from it instead of from the listing rows.
+    the tiers then read their distinct texts from it instead of from the listing rows. With a stored ``index``
+    the canonical list itself is not read.
     """
-    tiers = match_keys(distinct_keys(texts if texts is not None else parsed), canonical, profile, keyed_canonical)
+    keys = distinct_keys(texts if texts is not None else parsed)
+    tiers = match_keys(keys, canonical, profile, keyed_canonical) if index is None else match_with_index(keys, index, profile)
     return attach_matches(parsed, tiers.all())
 
 
-def run_listing_waterfall(listings: DataFrame, canonical: DataFrame, profile: Profile = BATCH,
-                          keyed_canonical: DataFrame | None = None, tagger: Tagger | None = None) -> DataFrame:
+def run_listing_waterfall(listings: DataFrame, canonical: DataFrame | None = None, profile: Profile = BATCH,
+                          keyed_canonical: DataFrame | None = None, tagger: Tagger | None = None, index: MatchIndex | None = None) -> DataFrame:
     """Parse listing rows (distinct texts once, with the trained ``tagger`` if there is one) and run the waterfall over them."""
     rows, texts = parse_listing_texts(listings, tagger)
-    return run_waterfall(rows, canonical, profile, keyed_canonical, texts)
+    return run_waterfall(rows, canonical, profile, keyed_canonical, texts, index)

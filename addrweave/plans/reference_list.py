@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.phonetic import metaphone, soundex_full
 from ..operators import profiles
+from ..operators.match_index import refresh_index
 from ..schema import CANONICAL_SCHEMA
+from ..session import run_dir
 from ..sources.tables import POS, read_parquet, table_path
 from .matching import canonical
 
@@ -39,6 +41,15 @@ def canonical_duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFra
     return profiles.duplicate_addresses(canonical(spark, data_dir))
 
 
+def build_match_index(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Each distinct canonical address with its lowest id, block, trigrams and phonetic keys, stored for matching.
+
+    Called again with the same ``run``, it brings the stored index up to date with the list as it is then. Lookup streams
+    keep such an index; batches take one as ``operators.lookup.answer(..., index=...)``.
+    """
+    return refresh_index(spark, canonical(spark, data_dir), run_dir(spark, "match_index", run)).addresses
+
+
 def canonical_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 5000) -> DataFrame:
     """One page of the list ordered by address_id."""
     return profiles.page(canonical(spark, data_dir), offset, size)

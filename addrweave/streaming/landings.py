@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..operators.delta import DELTA_VIEW
-from ..operators.match import fill_phonetic_keys
+from ..operators.match_index import refresh_index
 from ..operators.order import first_per_key
 from ..operators.waterfall import run_listing_waterfall
 from ..schema import DELTA_SCHEMA, LISTING_NAMES
@@ -58,7 +58,8 @@ def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str
     known = f"{out}/loaded_ids"
     if loaded_ids is not None and stored(spark, known) is None:
         loaded_ids.select("id").write.mode("overwrite").parquet(known)
-    keyed = fill_phonetic_keys(canonical).persist()
+    with temporary_tables(spark):
+        index = refresh_index(spark, canonical, f"{out}/index")
     schema_probe = spark.createDataFrame([], "id string")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -68,11 +69,10 @@ def stream_match_landings(spark: SparkSession, canonical: DataFrame, source: str
         new = _first_landed(batch, done)
         typed = ingest.type_listings(new.select(*LISTING_NAMES, "source_file"))
         with temporary_tables(spark):
-            matched = run_listing_waterfall(typed, canonical, keyed_canonical=keyed)
+            matched = run_listing_waterfall(typed, index=index)
             write_batch(matched.select("id", "source_file", "normalized_address", "matched_address_id", "match_type",
                                        "confidence_score", "unmatch_reason"), results, batch_id)
 
     stream = read_stream(spark, source, DELTA_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    keyed.unpersist()
     return spark.read.parquet(results).drop("batch")

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from ..functions.dates import instant_as_wall_clock, wall_clock_as_instant
 from ..functions.text import strip_ws
 from ..operators.lookup import answer, request_object, response_json, validate_requests
-from ..operators.match import LOOKUP, fill_phonetic_keys
+from ..operators.match import LOOKUP
+from ..operators.match_index import refresh_index
 from ..schema import REQUEST_SCHEMA, RESPONSE_SCHEMA
 from ..sources.tables import temporary_tables
 from .common import read_sink, read_stream, run_available, write_batch
@@ -91,22 +92,23 @@ def stream_lookups(spark: SparkSession, source: str, canonical: DataFrame, out:
                    max_files: int | None = None) -> DataFrame:
     """Answer each request once as it arrives: validate, parse, lookup waterfall, status code.
 
-    Each micro-batch writes its answer rows and the JSON response bodies (``out/responses``).
+    Each micro-batch writes its answer rows and the JSON response bodies (``out/responses``). All of them read the
+    match index in ``out/index``, which is brought up to date with the canonical list when the stream starts.
     """
     answers = f"{out}/answers"
-    keyed = fill_phonetic_keys(canonical).persist()
+    with temporary_tables(spark):
+        index = refresh_index(spark, canonical, f"{out}/index")
     answer_schema = T.StructType([T.StructField("request_id", T.StringType())])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         seen = read_sink(spark, answers, answer_schema, exclude_batch=batch_id).select("request_id")
         fresh = batch.join(seen, "request_id", "left_anti")
         with temporary_tables(spark):
-            write_batch(answer(validate_requests(fresh), canonical, LOOKUP, keyed), answers, batch_id)
+            write_batch(answer(validate_requests(fresh), None, LOOKUP, index=index), answers, batch_id)
         write_batch(response_json(spark.read.parquet(f"{answers}/batch={batch_id}")), f"{out}/responses", batch_id)
 
     stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
     run_available(stream.writeStream.foreachBatch(per_batch), f"{out}/checkpoint_answers")
-    keyed.unpersist()
     return spark.read.parquet(answers).drop("batch")
 
 
