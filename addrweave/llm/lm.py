@@ -1,12 +1,16 @@
-"""Log-probability of texts under an n-gram language model that is trained here.
+"""Log-probability of texts under a weighted backoff automaton that is trained here.
 
 The chance of a word after a history mixes what followed that history with the chance after the next
 shorter one: (n(history word) + SMOOTHING * shorter chance) / (n(history) + SMOOTHING). Every n-gram of the
 training texts counts, however rare, so the counts grow with the corpus and are never in one place.
 
+As an automaton: histories that occur in training are states. A state has an arc for each word that followed it, with
+the log of that word's chance, and a failure arc to the next shorter history, with the log of the weight that the shorter one has
+for words that never followed. One walk over a text from left to right carries the state and adds up what its arcs weigh.
+
 Texts are dealt into blocks. Each block lists its n-grams once, as sorted codes cut into ranges;
 each range adds up the counts of all blocks and answers every block with the totals of its own n-grams,
-and with the number of words and tokens in the range.
+and with the number of words and tokens in the range. From these a block builds the part of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -79,13 +83,44 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, size // 8).T).view("<u8").ravel()
 
 
-def _chances(counts: np.ndarray, place: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of each token by itself and after its history, from the counts of the n-grams that end there."""
-    alone = chance = (counts[0] + 1) / room
-    for n in range(1, len(counts)):
-        before = np.concatenate([[0], counts[n - 1, :-1]])
-        chance = np.where(place >= n, (counts[n] + SMOOTHING * chance) / (before + SMOOTHING), chance)
-    return alone, chance
+class _Automaton:
+    """The states and arcs that the texts of a block can reach.
+
+    An n-gram is the arc from the history before its last word, and the state that the walk is in after it. ``grams``: the number of the n-gram of each length that
+    ends at each token; ``counts``: how often each n-gram occurs in the training texts; ``room``: what the counts of single words are divided by.
+    """
+
+    def __init__(self, grams: np.ndarray, place: np.ndarray, counts: np.ndarray, room: int):
+        self.grams, self.known = grams, counts > 0
+        self.failure = np.log10(SMOOTHING / (counts + SMOOTHING))
+        chance = np.zeros(len(counts))
+        chance[grams[0]] = (counts[grams[0]] + 1) / room
+        for n in range(1, len(grams)):
+            ends = np.flatnonzero(place >= n)
+            history = counts[grams[n - 1, ends - 1]]
+            chance[grams[n, ends]] = (counts[grams[n, ends]] + SMOOTHING * chance[grams[n - 1, ends]]) / (history + SMOOTHING)
+        self.weight = np.log10(chance)
+
+    def walk(self, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Log-probability of each text, whose tokens start at ``first``; all texts take a step at a time."""
+        order = np.argsort(-sizes, kind="stable")
+        first, longest = first[order], len(self.grams) - 1
+        walking = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")  # texts that have a token at each step
+        total = np.zeros(len(sizes))
+        depth = np.zeros(len(sizes), np.int64)  # words in the history that the state stands for
+        for step, texts in enumerate(walking):
+            token, now = first[:texts] + step, depth[:texts]
+            arc = self.grams[now, token]
+            while (stuck := np.flatnonzero((now > 0) & ~self.known[arc])).size:
+                total[stuck] += self.failure[self.grams[now[stuck] - 1, token[stuck] - 1]]
+                now[stuck] -= 1
+                arc[stuck] = self.grams[now[stuck], token[stuck]]
+            total[:texts] += self.weight[arc]
+            # A word that training doesn't have leads back to the empty history.
+            now[:] = np.where(self.known[arc], np.minimum(now + 1, longest), 0)
+        out = np.empty(len(sizes))
+        out[order] = total
+        return out
 
 
 def scored(docs: DataFrame, learnt: Column | None = None, key: str = "doc_id", text: str = "text",
@@ -128,14 +163,14 @@ def scored(docs: DataFrame, learnt: Column | None = None, key: str = "doc_id", t
 
     def score_block(group: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, place, grams = _grams(group["text"], order)
-        _, at = np.unique(grams, return_inverse=True)
-        sums = np.concatenate([_unpacked(c.as_py()) for c in answers.sort_by("range")["counts"]])
-        counts = sums[at.reshape(grams.shape)].astype(np.float64)
+        grams = np.unique(grams, return_inverse=True)[1].reshape(grams.shape)
+        counts = np.concatenate([_unpacked(c.as_py()) for c in answers.sort_by("range")["counts"]]).astype(np.float64)
         total = sum(answers["tokens"].to_pylist())
         room = total + sum(answers["words"].to_pylist()) + 1
         first = np.cumsum(sizes) - sizes
-        base, score = (np.add.reduceat(np.log10(chance), first) for chance in _chances(counts, place, room))
-        return pa.table({"key": group["key"], "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), first)),
+        words = counts[grams[0]]
+        base, score = np.add.reduceat(np.log10((words + 1) / room), first), _Automaton(grams, place, counts, room).walk(first, sizes)
+        return pa.table({"key": group["key"], "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(np.add.reduceat((words > 0).astype(np.int64), first)),
                          "train_tokens": pa.array(np.full(len(sizes), total), pa.int64()), "base_score": pa.array(base), "score": pa.array(score)})
 
     answers = (dealt.applyInArrow(list_grams, "range long, block long, steps binary, counts binary")
