@@ -3,10 +3,9 @@
 Two models of the characters of a URL are trained, one on accepted and one on rejected URLs. They see all of
 it but the host suffix and the start of the path that a rule names, and both sides weigh the same under each
 rule: else the models would learn the rules and not how a bad URL looks. They are
-smoothed Markov models of variable order: a history of up to five characters counts where it makes up
-at least ``share`` of all positions, which bounds the number of histories, and each history is smoothed
-with the next shorter one. A URL's score is the mean difference of both log-likelihoods over its
-characters; the limit is the one that tells the training URLs apart best.
+smoothed Markov models of variable order: a history of up to five characters counts from ``SEEN``
+occurrences on, however large the table, and each history is smoothed with the next shorter one. A URL's score is
+the mean difference of both log-likelihoods over its characters; the limit is the one that tells the training URLs apart best.
 
 Everything runs as joins and aggregates. Characters outside the alphabet count as one more character.
 """
@@ -22,7 +21,7 @@ from ..sources.tables import materialize
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789.-_/?=&%#:~"
 OTHER, START = "*", "^"
-ORDER, SHARE, SMOOTHING = 5, 1e-4, 4.0
+ORDER, SEEN, SMOOTHING = 5, 2, 4.0
 #: Scores are put into bins of this width to find the limit.
 BIN = 0.01
 
@@ -97,24 +96,23 @@ def _suffix(history: str, length: int) -> Column:
     return F.right(F.col(history), F.lit(length)) if length else F.lit("")
 
 
-def train(examples: DataFrame, share: float = SHARE) -> DataFrame:
-    """(history, weights) from ``examples`` (spelled, accepted, weight).
+def train(examples: DataFrame, seen: int = SEEN) -> DataFrame:
+    """(history, char, weight) from ``examples`` (spelled, accepted, weight).
 
-    ``weights``: for each character, log P(character | history) among accepted URLs less that among
-    rejected ones. Each length has 1 / share histories at most. Without examples there are no rows.
+    ``weight``: log P(character | history) among accepted URLs less that among rejected ones, for histories that occur
+    ``seen`` times or more. Without examples there are no rows.
     """
     chars = F.array(*map(F.lit, [*ALPHABET, OTHER]))
     size = len(ALPHABET) + 1
     counts = materialize(_positions(examples).groupBy("history", "char").agg(
         F.sum(F.when(F.col("accepted"), F.col("weight")).otherwise(0.0)).alias("yes"),
-        F.sum(F.when(F.col("accepted"), 0.0).otherwise(F.col("weight"))).alias("no")), "urls")
-    total = counts.agg(F.sum(F.col("yes") + F.col("no"))).first()[0] or 0
+        F.sum(F.when(F.col("accepted"), 0.0).otherwise(F.col("weight"))).alias("no"), F.count("*").alias("n")), "urls")
     levels, shorter = None, None
     for length in range(ORDER + 1):
-        grouped = (counts.groupBy(_suffix("history", length).alias("history"), "char").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+        grouped = (counts.groupBy(_suffix("history", length).alias("history"), "char").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.sum("n").alias("n"))
                    .groupBy("history").agg(F.map_from_entries(F.collect_list(F.struct("char", F.struct("yes", "no")))).alias("seen"),
-                                           F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-                   .where(F.col("yes") + F.col("no") >= share * total))
+                                           F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.sum("n").alias("n"))
+                   .where(F.col("n") >= seen))
         if shorter is None:
             even = F.array_repeat(F.lit(1.0 / size), size)
             grouped = grouped.withColumn("p_yes", even).withColumn("p_no", even)
@@ -134,15 +132,16 @@ def train(examples: DataFrame, share: float = SHARE) -> DataFrame:
 
 def scores(urls: DataFrame, model: DataFrame) -> DataFrame:
     """(key, score) of each row of ``urls`` (key, spelled); an empty URL has no row."""
-    rows = _positions(urls)
-    found = []
+    places = _positions(urls).select("key", "history", "char")
+    # Each character is looked up once with all that can stand before it.
+    rows, found = places.select("history", "char").distinct(), []
     for length in range(ORDER, -1, -1):
-        # The model's size is bounded by its share, so it can go to every task.
-        known = F.broadcast(model.where(F.length("history") == length).select(
-            F.col("history").alias(f"_h{length}"), F.col("char").alias(f"_c{length}"), F.col("weight").alias(f"_w{length}")))
+        known = model.where(F.length("history") == length).select(
+            F.col("history").alias(f"_h{length}"), F.col("char").alias(f"_c{length}"), F.col("weight").alias(f"_w{length}"))
         rows = rows.join(known, (_suffix("history", length) == F.col(f"_h{length}")) & (F.col("char") == F.col(f"_c{length}")), "left")
         found.append(F.col(f"_w{length}"))
-    return rows.groupBy("key").agg(F.avg(F.coalesce(*found, F.lit(0.0))).alias("score"))
+    weights = rows.select("history", "char", F.coalesce(*found, F.lit(0.0)).alias("weight"))
+    return places.join(weights, ["history", "char"]).groupBy("key").agg(F.avg("weight").alias("score"))
 
 
 def limit(scored: DataFrame) -> float:

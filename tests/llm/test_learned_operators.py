@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -68,6 +70,37 @@ def test_url_rules_and_model(spark):
     assert url_filter.judged(pages.where("false")).count() == 0
 
 
+def test_url_scores_are_those_of_plain_python(spark):
+    """Models of single characters and histories up to the longest, counted by hand; all URLs are made up."""
+    urls = {1: ("shop/a1", True), 2: ("shop/b2", True), 3: ("buy-pills", False), 4: ("my-pills/a", False), 5: ("shop*", None)}
+    rows = spark.createDataFrame([(k, u, a, 1.0) for k, (u, a) in urls.items()], "key long, spelled string, accepted boolean, weight double")
+    model = url_filter.train(rows.where("accepted is not null"))
+    got = {r.key: r.score for r in url_filter.scores(rows.select("key", "spelled"), model).collect()}
+    padded = {k: "^" * url_filter.ORDER + u for k, (u, _) in urls.items()}
+    counts = {side: Counter(p[i - n : i + 1] for k, p in padded.items() if urls[k][1] is side for i in range(url_filter.ORDER, len(p)) for n in range(url_filter.ORDER + 1))
+              for side in (True, False)}
+    histories = {side: Counter() for side in counts}
+    for side, grams in counts.items():
+        for gram, n in grams.items():
+            histories[side][gram[:-1]] += n
+
+    def chance(side, history, char):
+        if len(history) == 0:
+            shorter = 1 / (len(url_filter.ALPHABET) + 1)
+        else:
+            shorter = chance(side, history[1:], char)
+        return (counts[side][history + char] + url_filter.SMOOTHING * shorter) / (histories[side][history] + url_filter.SMOOTHING)
+
+    for key, (url, _) in urls.items():
+        total = 0.0
+        for i, char in enumerate(url):
+            history = padded[key][i : i + url_filter.ORDER]
+            while history and histories[True][history] + histories[False][history] < url_filter.SEEN:
+                history = history[1:]
+            total += math.log(chance(True, history, char) / chance(False, history, char))
+        assert got[key] == pytest.approx(total / len(url))
+
+
 def test_url_model_sees_the_registered_domain(spark):
     # All hosts are made up.
     pages = spark.range(400).selectExpr("id as page_id", "concat('http://', if(id % 4 = 0, 'cheap-pills', 'garden-club'), id % 9, '.com/x') as url").union(
