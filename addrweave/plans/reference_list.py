@@ -79,7 +79,7 @@ def canonical_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of near-duplicate canonical texts."""
-    return profiles.address_clusters(spark, canonical(spark, data_dir), 0.7)
+    return profiles.address_clusters(canonical(spark, data_dir), 0.7)
 
 
 def soundex_similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

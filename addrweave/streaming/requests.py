@@ -67,23 +67,27 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 def stream_request_windows(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Distinct requests per five-minute arrival window and validity, with a three-hour watermark.
 
-    Redeliveries are dropped with state bounded by the watermark; each micro-batch
-    writes the windows it changed, and the result is the last count of every window.
+    Redeliveries are dropped with state bounded by the watermark. A window is appended to ``out/finished_windows`` once, when the
+    watermark has passed it. Those of the last hours are still open when the stream stops; they are counted from the stored requests.
     """
-    updates = f"{out}/window_updates"
-    stream = read_stream(spark, source, REQUEST_SCHEMA, max_files)
-    # Event time must be a TIMESTAMP: the stored wall clock is read as UTC and converted back below.
-    counted = (stream.withColumn("_event", wall_clock_as_instant("received_at"))
-               .withWatermark("_event", WATERMARK)
-               .dropDuplicates(["request_id", "_event"])
-               .withColumn("valid", valid_body(F.col("body")))
-               .groupBy(F.window("_event", WINDOW), "valid")
-               .agg(F.count(F.lit(1)).alias("requests")))
-    flat = counted.select(F.col("window.start").alias("_ws"), F.col("window.end").alias("_we"),
-                          "valid", "requests")
-    run_available(flat.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch(b, updates, i)), f"{out}/checkpoint_windows")
-    return latest_per_key(spark.read.parquet(updates), ["_ws", "valid"]).select(
+    finished = f"{out}/finished_windows"
+
+    def requests_in(rows: DataFrame) -> DataFrame:
+        # Event time must be a TIMESTAMP: the stored wall clock is read as UTC and converted back below.
+        return rows.select("request_id", valid_body(F.col("body")).alias("valid"), wall_clock_as_instant("received_at").alias("_event"))
+
+    def flat(counted: DataFrame) -> DataFrame:
+        return counted.select(F.col("window.start").alias("_ws"), F.col("window.end").alias("_we"), "valid", "requests")
+
+    counted = (requests_in(read_stream(spark, source, REQUEST_SCHEMA, max_files)).withWatermark("_event", WATERMARK)
+               .dropDuplicates(["request_id", "_event"]).groupBy(F.window("_event", WINDOW), "valid").agg(F.count(F.lit(1)).alias("requests")))
+    run_available(flat(counted).writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch(b, finished, i)), f"{out}/checkpoint_windows")
+    done = spark.read.parquet(finished).drop("batch")
+    # One row: where the finished windows end.
+    end = done.agg(F.coalesce(F.max("_we"), F.timestamp_seconds(F.lit(0))).alias("_end"))
+    stored_requests = requests_in(spark.read.schema(REQUEST_SCHEMA).parquet(source)).join(F.broadcast(end), F.col("_event") >= F.col("_end"))
+    still_open = flat(stored_requests.groupBy(F.window("_event", WINDOW), "valid").agg(F.count_distinct("request_id").alias("requests")))
+    return done.unionByName(still_open).select(
         instant_as_wall_clock("_ws").alias("window_start"), instant_as_wall_clock("_we").alias("window_end"), "valid",
         F.col("requests").cast("bigint"))
 

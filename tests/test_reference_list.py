@@ -8,6 +8,7 @@ import bruteforce as bf
 import pyarrow.parquet as pq
 import pytest
 
+from addrweave.operators import profiles
 from addrweave.plans import reference_list as C
 
 
@@ -92,3 +93,11 @@ def test_soundex_similar(spark, small_dir):
 def _neg(s: str):
     """Sort key that orders texts in reverse binary order (so max picks the smallest text)."""
     return tuple(-ord(c) for c in s) + (1,)
+
+
+def test_pages_of_any_depth(spark):
+    rows = [(i * i * 7 - 50, f"{i} MARLOW ST", None, None) for i in range(400)]
+    table = spark.createDataFrame(rows, "address_id long, address string, metaphone_key string, soundex_key string")
+    for offset, size in ((0, 5), (0, 1000), (137, 60), (395, 50), (399, 1), (400, 5), (10, 0)):
+        assert [tuple(r) for r in profiles.page(table, offset, size).collect()] == rows[offset : offset + size]
+    assert profiles.page(table.limit(0)).count() == 0
