@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions._ship import by_value
+from ..operators.components import connected_components
 from ..sources.tables import materialize
-from .components import connected_components
 
 by_value(__name__)
 
