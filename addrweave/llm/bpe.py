@@ -4,7 +4,7 @@ Merging follows a segment tree over the ranks of adjacent pairs. Each leaf holds
 pair that starts at its symbol, each inner node the smaller of its two children, so the root names
 the leftmost pair of lowest rank. A merge changes three leaves and the paths above them; it ends
 when no leaf holds a known pair. Many words of similar length are merged side by side, one tree
-per row of an array.
+per row of an array; the few that take longest go on one by one.
 
 Token ids travel as packed little-endian unsigned 32-bit integers in a binary column, the form in
 which training jobs store them.
@@ -34,6 +34,8 @@ REMEMBERED_WORDS = 400_000
 #: Symbols merged side by side, and characters of text split into words at a time.
 BATCH_SYMBOLS = 1 << 18
 BATCH_CHARS = 2_000_000
+#: With this many words left, or fewer, each is merged alone: calls on short arrays cost more than they do.
+FEW_WORDS = 24
 # White space as the tokenizer's patterns see it; str.split() also splits at the four separators.
 UNICODE_WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -61,6 +63,8 @@ class WordBpe:
         order = np.argsort(keys, kind="stable")
         self.pairs, self.ranks = keys[order], order.astype(np.int64)
         self.made = np.array([vocab[a + b] for a, b in merges], np.int64)
+        # The same as plain numbers, for words that are merged alone.
+        self.rank_of, self.made_by = dict(zip(keys.tolist(), range(len(keys)))), self.made.tolist()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in (vocab | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
@@ -94,7 +98,7 @@ class WordBpe:
             low, high = 1 << level, 2 << level
             tree[:, low:high] = np.minimum(tree[:, 2 * low : 2 * high : 2], tree[:, 2 * low + 1 : 2 * high : 2])
         row = np.flatnonzero(tree[:, 1] < NO_PAIR)
-        while len(row):
+        while len(row) > FEW_WORDS:
             root = tree[row, 1]
             at, made = root & (width - 1), self.made[root >> shift]
             gone = after[row, at]
@@ -111,8 +115,36 @@ class WordBpe:
                     node = node >> 1
                     tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
             row = row[tree[row, 1] < NO_PAIR]
+        for r in row:
+            symbols[r] = self._merge_alone(*(a[r].tolist() for a in (symbols, before, after, tree)))
         return symbols[:, :-1]
 
+    def _merge_alone(self, symbols: list[int], before: list[int], after: list[int], tree: list[int]) -> list[int]:
+        """Go on with one row of ``_merge``, in plain integers, to its end."""
+        width, none = len(symbols) - 1, int(NO_PAIR)
+        shift = width.bit_length() - 1
+
+        def put(at: int, left: int, right: int) -> None:
+            """New pair at a leaf; the path above it changes as far as the smaller child does."""
+            rank = self.rank_of.get(left << 20 | right) if left >= 0 and right >= 0 else None
+            node, value = width + at, none if rank is None else rank << shift | at
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1]) if node > 1 else value
+                node >>= 1
+
+        while tree[1] < none:
+            at, made = tree[1] & (width - 1), self.made_by[tree[1] >> shift]
+            gone, left = after[at], before[at]
+            right = after[gone]
+            symbols[at], symbols[gone] = made, -1
+            after[at], before[right] = right, at
+            put(gone, -1, -1)
+            put(at, made, symbols[right])
+            if left != width:
+                put(left, symbols[left], made)
+        return symbols
+
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of each piece of text between white space and punctuation."""
         out: list[bytes] = [b""] * len(pieces)
