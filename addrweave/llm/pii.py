@@ -40,6 +40,8 @@ CREDIBLE, SEEDS = 0.65, 5
 TAKEN_OVER = 0.5
 #: Lengths summed up together, which keeps running sums fast in texts with very many matches.
 RUN = 64
+#: Characters of the blocks in which a text is read from the middle.
+BLOCK = 4096
 
 
 def _let(value: Column, use) -> Column:
@@ -47,21 +49,31 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _running(numbers: Column) -> Column:
-    """Running sums of an array of long."""
-
-    def short(part: Column) -> Column:
-        return F.aggregate(part, F.array().cast("array<bigint>"),
-                           lambda sums, x: F.concat(sums, F.array(x + F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)))))
+def _running(numbers: Column, join=lambda a, b: a + b) -> Column:
+    """Running sums of an array of long, or what ``join`` makes of it instead; 0 must change nothing."""
+    longer = lambda done, x: F.concat(done, F.array(join(x, F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)))))
+    short = lambda part: F.aggregate(part, F.array().cast("array<bigint>"), longer)
 
     def whole(x: Column) -> Column:
         parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / RUN).cast("int")), lambda i: short(F.slice(x, i * RUN + 1, RUN)))
         return _let(parts, lambda p: _let(short(F.transform(p, lambda s: F.element_at(s, -1))), lambda before: F.flatten(
-            F.transform(p, lambda s, i: F.transform(s, lambda v: v + F.coalesce(F.get(before, i - 1), F.lit(0)))))))
+            F.transform(p, lambda s, i: F.transform(s, lambda v: join(v, F.coalesce(F.get(before, i - 1), F.lit(0))))))))
 
     return F.when(F.size(numbers) > 0, _let(numbers, whole)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _below(numbers: Column, limit: Column) -> Column:
+    """How many of the sorted ``numbers`` are below ``limit``, by halving."""
+
+    def halve(r: Column, _: Column) -> Column:
+        middle = F.shiftright(r["low"] + r["high"], 1)
+        more = F.get(numbers, middle) < limit
+        return F.struct(F.when(more, middle + 1).otherwise(r["low"]).alias("low"), F.when(more, r["high"]).otherwise(middle).alias("high"))
+
+    steps = F.sequence(F.lit(1), F.length(F.bin(F.size(numbers))))
+    return F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(numbers).alias("high")), halve, lambda r: r["low"])
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap, as (start, end, word, gap); gap: the text since the last one."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -127,7 +139,10 @@ def _instances(text: Column, seeds: Column) -> Column:
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["word"].alias("word"),
                         before.alias("before"), _shape(m["word"]).alias("shape"), kind.alias("kind"))
 
-    others = F.filter(_matches(text, INSTANCE), lambda m: ~F.exists(seeds, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+    # An instance meets no seed if as many seeds end before it as start before its end.
+    starts, ends = (F.sort_array(F.transform(seeds, lambda s: s[c])) for c in ("start", "end"))
+    apart = lambda a, b: F.filter(_matches(text, INSTANCE), lambda m: _below(a, m["end"]) == _below(b, m["start"] + 1))
+    others = _let(starts, lambda a: _let(ends, lambda b: apart(a, b)))
     return F.concat(F.transform(seeds, lambda s: instance(s, s["before"], s["kind"])),
                     F.transform(others, lambda m: instance(m, _before(m["gap"]), F.lit(None).cast("int"))))
 
@@ -184,15 +199,24 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters from ``start`` to ``end`` of a text cut into ``blocks``; never reads the text from its beginning."""
+    first, last = (F.floor(x / BLOCK).cast("int") for x in (start, end))
+    head = F.substring(F.get(blocks, first), (start % BLOCK + 1).cast("int"), F.least(end - start, F.lit(BLOCK)).cast("int"))
+    tail = F.coalesce(F.substring(F.get(blocks, last), F.lit(1), (end % BLOCK).cast("int")), F.lit(""))
+    return F.when(first == last, F.coalesce(head, F.lit(""))).otherwise(
+        F.concat(head, F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), tail))
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with the name of its kind in brackets in place of each span; overlapping ones count as one."""
     kinds = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+    reached = _running(F.transform(spans, lambda s: s["end"].cast("long")), F.greatest)
 
-    def put(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        piece = F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(kinds, s["kind"]))
-        return F.struct(F.when(new, piece).otherwise(done["text"]).alias("text"), F.greatest(done["at"], s["end"].cast("int")).alias("at"))
+    def put(blocks: Column, reach: Column) -> Column:
+        since = F.transform(spans, lambda s, i: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), F.coalesce(F.get(reach, i - 1), F.lit(0)).alias("at")))
+        pieces = F.transform(F.filter(since, lambda s: s["start"] >= s["at"]), lambda s: F.concat(_between(blocks, s["at"], s["start"]), F.get(kinds, s["kind"])))
+        return F.array_join(F.concat(pieces, F.array(_between(blocks, F.element_at(reach, -1), F.length(text)))), "")
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, put, lambda done: F.concat(
-        done["text"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _let(blocks, lambda b: _let(reached, lambda r: put(b, r)))).otherwise(text)
