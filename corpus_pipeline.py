@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrweave.llm import mixing, pii, quality_model, simhash
@@ -29,15 +29,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document whole, its text, and a key made of its id and text: ids may be null or repeated."""
-    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "text", "source")
+    """Each document whole, its text, and a key of two hashes of its id and text: ids may be null or repeated."""
+    key = F.struct(F.xxhash64("doc_id", "text").alias("first"), F.xxhash64("text", "doc_id").alias("second"))
+    return docs.select(F.struct("*").alias("doc"), key.alias("key"), "text", "source")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies, the same one in every run."""
-    rows = _keyed(docs)
-    kept = simhash.near_duplicates(rows, "key").where("key = component_id").select("key").distinct()
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+    rows = _keyed(docs).withColumn("node", F.col("key")["first"])
+    kept = simhash.near_duplicates(rows, "node").where("node = component_id").select("node").distinct()
+    return rows.join(kept, "node", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -53,11 +54,21 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, rounded to whole documents; those not taken go."""
-    rows = _keyed(docs)
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mixing.mixed(rows, "key").where("taken > 0").groupBy("key").agg(F.max(copies).alias("copies")).where("copies > 0")
-    return rows.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    """Each document as often as the mix of sources takes it; those not taken go.
+
+    What the mix takes of a document beyond whole ones adds up within its source, and as many of these
+    documents, by key, go in whole as come closest to that sum: a source misses its target by half a document at most.
+    """
+    rows = _keyed(docs).withColumn("place", F.struct("source", "key"))
+    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
+    taken = materialize(mixing.mixed(rows, "place").where("taken > 0").groupBy("place").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+                        .select("place", "size", whole.alias("copies"), (F.col("taken") % F.col("size")).alias("rest")), "taken")
+    # Only the ends of each shard's share are cut, a few documents in thousands.
+    source = Window.partitionBy("place.source")
+    filled = F.sum("size").over(source.orderBy("place.key").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
+    cut = taken.where("rest > 0").select("place", (F.col("copies") + (filled <= F.sum("rest").over(source)).cast("int")).alias("copies"))
+    copies = taken.where("rest = 0").select("place", "copies").union(cut).where("copies > 0").select("place.key", "copies")
+    return rows.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -59,6 +59,19 @@ def test_mix_repeats_whole_documents(spark, docs):
     assert mixed.columns == docs.columns and got and max(got.values()) <= 3 and not {None, ""} & set(got)
 
 
+def test_sources_of_long_documents_reach_their_targets(spark):
+    rnd = random.Random(5)
+    rows = [(i, " ".join([f"w{i}"] * rnd.choice([40, 900, 4000])), s) for i, s in enumerate(["a"] * 4 + ["b"] * 30 + [None] * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = Counter()
+    for r in P.mix_sources(spark, docs, "").collect():
+        words[r.source] += len(r.text.split())
+    targets = {docs_source: target for docs_source, target in mixing.mixed(docs).join(docs, "doc_id").select("source", "target").distinct().collect()}
+    for source, target in targets.items():
+        longest = max(len(t.split()) for _, t, s in rows if s == source)
+        assert abs(words[source] - target) <= longest / 2 + 2 * mixing.BLOCK_WORDS
+
+
 def test_all_stages(spark, docs, tmp_path):
     junk = spark.range(200, 260).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("$$ %% ## "), 30), F.col("id")).alias("text"), F.lit("a").alias("source"))
     labels = junk.select("doc_id", F.lit(0).alias("quality")).union(docs.where("doc_id < 60").select("doc_id", F.lit(1)).distinct())
