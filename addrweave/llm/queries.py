@@ -55,25 +55,38 @@ def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     return lm.scored(docs, ~apart).select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-#: Words by which the toxic documents are told into two kinds for training.
-NAME_CALLING = ("idiot", "moron", "loser", "clown", "scum")
-CONTEMPT = ("stupid", "worthless", "pathetic", "disgusting", "trash")
+#: From this chance on a text counts as toxic.
+TOXIC = 0.4
+
+
+def _toxicity(docs: DataFrame, labels: DataFrame) -> Column:
+    """Chances that a text has insults, has several and is toxic, as learned from the labelled documents."""
+    examples = toxicity.with_insults(labelled_sample(docs, labels.select("doc_id", "toxic"), toxicity.SAMPLE_ROWS))
+    return toxicity.toxicity_scores(toxicity.fit(examples, ["insulting", "abusive", "toxic"]), "text")
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Probabilities that every text calls names, shows contempt and is toxic, in this order of the chain."""
+    """Chance that every text is toxic, and those that it has insults and has several, which come before it in the chain."""
     docs = _documents(spark, tables)
-    labels = spark.read.parquet(table_path(tables, "labels")).select("doc_id", "toxic")
-    examples = labelled_sample(docs, labels, toxicity.SAMPLE_ROWS)
+    chances = docs.select("doc_id", _toxicity(docs, spark.read.parquet(table_path(tables, "labels"))).alias("p"))
+    return chances.select("doc_id", F.col("p")[2].alias("score"), (F.col("p")[2] >= TOXIC).cast("int").alias("predicted"),
+                          F.col("p")[0].alias("insulting"), F.col("p")[1].alias("abusive"))
 
-    def told_by(words: tuple[str, ...]) -> Column:
-        return F.col("toxic") * F.coalesce(F.lower("text").rlike(rf"\b({'|'.join(words)})\b"), F.lit(False)).cast("int")
 
-    examples = examples.withColumns({"name_calling": told_by(NAME_CALLING), "contempt": told_by(CONTEMPT)})
-    chain = toxicity.fit(examples, ["name_calling", "contempt", "toxic"])
-    chances = docs.select("doc_id", toxicity.toxicity_scores(chain, "text").alias("p"))
-    return chances.select("doc_id", F.col("p")[2].alias("score"), (F.col("p")[2] >= 0.4).cast("int").alias("predicted"),
-                          F.col("p")[0].alias("name_calling"), F.col("p")[1].alias("contempt"))
+def toxicity_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of toxic documents per source and language, to review a source before it enters the mix.
+
+    Labels count where they say 0 or 1. All other documents are judged by their text; null and blank ones aren't toxic.
+    """
+    docs = _documents(spark, tables)
+    labels = spark.read.parquet(table_path(tables, "labels")).where("toxic in (0, 1)").select("doc_id", "toxic")
+    judged = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)) & (_toxicity(docs, labels)[2] >= TOXIC)
+    told = docs.select("doc_id", "source", "lang").join(labels, "doc_id")
+    rest = docs.join(labels, "doc_id", "left_anti").select("source", "lang", F.lit(None).cast("int").alias("label"), judged.cast("int").alias("found"))
+    rows = told.select("source", "lang", F.col("toxic").cast("int").alias("label"), F.col("toxic").cast("int").alias("found")).union(rest)
+    return (rows.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.count("label").alias("labelled"),
+                                               F.coalesce(F.sum("label"), F.lit(0)).alias("labelled_toxic"), F.sum("found").alias("toxic"))
+            .withColumn("toxic_share", F.col("toxic") / F.col("documents")))
 
 
 def quality_scored_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,8 @@ by_value(__name__)
 #: Labelled rows that the models are fitted to and words they look at, at most.
 SAMPLE_ROWS, WORDS = 10_000, 200
 FOLDS, STEPS, PENALTY = 5, 12, 1.0
+#: A word is an insult if so many examples have it and this share of them is toxic; a text with so many insults is abusive.
+INSULT_DOCS, INSULT_SHARE, HEAPED = 5, 0.9, 3
 LETTERS = r"[^\W\d_]+"
 #: Letters of a stem, and how many different words of one stem are told apart.
 STEM, FORMS = 4, 4
@@ -85,6 +87,21 @@ class ToxicityChain:
         return rows[:, given:]
 
 
+def with_insults(examples: DataFrame, toxic: str = "toxic") -> DataFrame:
+    """``examples`` (key, text, ``toxic``) with 0/1 columns ``insulting`` and ``abusive``: toxic texts with one insult or more, and with ``HEAPED``.
+
+    Insults are the words of any language that ``INSULT_DOCS`` examples or more have, nearly all of them toxic.
+    """
+    mark = F.coalesce(F.col(toxic).cast("int"), F.lit(0))
+    words = examples.select("key", mark.alias("mark"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
+    insults = words.groupBy("word").agg(F.count("*").alias("df"), F.sum("mark").alias("hits")).where(
+        (F.col("df") >= INSULT_DOCS) & (F.col("hits") >= INSULT_SHARE * F.col("df"))).select("word")
+    # All of this is as small as the examples.
+    counts = words.join(insults, "word").groupBy("key").agg(F.count_distinct("word").alias("_insults"))
+    has = lambda n: (mark * F.coalesce(F.col("_insults") >= n, F.lit(False)).cast("int"))
+    return examples.join(counts, "key", "left").withColumns({"insulting": has(1), "abusive": has(HEAPED)}).drop("_insults")
+
+
 def fit(examples: DataFrame, categories: list[str], words: int = WORDS) -> ToxicityChain:
     """Chain over the 0/1 columns ``categories`` of ``examples``, a bounded table that also has key and text.
 
