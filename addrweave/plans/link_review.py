@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_mdy
+from ..functions.text import is_blank, strip_ws
 from ..operators.order import first_per_key
 from ..sources.tables import POS, table_path
 from .matching import canonical, raw_listings
@@ -104,3 +105,20 @@ def address_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("matched_address_id", F.row_number().over(order).cast("bigint").alias("seq"), "transaction_id", "list_date", "price",
                     F.lag("price").over(order).alias("previous_price"))
             .withColumn("price_change", F.col("price") - F.col("previous_price")))
+
+
+def households_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households whose home is on the market: active listings linked to it in the current run, and since when it is listed.
+
+    A link names one household but means the home, so it counts for all households at the same address and zip.
+    Rows without an address or zip stand for themselves.
+    """
+    placed = ~is_blank(F.col("address")) & ~is_blank(F.col("zip"))
+    home = {"_address": F.when(placed, F.lower(strip_ws(F.col("address")))).otherwise(""), "_zip": F.when(placed, F.col("zip")).otherwise(""),
+            "_alone": F.when(placed, F.lit(-1)).otherwise(F.col("address_id"))}
+    households = canonical(spark, data_dir).select("address_id", "hhid", "homeownercd", *[c.alias(n) for n, c in home.items()])
+    active = _first_listings(spark, data_dir, "status", parse_mdy(F.col("list_date")).alias("listed")).where(F.lower(strip_ws(F.col("status"))) == "active")
+    # Counted per home before they meet its households, of which a large building has many.
+    homes = (_current_links(spark, data_dir).select("transaction_id", F.col("matched_address_id").alias("address_id")).join(active, "transaction_id")
+             .join(households.drop("hhid", "homeownercd"), "address_id").groupBy(*home).agg(F.count("*").alias("listings"), F.min("listed").alias("listed_since")))
+    return households.join(homes, list(home)).select("address_id", "hhid", "homeownercd", "listings", "listed_since")

@@ -11,12 +11,14 @@ from ..operators.match import BATCH, LOOKUP, match_exact, match_fuzzy
 from ..operators.order import running_max_before
 from ..operators import analytics
 from ..operators.parse import PARSED_COLUMNS, needs_parse, parse_listing_texts, parse_listings as parse_rows
+from ..operators import versions
 from ..operators.refresh import refresh_matches
 from ..operators.reports import final_output, unmatched_report
 from ..operators.waterfall import attach_matches, distinct_keys, match_keys, run_listing_waterfall, run_waterfall
 from ..schema import (DELTA_SCHEMA, EXACT, FUZZY, LISTING_NAMES, PHONETIC, REASON_EMPTY, REASON_NO_EXACT,
                       REASON_NO_PHONETIC, REQUEST_SCHEMA)
 from ..session import run_dir
+from ..sources.bucketed import BUCKET, read_buckets, store_changes
 from ..sources.tables import POS, materialize, read_parquet, stored, table_path, temporary_tables, write_csv, write_table
 from .matching import canonical, loaded_listings, raw_listings, waterfall_result
 
@@ -170,8 +172,8 @@ def merge_delta_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_matches_after_updates(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stored matches after listings landed again with other addresses, or the canonical list changed.
 
-    Only listings whose match could change are matched again; the result is that of a full run. The match table
-    and the canonical list it was made with are stored. Called again with the same ``run``, the job compares
+    Only listings whose match could change are matched again, and only buckets of the match table with a change
+    are written; the result is that of a full run. The match table and the canonical list it was made with are stored. Called again with the same ``run``, the job compares
     both with the tables as they are then; a new run starts with the matches of the loaded listings.
     """
     out = run_dir(spark, "refreshed_matches", run)
@@ -179,18 +181,37 @@ def refresh_matches_after_updates(spark: SparkSession, data_dir: str, run: str |
     can = canonical(spark, data_dir)
     if stored(spark, matches) is None or stored(spark, addresses) is None:
         with temporary_tables(spark):
-            write_table(waterfall_result(spark, data_dir), matches)
+            store_changes(waterfall_result(spark, data_dir), matches, "id")
         write_table(can, addresses)
     with temporary_tables(spark):
         latest = ingest.type_listings(dl.latest_versions(raw_listings(spark, data_dir), raw_delta(spark, data_dir)))
-        result = refresh_matches(spark.read.parquet(matches), latest, spark.read.parquet(addresses), can)
-        write_table(materialize(result, "staging"), matches)
+        result = refresh_matches(read_buckets(spark, matches, "id").drop(BUCKET), latest, spark.read.parquet(addresses), can)
+        store_changes(result, matches, "id")
     # Last: after a stop before this line, the next call finds the same changes once more.
     write_table(can, addresses)
-    return spark.read.parquet(matches).select(
+    return read_buckets(spark, matches, "id").select(
         "id", "normalized_address", "matched_address_id", "match_type", "confidence_score", "unmatch_reason")
 
 
+def listing_versions(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Every version of a listing with the time it held, from the loaded records and all that landed later.
+
+    The first call of a ``run`` writes the version table of all landing files but the newest; each call then
+    applies the newest one to the stored table.
+    """
+    out = run_dir(spark, "listing_versions", run)
+    landed = versions.landed_records(raw_delta(spark, data_dir))
+    newest = landed.agg(F.max("source_file")).first()[0]
+    is_newest = F.col("source_file").eqNullSafe(F.lit(newest))
+    with temporary_tables(spark):
+        if stored(spark, out) is None:
+            versions.write_versions(versions.loaded_records(raw_listings(spark, data_dir)).unionByName(landed.where(~is_newest)), out)
+        if newest is not None:
+            versions.apply_landing(landed.where(is_newest), out)
+    return read_buckets(spark, out, "id").where("version is not null").select(
+        "id", "version", "source_file", "valid_from", "valid_to", "status", "price", "address_line_1")
+
+
 def landing_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: listings it newly applied, matched per tier, and unmatched by reason.
 

@@ -64,3 +64,15 @@ def test_distance_and_history(spark, tables):
     got = [tuple(r) for r in V.address_listing_history(spark, folder).orderBy("seq").collect()]
     assert got == [(1, 1, "near", dt.date(2024, 1, 9), 3.0, None, None), (1, 2, "far", dt.date(2024, 2, 1), 5.0, 3.0, 2.0),
                    (1, 3, "nan", dt.date(2024, 3, 1), None, 5.0, None)]
+
+
+def test_households_on_market(spark, tables):
+    canonical = [dict(address_id=1, address="1 A ST", zip="1", hhid="h1"), dict(address_id=2, address="\u00a01 a st\t", zip="1", hhid="h2"),
+                 dict(address_id=3, address="1 A ST", zip="2"), dict(address_id=4, address=None, zip="1"), dict(address_id=5, address=None, zip="1")]
+    listings = [dict(id="a", status=" Active\u00a0", list_date="02/01/2024"), dict(id="b", status="active", list_date="1/9/2024"),
+                dict(id="c", status="sold", list_date="1/1/2020"), dict(id="c", status="active"), dict(id="d", status="ACTIVE", list_date="13/45/2024")]
+    rows = [("current", "a", 1, "exact", 1.0)] * 2 + [("current", "b", 2, "exact", 1.0), ("current", "c", 3, "exact", 1.0), ("current", "d", 4, "exact", 1.0),
+            ("candidate", "a", 5, "exact", 1.0)]
+    folder = tables(match_result=rows, listing=listings, canonical_address=canonical)
+    got = sorted(map(tuple, V.households_on_market(spark, folder).collect()))
+    assert got == [(1, "h1", None, 2, dt.date(2024, 1, 9)), (2, "h2", None, 2, dt.date(2024, 1, 9)), (4, None, None, 1, None)]
