@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from addrweave.llm import ann, quality_model, toxicity, url_filter
+from addrweave.llm import ann, quality_model, queries, toxicity, url_filter
 from addrweave.llm.text import labelled_sample
 
 
@@ -110,3 +110,22 @@ def test_url_model_sees_the_registered_domain(spark):
     assert got[900].score < got[901].score
     seen = spark.createDataFrame([("https://www.Shop.example.com/de/a?b=1#c",), ("http://shop.com/es/a",), ("none",)], "url string")
     assert [r[0] for r in seen.select(url_filter.spelled_out(F.col("url"))).collect()] == ["www.shop/a?b=1#c", "shop.com/es/a", ""]
+
+
+def test_toxic_share_by_source_and_language(spark, tmp_path):
+    # Made-up insults of two languages; a third of the documents has no label.
+    rnd = random.Random(9)
+    insults = {"en": ["blorph", "snarg"], "de": ["knurzel", "wampfel"]}
+    rows = [(i, made_up_text(rnd, insults[lang] if i % 5 == 0 else []), lang, None if i % 2 else "s") for i in range(300) for lang in [["en", "de"][i % 3 % 2]]]
+    docs = spark.createDataFrame([*rows, (900, None, None, "s"), (901, " ", None, "s")], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 5 == 0)) for i in range(200)] + [(250, None), (5000, 1)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {(r.source, r.lang): tuple(r)[2:] for r in queries.toxicity_by_source(spark, str(tmp_path)).collect()}
+    want = {(None, None): None, ("s", None): (2, 0, 0, 0, 0.0)}
+    for source, lang in {(r[3], r[2]) for r in rows}:
+        ids = [r[0] for r in rows if (r[3], r[2]) == (source, lang)]
+        toxic = sum(i % 5 == 0 for i in ids)
+        want[source, lang] = (len(ids), sum(i < 200 for i in ids), sum(i < 200 and i % 5 == 0 for i in ids), toxic, toxic / len(ids))
+    del want[None, None]
+    assert got == want
