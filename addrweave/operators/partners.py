@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.indel import indel_ratio, ratio_upper_bound
 from ..sources.tables import materialize, spread
-from .candidates import block_pairs
+from .pairs import block_pairs
 
 # Ratios at which partners are looked for before the least ratio accepted.
 CLOSE = (90.0, 80.0)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import bruteforce as bf
 import pytest
 from pyspark.sql import functions as F
 
 from addrweave.functions.phonetic import metaphone
-from addrweave.operators.candidates import CROWDED
+from addrweave.operators import match
+from addrweave.operators.candidates import CROWDED, alike_in_blocks
 from addrweave.operators.match import BATCH, LOOKUP, match_fuzzy
 from addrweave.operators.parse import parse_listings
 from addrweave.operators.waterfall import attach_matches, distinct_keys, match_keys, run_waterfall
@@ -146,12 +149,14 @@ def test_fuzzy_close_calls_against_all_pairs(spark, small_tables):
     assert got == want
 
 
-def test_fuzzy_matches_in_a_block_of_over_a_thousand_addresses(spark):
-    # Made-up building with so many units that candidates are found by rare trigrams.
+@pytest.mark.parametrize("crowded", [1000, CROWDED])
+def test_fuzzy_matches_in_a_block_of_over_a_thousand_addresses(spark, monkeypatch, crowded):
+    # Made-up building with so many units that, with the lower limit, candidates are found by rare trigrams.
+    monkeypatch.setattr(match, "alike_in_blocks", partial(alike_in_blocks, crowded=crowded))
     units = [f"{floor}{letter}" for floor in range(100, 155) for letter in "ABCDEFGHIJKLMNOPQRST"]
     canonical_rows = [(i, f"100 MARLOW HARBOR AVE APT {u}", None, None) for i, u in enumerate(units)]
     texts = ["100 MARLOW HARBER AVE APT 123C", "100 MARLOW HARBOR AV APT 154T", "100 MARLOW"]
     got = match_fuzzy(spark.createDataFrame([(t,) for t in texts], "n string"), spark.createDataFrame(canonical_rows, CANON)).collect()
     want = {t: m for t, m in expected(spark, texts, canonical_rows).items() if m[1] == FUZZY}
-    assert len(canonical_rows) > CROWDED and len(want) == 2
+    assert len(canonical_rows) > 1000 and len(want) == 2
     assert {r.n: (r.matched_address_id, r.match_type, r.confidence_score) for r in got} == want
