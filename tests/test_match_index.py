@@ -63,3 +63,10 @@ def test_a_batch_neither_prepares_nor_moves_the_list(spark, small_dir, tmp_path)
     # Only the asked text is dealt out; the stored side is read bucket by bucket.
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
     assert match_with_index(keys.select("n"), index).all().count() <= 1
+
+
+def test_an_index_of_other_columns_is_built_anew(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "index")
+    spark.createDataFrame([("0123456789ab", 8)], "version string, buckets int").write.parquet(f"{folder}/current")
+    assert open_index(spark, folder) is None
+    assert refresh_index(spark, canonical(spark, small_dir), folder).sounds.where("_a_print_2 is null").isEmpty()

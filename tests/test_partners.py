@@ -6,8 +6,9 @@ import random
 
 import bruteforce as bf
 import pytest
+from pyspark.sql import functions as F
 
-from addrweave.operators.partners import best_partners
+from addrweave.operators.partners import best_partners, may_reach, with_char_print
 
 
 @pytest.mark.parametrize("itself", [True, False])
@@ -23,3 +24,16 @@ def test_best_partners_equal_all_pairs(spark, itself):
         if near and -min(near)[0] >= 70:
             want[a] = min(near)[1]
     assert {r.n: r.address for r in best_partners(rows, offered, 70.0, itself=itself).collect()} == want
+
+
+def test_filter_keeps_near_texts_and_few_others(spark):
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choice("ABDEFGHILMNORSTUVWY") for _ in range(rnd.randrange(5, 9)))
+    texts = sorted({f"{rnd.randrange(2, 9)} {word()} {word()} ST APT {rnd.randrange(1, 40)}" for _ in range(150)})
+    texts += [t[:6] + t[8:] for t in texts[:50]]  # made up for the test: misspelt addresses
+    rows = spark.createDataFrame([(t,) for t in texts], "n string")
+    asked = with_char_print(rows, "n", "_n_print").withColumn("_n_size", F.length("n"))
+    offered = with_char_print(rows.withColumnRenamed("n", "address"), "address", "_a_print").withColumn("_a_size", F.length("address"))
+    kept = {tuple(r) for r in asked.crossJoin(offered).where(may_reach(80.0)).select("n", "address").collect()}
+    near = {(a, b) for a in texts for b in texts if bf.indel_ratio(a, b) >= 80}
+    assert near <= kept and len(kept) < len(texts) ** 2 / 10
