@@ -20,7 +20,7 @@ from .pairs import block_pairs
 # Ratios at which partners are looked for before the least ratio accepted.
 CLOSE = (90.0, 80.0)
 # Texts of one key compared in one part; pairs are only filtered there, so parts may be large.
-PART_ROWS = 2000
+PART_ROWS = 10_000
 
 
 def with_char_print(df: DataFrame, text: str, out: str) -> DataFrame:
