@@ -1,9 +1,11 @@
 """The most similar partner of each text among the texts that share a phonetic key, by Indel ratio.
 
 A phonetic key has few values, so most pairs that share one are far apart. Scoring them all would waste
-nearly all of the work: a text with a close partner never needs its distant ones. Close partners are
-looked for first, where a cheap bound on shared characters rules out almost every pair. Only texts
-without one are compared again at the next lower ratio, so the result is the same as scoring all pairs.
+nearly all of the work, and so would moving them: their number grows with the square of a key's texts. So the texts of
+a key are brought together, in parts where there are many, and each task keeps only the best partner of each text.
+
+``partners_by_print`` does the same for few texts and a stored table that stays where it is. Close partners are looked
+for first there, and only texts without one are compared again at the next lower ratio.
 """
 
 from __future__ import annotations
@@ -12,15 +14,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.best_partner import best_in_groups
 from ..functions.indel import indel_ratio
-from ..sources.tables import materialize, spread
-from .pairs import block_pairs
+from ..sources.tables import materialize, shuffle_partitions, spread
 
 # Ratios at which partners are looked for before the least ratio accepted.
 CLOSE = (90.0, 80.0)
-# Texts of one key compared in one part; pairs are only filtered there, so parts may be large.
-PART_ROWS = 10_000
+# Rows of a side in one part of a key, and rows that are handed over together.
+GROUP_ROWS, BATCH_ROWS = 10_000, 100_000
 
 
 def with_char_print(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -50,25 +53,43 @@ def may_reach(ratio: float) -> Column:
     return (F.abs(F.col("_n_size") - F.col("_a_size")) <= most) & (apart <= most)
 
 
-def _parted(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    return block_pairs(asked, offered, "n", "key", PART_ROWS)
+def _divided(asked: DataFrame, offered: DataFrame, rows: int) -> list[DataFrame]:
+    """Both sides with ``group``: texts of one key, in parts of some ``rows`` rows, so that each part of one side meets each of the other."""
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias(name))
+
+    counts = parts(asked, "_n_parts").join(parts(offered, "_a_parts"), "key")
+    out = []
+    for side, text, own, other in ((asked, "n", "_n_part", "_a_part"), (offered, "address", "_a_part", "_n_part")):
+        dealt = (side.join(counts, "key").withColumn(own, F.pmod(F.hash(text), f"{own}s"))
+                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))))
+        out.append(dealt.withColumn("group", F.concat_ws(" ", "_n_part", "_a_part", "key")).drop("key", "_n_part", "_a_part", "_n_parts", "_a_parts"))
+    return out
 
 
-def best_partners(asked: DataFrame, offered: DataFrame, ratio_min: float, close: tuple[float, ...] = CLOSE,
-                  itself: bool = True) -> DataFrame:
+def best_partners(asked: DataFrame, offered: DataFrame, ratio_min: float, itself: bool = True, rows: int = GROUP_ROWS) -> DataFrame:
     """(n, address, rank, ratio): for each text of ``asked`` (n, key) its partner of ``offered`` (key, address, rank).
 
     The highest ratio of at least ``ratio_min`` wins, ties go to the smallest ``rank``. A text may have
     several keys, one per row. Without ``itself`` a text is no partner of its own.
+
+    Pairs are formed and compared within a task; only the best one of each text and key leaves it.
     """
-    asked = materialize(with_char_print(spread(asked, "n"), "n", "_n_print"), "asked")
-    offered = materialize(with_char_print(spread(offered, "address"), "address", "_a_print"), "offered")
-    return partners_by_print(asked, offered, ratio_min, close, itself)
+    asked, offered = materialize(asked.select("n", "key"), "asked"), materialize(offered.select("key", "address", "rank"), "offered")
+    # Batches of groups, so that small groups don't cost a call each and a batch stays small.
+    tasks = shuffle_partitions(asked.sparkSession)
+    batches = max(tasks, (asked.count() + offered.count()) // BATCH_ROWS)
+    sides = [side.withColumn("_batch", F.pmod(F.hash("group"), F.lit(batches))).repartition(tasks, "_batch").groupBy("_batch")
+             for side in _divided(asked, offered, rows)]
+    kinds = T.StructType([T.StructField("n", T.StringType()), offered.schema["address"], offered.schema["rank"], T.StructField("ratio", T.DoubleType())])
+    near = sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: best_in_groups(left, right, ratio_min, itself), kinds)
+    best = near.groupBy("n").agg(F.min(F.struct((-F.col("ratio")).alias("far"), "rank", "address")).alias("best"))
+    return materialize(best, "partners").select("n", "best.address", "best.rank", (-F.col("best.far")).alias("ratio"))
 
 
 def partners_by_print(asked: DataFrame, offered: DataFrame, ratio_min: float, close: tuple[float, ...] = CLOSE, itself: bool = True,
-                      together: Callable[[DataFrame, DataFrame], DataFrame] = _parted) -> DataFrame:
-    """The same for stored tables that have the character prints ``_n_print`` and ``_a_print``.
+                      together: Callable[[DataFrame, DataFrame], DataFrame] = lambda some, others: some.join(others, "key")) -> DataFrame:
+    """The same for few texts and a stored table: both have character prints, ``_n_print`` and ``_a_print``.
 
     ``together`` joins the two on their key.
     """

@@ -37,3 +37,20 @@ def test_filter_keeps_near_texts_and_few_others(spark):
     kept = {tuple(r) for r in asked.crossJoin(offered).where(may_reach(80.0)).select("n", "address").collect()}
     near = {(a, b) for a in texts for b in texts if bf.indel_ratio(a, b) >= 80}
     assert near <= kept and len(kept) < len(texts) ** 2 / 10
+
+
+@pytest.mark.parametrize("itself", [True, False])
+def test_large_keys_are_compared_in_parts(spark, itself):
+    rnd = random.Random(3)
+    # Made up for the test: addresses with misspelt copies, some over 64 characters, and an empty one.
+    texts = {f"{rnd.randrange(2, 9)} {''.join(rnd.choice('ABDELNORSTé') for _ in range(9))} ST" for _ in range(120)}
+    texts = sorted(texts | {t[:5] + t[6:] for t in list(texts)[:60]} | {t * 6 for t in list(texts)[:9]} | {""})
+    rows = spark.createDataFrame([(t, k) for t in texts for k in ("a", "b")], "n string, key string")
+    offered = rows.selectExpr("key", "n as address", "length(n) as rank")
+    want = {}
+    for a in texts:
+        near = [(-bf.indel_ratio(a, b), len(b), b) for b in texts if itself or a != b]
+        if -min(near)[0] >= 70:
+            want[a] = min(near)[2]
+    found = best_partners(rows, offered, 70.0, itself=itself, rows=50)
+    assert len(want) > 100 and {r.n: r.address for r in found.collect()} == want
