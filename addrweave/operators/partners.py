@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from ..functions.best_partner import best_in_groups
 from ..functions.indel import indel_ratio
-from ..sources.tables import materialize, shuffle_partitions, spread
+from ..sources.tables import materialize, spread
+from .groups import compare_in_groups
 
 # Ratios at which partners are looked for before the least ratio accepted.
 CLOSE = (90.0, 80.0)
@@ -53,20 +54,6 @@ def may_reach(ratio: float) -> Column:
     return (F.abs(F.col("_n_size") - F.col("_a_size")) <= most) & (apart <= most)
 
 
-def _divided(asked: DataFrame, offered: DataFrame, rows: int) -> list[DataFrame]:
-    """Both sides with ``group``: texts of one key, in parts of some ``rows`` rows, so that each part of one side meets each of the other."""
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias(name))
-
-    counts = parts(asked, "_n_parts").join(parts(offered, "_a_parts"), "key")
-    out = []
-    for side, text, own, other in ((asked, "n", "_n_part", "_a_part"), (offered, "address", "_a_part", "_n_part")):
-        dealt = (side.join(counts, "key").withColumn(own, F.pmod(F.hash(text), f"{own}s"))
-                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))))
-        out.append(dealt.withColumn("group", F.concat_ws(" ", "_n_part", "_a_part", "key")).drop("key", "_n_part", "_a_part", "_n_parts", "_a_parts"))
-    return out
-
-
 def best_partners(asked: DataFrame, offered: DataFrame, ratio_min: float, itself: bool = True, rows: int = GROUP_ROWS) -> DataFrame:
     """(n, address, rank, ratio): for each text of ``asked`` (n, key) its partner of ``offered`` (key, address, rank).
 
@@ -76,13 +63,8 @@ def best_partners(asked: DataFrame, offered: DataFrame, ratio_min: float, itself
     Pairs are formed and compared within a task; only the best one of each text and key leaves it.
     """
     asked, offered = materialize(asked.select("n", "key"), "asked"), materialize(offered.select("key", "address", "rank"), "offered")
-    # Batches of groups, so that small groups don't cost a call each and a batch stays small.
-    tasks = shuffle_partitions(asked.sparkSession)
-    batches = max(tasks, (asked.count() + offered.count()) // BATCH_ROWS)
-    sides = [side.withColumn("_batch", F.pmod(F.hash("group"), F.lit(batches))).repartition(tasks, "_batch").groupBy("_batch")
-             for side in _divided(asked, offered, rows)]
     kinds = T.StructType([T.StructField("n", T.StringType()), offered.schema["address"], offered.schema["rank"], T.StructField("ratio", T.DoubleType())])
-    near = sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: best_in_groups(left, right, ratio_min, itself), kinds)
+    near = compare_in_groups(asked, offered, "key", "n", "address", lambda left, right: best_in_groups(left, right, ratio_min, itself), kinds, rows, BATCH_ROWS)
     best = near.groupBy("n").agg(F.min(F.struct((-F.col("ratio")).alias("far"), "rank", "address")).alias("best"))
     return materialize(best, "partners").select("n", "best.address", "best.rank", (-F.col("best.far")).alias("ratio"))
 
