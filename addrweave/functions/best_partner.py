@@ -121,7 +121,7 @@ class Search:
             return
         i, j, apart = map(np.concatenate, zip(*self.waiting))
         self.waiting, self.pairs = [], 0
-        bound = 100 - 100 * apart / np.maximum(self.a.sizes[i] + self.b.sizes[j], 1) + 1e-6
+        bound = 100 - 100.0 * apart / np.maximum(self.a.sizes[i] + self.b.sizes[j], 1) + 1e-6
         above = np.inf
         for level in LEVELS:
             rows = np.flatnonzero((bound >= level) & (bound < above) & (bound >= self.ratio[i]))

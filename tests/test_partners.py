@@ -8,6 +8,7 @@ import bruteforce as bf
 import pytest
 from pyspark.sql import functions as F
 
+from addrweave.functions import best_partner
 from addrweave.operators.partners import best_partners, may_reach, with_char_print
 
 
@@ -54,3 +55,13 @@ def test_large_keys_are_compared_in_parts(spark, itself):
             want[a] = min(near)[2]
     found = best_partners(rows, offered, 70.0, itself=itself, rows=50)
     assert len(want) > 100 and {r.n: r.address for r in found.collect()} == want
+
+
+def test_only_pairs_that_can_still_win_are_scored(monkeypatch):
+    scored, lengths = [], best_partner.common_lengths
+    monkeypatch.setattr(best_partner, "common_lengths", lambda a, b, i, j, *rest: scored.extend(b.texts[x] for x in j) or lengths(a, b, i, j, *rest))
+    search = best_partner.Search(["10 OAK AVE"], ["10 ASH AVE", "10 ELM AVE", "10 FIR AVE", "12 OAK AVE"], 70.0, True)
+    search.compare(slice(0, 1), slice(0, 4))
+    search.settle()
+    assert search.partner.tolist() == [3] and search.ratio.tolist() == [90.0]
+    assert scored == ["12 OAK AVE"]
