soundex_similar_addresses: closest neighbours first, so few pairs are left

Symptom: CPU time for finding partners grows faster than the address list, as the pairs of a phonetic key grow with the square of its texts.
Evidence: from 29,205 to 250,327 texts the Python CPU seconds rose from 0.6 to 8.1; in a profile most of that went into bounding and sorting pairs that could not win.
Fix: each text first gets the closest of its neighbours in sorted order as its partner; other pairs are looked at only if they can be at least as alike.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1372 -> 720 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 14559 -> 2172 s, shuffle 2.64 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 300 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1108 -> 629 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -2,12 +2,16 @@
 
 Characters that only one of two texts has bound their ratio from above. This bound takes a few operations on numbers
 for each pair; texts are compared in order of falling bounds, and only while a bound can still reach the best ratio found.
+
+Alike texts mostly stand side by side when a group is sorted. So each text first gets the closest of its neighbours as
+its partner, which leaves few of the many pairs of a large group to look at.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ._ship import by_value
 from .indel import lcs_lengths
@@ -34,9 +38,10 @@ class Texts:
 def coded(*sides: list[str]) -> tuple[list[Texts], int]:
     """The texts of each side with characters numbered alike, and how many there are."""
     points = np.frombuffer("".join(t for side in sides for t in side).encode("utf-32-le"), np.uint32)
-    known, codes = np.unique(points, return_inverse=True)
+    known = np.bincount(points) > 0
+    codes = (np.cumsum(known) - 1)[points]
     ends = np.cumsum([sum(map(len, side)) for side in sides])
-    return [Texts(side, part) for side, part in zip(sides, np.split(codes.astype(np.int64), ends[:-1]))], len(known)
+    return [Texts(side, part) for side, part in zip(sides, np.split(codes, ends[:-1]))], int(known.sum())
 
 
 def prints(sides: list[Texts], characters: int) -> list[np.ndarray]:
@@ -101,17 +106,48 @@ class Search:
         self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.pairs = 0
 
+    def apart(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Least number of characters that only one text of each pair has."""
+        return sum(np.bitwise_count(x[i] ^ y[j]).astype(np.int64) for x, y in zip(self.a_prints, self.b_prints))
+
+    def begin(self, groups: list[tuple[slice, slice]]) -> None:
+        """Compare each text with one neighbour in its group, the closest of those next to it in the order of texts read forwards or backwards."""
+        if not groups:
+            return
+        own, others = np.full(len(self.a.sizes), -1), np.full(len(self.b.sizes), -2)
+        for number, (rows, partners) in enumerate(groups):
+            own[rows] = others[partners] = number
+        texts, numbers = pa.array([*self.a.texts, *self.b.texts]), np.concatenate([own, others])
+        least, partner = np.full(len(own), np.inf), np.full(len(own), -1)
+        for read in (texts, pc.utf8_reverse(texts)):
+            order = pc.sort_indices(pa.table({"group": numbers, "text": read}), sort_keys=[("group", "ascending"), ("text", "ascending")]).to_numpy()
+            offered = order >= len(own)
+            i, line, places = order[~offered], order[offered] - len(own), np.cumsum(offered)[~offered]
+            for step in (-2, -1, 0, 1):
+                j = line[np.clip(places + step, 0, len(line) - 1)]
+                far = self.apart(i, j) / np.maximum(self.a.sizes[i] + self.b.sizes[j], 1)
+                closer = (own[i] == others[j]) & (far < least[i]) & (self.itself | (far > 0))
+                least[i[closer]], partner[i[closer]] = far[closer], j[closer]
+        rows = np.flatnonzero(partner >= 0)
+        for start in range(0, len(rows), PAIRS):
+            self._score(rows[start : start + PAIRS], partner[rows[start : start + PAIRS]])
+
     def compare(self, a: slice, b: slice) -> None:
         """Every text of one range with every text of the other."""
         part = max(1, CELLS // (b.stop - b.start))
-        share = np.float32(1 - self.least / 100)
-        most = share * self.b.sizes[b].astype(np.float32) + np.float32(1e-3)
         for start in range(a.start, a.stop, part):
             some = slice(start, min(a.stop, start + part))
-            apart = sum(np.bitwise_count(x[some, None] ^ y[b]) for x, y in zip(self.a_prints, self.b_prints))
-            i, j = np.nonzero(np.subtract(apart, share * self.a.sizes[some, None].astype(np.float32), dtype=np.float32) <= most)
-            self.waiting.append((i + start, j + b.start, apart[i, j]))
-            self.pairs += len(i)
+            # Share of the characters of two texts that may differ, if the pair is to reach the best ratio so far.
+            share = 1 - np.maximum(self.ratio[some], self.least) / 100
+            # It also bounds the size of the other text. One number of the prints rules out most pairs.
+            most = np.where(share < 1, 2 * share * self.a.sizes[some] / np.maximum(1 - share, 1e-9) + 1e-3, 64)
+            near = np.bitwise_count(self.a_prints[0][some, None] ^ self.b_prints[0][b]) <= np.minimum(most, 64).astype(np.uint8)[:, None]
+            i, j = np.divmod(np.flatnonzero(near), b.stop - b.start)
+            share, i, j = share[i], i + start, j + b.start
+            apart = self.apart(i, j)
+            good = apart <= share * (self.a.sizes[i] + self.b.sizes[j]) + 1e-3
+            self.waiting.append((i[good], j[good], apart[good]))
+            self.pairs += int(good.sum())
             if self.pairs >= 4 * PAIRS:
                 self.settle()
 
@@ -159,7 +195,9 @@ def best_in_groups(asked: pa.Table, offered: pa.Table, least: float, itself: boo
     asked = asked.sort_by("group")
     offered = offered.sort_by([("group", "ascending"), ("rank", "ascending"), ("address", "ascending")])
     search = Search(asked["n"].to_pylist(), offered["address"].to_pylist(), least, itself)
-    for rows, others in common_groups(asked["group"], offered["group"]):
+    groups = common_groups(asked["group"], offered["group"])
+    search.begin(groups)
+    for rows, others in groups:
         search.compare(rows, others)
     search.settle()
     found = np.flatnonzero(search.partner >= 0)

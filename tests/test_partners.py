@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import bruteforce as bf
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,32 @@ def test_only_pairs_that_can_still_win_are_scored(monkeypatch):
     search.settle()
     assert search.partner.tolist() == [3] and search.ratio.tolist() == [90.0]
     assert scored == ["12 OAK AVE"]
+
+
+def grouped(texts: list[str], column: str, groups: list[str], **more: list[str]) -> pa.Table:
+    return pa.table({column: pa.chunked_array([texts]), **{k: pa.chunked_array([v]) for k, v in more.items()}, "group": pa.chunked_array([groups])})
+
+
+def test_texts_with_a_close_neighbour_leave_few_pairs_to_look_at(monkeypatch):
+    rnd = random.Random(11)
+    streets = sorted({"".join(rnd.choice("AEIO" if at % 2 else "LMNRST") for at in range(8)) for _ in range(100)})
+    texts = [f"21 {street} ST APT {unit}" for street in streets for unit in "ABCD"]
+    looked_at, settle = [], best_partner.Search.settle
+    monkeypatch.setattr(best_partner.Search, "settle", lambda search: looked_at.append(search.pairs) or settle(search))
+    group = ["2"] * len(texts)
+    found = best_partner.best_in_groups(grouped(texts, "n", group), grouped(texts, "address", group, rank=texts), 70.0, False)
+    # By their characters alone, nine in ten pairs could reach a ratio of 70.
+    assert sum(looked_at) < len(texts) ** 2 / 20
+    assert dict(zip(found["n"].to_pylist(), found["address"].to_pylist())) == {t: min(o for o in texts if o[:-1] == t[:-1] and o != t) for t in texts}
+
+
+@pytest.mark.parametrize("least", [0.0, 70.0, 100.0])
+def test_partners_of_empty_and_repeated_texts(least):
+    texts = ["", "A", "AB", "BA", "AB", "é 1", "AB AB AB"]
+    groups = ["x", "x", "x", "x", "x", "y", "y"]
+    found = best_partner.best_in_groups(grouped(texts, "n", groups), grouped(texts, "address", groups, rank=texts), least, False)
+    want = []
+    for text, group in zip(texts, groups):
+        near = [(-bf.indel_ratio(text, o), o) for o, g in zip(texts, groups) if g == group and o != text]
+        want += [(text, min(near)[1])] if -min(near)[0] >= least else []
+    assert sorted(zip(found["n"].to_pylist(), found["address"].to_pylist())) == sorted(want)
